@@ -13,3 +13,12 @@ The package is a set of plain functions that take and return DataFrames:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes of this package that run on executors (partition
+# writers, stateful processors) are shipped with the task by value, so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
