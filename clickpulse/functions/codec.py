@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Looks like Base64: only the alphabet and '=', length a multiple of four.
-LOOKS_BASE64 = r"^[A-Za-z0-9+/=]+$"
+LOOKS_BASE64 = r"^[A-Za-z0-9+/=]+\z"
 # Valid standard Base64: groups of four, then an optional final group with correct or absent padding.
-VALID_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?$"
+VALID_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?\z"
 # Characters outside printable ASCII (U+0020 to U+007E).
 NON_PRINTABLE = r"[^\x{20}-\x{7E}]"
 

@@ -12,11 +12,11 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 # An integer: optional minus sign and decimal digits, nothing else.
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"^-?[0-9]+\z"
 # Unsigned decimal digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # A decimal number in JSON syntax, also accepted inside a string.
-NUMBER = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+NUMBER = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def string_struct(fields: list[str]) -> T.StructType:

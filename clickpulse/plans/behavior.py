@@ -10,6 +10,8 @@ from clickpulse.operators.distinct import (bloom_first_sightings, bucketed_disti
                                            hll_estimate, hll_sketches, salted_agg)
 from clickpulse.operators.metrics import observe_counts
 from clickpulse.operators.routing import side_output, split_by_filter
+from clickpulse.session import checkpoint_root
+from clickpulse.sinks.stores import put_cells, read_folder_store
 from clickpulse.sources.tables import read_table
 
 BEHAVIOR_COLS = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
@@ -140,3 +142,76 @@ def daily_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per = ub.groupBy(epoch_s_to_day(F.col("ts_s")).alias("row_key"), F.col("behavior").alias("qualifier")) \
         .agg(F.count(F.lit(1)).alias("value"))
     return per.select("row_key", F.lit("f").alias("family"), "qualifier", "value")
+
+
+def daily_behavior_cells(spark: SparkSession, data_dir: str, store_url: str | None = None) -> DataFrame:
+    """Daily behaviour counts written as wide-column cells in batches of 100; returns the stored cells."""
+    url = store_url or f"file://{checkpoint_root(spark)}/daily_behavior_cells"
+    put_cells(daily_behavior_counts(spark, data_dir), url, "row_key", "family", "qualifier", "value", batch_size=100)
+    cells = read_folder_store(spark, url, "cells")
+    return cells.select("row_key", "family", "qualifier", F.col("value").cast("bigint").alias("value"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent oracle.
+UTC8_DAY_S = "strftime(make_timestamp((ts_s + 28800) * 1000000), '%Y-%m-%d')"
+
+CATEGORY_TOTALS_SQL = """
+SELECT map_from_entries(list((category_id, n))) AS totals, CAST(sum(n) AS BIGINT) AS grand_total
+FROM (SELECT category_id, count(*) AS n FROM user_behavior WHERE category_id IS NOT NULL GROUP BY 1)
+"""
+
+DISTINCT_CATEGORY_USERS_SQL = """
+SELECT category_id, count(DISTINCT user_id) AS n FROM user_behavior WHERE category_id IS NOT NULL GROUP BY 1
+"""
+
+DAILY_UV_BUCKETED_SQL = f"""
+SELECT {UTC8_DAY_S} AS day, count(DISTINCT user_id) AS uv FROM user_behavior GROUP BY 1
+"""
+
+SALTED_ITEM_COUNTS_SQL = """
+SELECT item_id, count(*) AS rows, count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys
+FROM user_behavior GROUP BY 1
+"""
+
+OBSERVED_ROW_COUNTS_SQL = """
+SELECT count(*) AS rows_read, count(*) FILTER (WHERE behavior = 'pv') AS rows_view,
+       count(*) FILTER (WHERE behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy')) AS rows_unknown
+FROM user_behavior
+"""
+
+BEHAVIOR_SPLIT_BY_FILTER_SQL = """
+SELECT 'views' AS route, * FROM user_behavior WHERE behavior = 'pv'
+UNION ALL SELECT 'purchases', * FROM user_behavior WHERE behavior = 'buy'
+UNION ALL SELECT 'hot', * FROM user_behavior WHERE item_id = 880001
+"""
+
+BEHAVIOR_SPLIT_BY_TAG_SQL = """
+SELECT 'view' AS tag, * FROM user_behavior WHERE behavior = 'pv'
+UNION ALL SELECT 'hot', * FROM user_behavior WHERE item_id IN (880001, 880002, 880003, 880004)
+UNION ALL SELECT 'crawler', * FROM user_behavior WHERE user_id = 900007
+"""
+
+BEHAVIOR_SIDE_OUTPUT_SQL = """
+SELECT CASE WHEN behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy') THEN 'unknown'
+            WHEN behavior = 'buy' THEN 'purchase' WHEN behavior IN ('cart', 'fav') THEN 'intent'
+            ELSE 'view' END AS route, *
+FROM user_behavior
+"""
+
+HOURLY_WINDOW_COUNT_SQL = """
+SELECT make_timestamp(h * 3600000000) AS window_start, make_timestamp((h + 1) * 3600000000) AS window_end,
+       count(*) AS n
+FROM (SELECT CAST(floor(ts_s / 3600) AS BIGINT) AS h FROM user_behavior) GROUP BY h
+"""
+
+HOURLY_PV_UV_SQL = """
+SELECT strftime(make_timestamp(h * 3600000000), '%Y-%m-%d %H:00:00') AS visit_time,
+       strftime(make_timestamp(h * 3600000000), '%H') AS hour, count(*) AS pv, count(DISTINCT user_id) AS uv
+FROM (SELECT CAST(floor(ts_s / 3600) AS BIGINT) AS h, user_id FROM user_behavior) GROUP BY h
+"""
+
+DAILY_BEHAVIOR_CELLS_SQL = f"""
+SELECT {UTC8_DAY_S} AS row_key, 'f' AS family, behavior AS qualifier, count(*) AS value
+FROM user_behavior WHERE behavior IS NOT NULL GROUP BY 1, 3
+"""

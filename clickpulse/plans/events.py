@@ -151,3 +151,95 @@ def repeated_item_views(spark: SparkSession, data_dir: str, item: int = 880001,
                        lambda nx: (nx["behavior"] == F.lit("pv")) & (nx["item_id"] == F.lit(item)),
                        (F.col("nx.ts_s") - F.col("ts_s")) < F.lit(within_s))
     return p.select("user_id", F.col("ts_s").alias("first_ts_s"), F.col("nx.ts_s").alias("second_ts_s"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent oracle.
+EPOCH_TO_DAY_SQL = """
+SELECT event_id, strftime(make_timestamp((ts_ms + 28800000) * 1000), '%Y-%m-%d') AS day FROM login_events
+"""
+
+FORMAT_EVENT_TIME_SQL = """
+SELECT event_id, strftime(make_timestamp((ts_ms + 28800000) * 1000), '%Y-%m-%d %H:%M:%S') AS text FROM pay_events
+"""
+
+LOGIN_JSON_ENCODE_SQL = """
+SELECT event_id, CASE WHEN outcome IS NULL THEN json_object('timeStamp', ts_ms, 'userId', user_id)
+                      ELSE json_object('isSuccess', outcome, 'timeStamp', ts_ms, 'userId', user_id) END::VARCHAR AS json
+FROM login_events
+"""
+
+LOGIN_FIRST_IN_WINDOW_SQL = """
+SELECT user_id, make_timestamp(e * 1000) AS window_end, arg_min(event_id, (ts_ms, event_id)) AS event_id,
+       min(ts_ms) AS ts_ms, arg_min(outcome, (ts_ms, event_id)) AS outcome
+FROM (SELECT *, (CAST(floor(ts_ms / 5000.0) AS BIGINT) + 1) * 5000 AS e FROM login_events) GROUP BY user_id, e
+"""
+
+LOGIN_FAILURE_ALERTS_SQL = """
+SELECT user_id, event_id AS first_event_id, n_id AS second_event_id, ts_ms AS first_ts_ms, n_ts AS second_ts_ms
+FROM (SELECT *, lead(event_id) OVER w AS n_id, lead(ts_ms) OVER w AS n_ts, lead(outcome) OVER w AS n_out
+      FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, event_id))
+WHERE outcome = 'fail' AND n_out = 'fail' AND n_ts - ts_ms < 5000
+"""
+
+UNPAID_ORDERS_SQL = """
+SELECT user_id, event_id AS create_event_id, ts_ms AS create_ts_ms,
+       CASE WHEN in_time THEN n_id END AS follow_event_id, CASE WHEN in_time THEN n_ts END AS follow_ts_ms,
+       CASE WHEN in_time AND n_act = 'pay' THEN 'paid' WHEN in_time THEN 'interrupted' ELSE 'timeout' END AS status
+FROM (SELECT *, coalesce(n_ts - ts_ms < 600000, false) AS in_time
+      FROM (SELECT *, lead(event_id) OVER w AS n_id, lead(ts_ms) OVER w AS n_ts, lead(action) OVER w AS n_act
+            FROM pay_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, event_id)))
+WHERE action = 'create'
+"""
+
+POSITIVE_TRANSFERS_SQL = """
+WITH p AS (SELECT account, event_id, ts_ms, row_number() OVER (PARTITION BY account ORDER BY ts_ms, event_id) AS k
+           FROM transfers WHERE amount > 0)
+"""
+
+FREQUENT_TRANSACTIONS_SQL = POSITIVE_TRANSFERS_SQL + """
+SELECT s.account, s.event_id AS first_event_id, s.ts_ms AS first_ts_ms, count(*) AS length, count(*) - 4 AS matches
+FROM p s JOIN p e ON e.account = s.account AND e.k >= s.k AND e.ts_ms - s.ts_ms < 86400000
+GROUP BY s.account, s.event_id, s.ts_ms HAVING count(*) >= 5
+"""
+
+FREQUENT_TRANSACTION_MATCHES_SQL = POSITIVE_TRANSFERS_SQL + """
+SELECT s.account, s.event_id AS first_event_id, e.event_id AS last_event_id, e.k - s.k + 1 AS length
+FROM p s JOIN p e ON e.account = s.account AND e.k >= s.k + 4 AND e.ts_ms - s.ts_ms < 86400000
+"""
+
+COUNT_WINDOW_AVERAGE_SQL = """
+WITH t AS (SELECT account, event_id, ts_ms, CAST(round(amount * 100) AS BIGINT) AS cents,
+                  coalesce(ts_ms - lag(ts_ms) OVER w >= 10000, true) AS brk
+           FROM transfers WHERE amount IS NOT NULL WINDOW w AS (PARTITION BY account ORDER BY ts_ms, event_id)),
+r AS (SELECT *, sum(CAST(brk AS INTEGER)) OVER (PARTITION BY account ORDER BY ts_ms, event_id) AS run FROM t),
+q AS (SELECT *, row_number() OVER (PARTITION BY account, run ORDER BY ts_ms, event_id) AS pos,
+             lead(event_id) OVER (PARTITION BY account, run ORDER BY ts_ms, event_id) AS n_id,
+             lead(cents) OVER (PARTITION BY account, run ORDER BY ts_ms, event_id) AS n_cents FROM r)
+SELECT account, event_id AS first_event_id, n_id AS second_event_id,
+       CAST(trunc((cents + n_cents) / 2) AS BIGINT) AS mean_cents
+FROM q WHERE pos % 2 = 1 AND n_id IS NOT NULL
+"""
+
+FIRST_SIGHTING_FLAGS_SQL = """
+WITH t AS (SELECT event_id, user_id, ts_ms,
+                  coalesce(ts_ms - lag(ts_ms) OVER w >= 86400000, true) AS brk
+           FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, event_id)),
+r AS (SELECT *, sum(CAST(brk AS INTEGER)) OVER (PARTITION BY user_id ORDER BY ts_ms, event_id) AS run FROM t)
+SELECT event_id, user_id, row_number() OVER (PARTITION BY user_id, run ORDER BY ts_ms, event_id) AS occurrence FROM r
+"""
+
+LOGIN_PAIRS_JOIN_SQL = """
+SELECT a.event_id AS even_event_id, b.event_id AS odd_event_id, a.user_id, a.outcome
+FROM login_events a JOIN login_events b
+  ON a.user_id = b.user_id AND a.outcome = b.outcome AND abs(a.ts_ms - b.ts_ms) <= 60000
+WHERE a.event_id % 2 = 0 AND b.event_id % 2 = 1
+"""
+
+REPEATED_ITEM_VIEWS_SQL = """
+SELECT user_id, ts_s AS first_ts_s, n_ts AS second_ts_s
+FROM (SELECT *, lead(ts_s) OVER w AS n_ts, lead(item_id) OVER w AS n_item, lead(behavior) OVER w AS n_beh
+      FROM user_behavior
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts_s, item_id NULLS FIRST, category_id NULLS FIRST,
+                   behavior NULLS FIRST))
+WHERE behavior = 'pv' AND item_id = 880001 AND n_beh = 'pv' AND n_item = 880001 AND n_ts - ts_s < 600
+"""

@@ -252,3 +252,130 @@ def bounded_lateness_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3
         .where(F.col("event_ms").isNotNull()).dropDuplicates(["partition", "offset"])
     out = bounded_lateness(r, ["partition"], ["offset"], "event_ms", delay_ms, F.floor(F.col("offset") / (1 << 16)))
     return out.select("partition", "offset", "event_ms", "watermark_ms", "is_late")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent oracle.
+WORDS_SQL = """
+WITH t AS (SELECT line_id, ts_ms, list_filter(regexp_split_to_array(line, '[^A-Za-z0-9_]+'), lambda x: x <> '') AS ws,
+                  list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda x: x <> '') AS lws
+           FROM text_lines WHERE line IS NOT NULL)
+"""
+
+WORD_COUNT_SQL = WORDS_SQL + "SELECT w AS word, count(*) AS n FROM (SELECT unnest(lws) AS w FROM t) GROUP BY w"
+
+TOKENIZE_LINES_SQL = WORDS_SQL + """
+SELECT line_id, CAST(unnest(range(len(ws))) AS INTEGER) AS pos, unnest(ws) AS word FROM t
+"""
+
+RUNNING_WORD_COUNT_SQL = WORDS_SQL + """,
+o AS (SELECT line_id, ts_ms, CAST(unnest(range(len(ws))) AS INTEGER) AS pos, unnest(ws) AS word FROM t)
+SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY ts_ms, line_id, pos) AS n FROM o
+"""
+
+TUMBLING_WORD_COUNT_SQL = WORDS_SQL + """
+SELECT make_timestamp(e * 1000) AS window_end, word, count(*) AS n
+FROM (SELECT (CAST(floor(ts_ms / 5000.0) AS BIGINT) + 1) * 5000 AS e, unnest(lws) AS word FROM t)
+WHERE length(word) <= 5 GROUP BY 1, 2
+"""
+
+# The Unicode White_Space characters, as a regex class.
+UNICODE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+DROP_BLANK_LINES_SQL = f"""
+SELECT line_id, line FROM text_lines WHERE line IS NOT NULL AND NOT regexp_full_match(line, '{UNICODE_SPACE_CLASS}*')
+"""
+
+CONTAINS_FLAG_SQL = """
+SELECT line_id, CAST(CASE WHEN line IS NULL THEN -1 WHEN contains(line, 'ou') THEN 1 ELSE 0 END AS INTEGER) AS flag
+FROM text_lines
+"""
+
+PROVINCE_LIST_PREFIX_SQL = """
+SELECT line_id, '[' || (SELECT string_agg(p, ', ' ORDER BY p) FROM (SELECT DISTINCT province AS p FROM cities))
+       || '] : ' || line AS text
+FROM text_lines
+"""
+
+ENCODE_PAYLOADS_SQL = "SELECT line_id, to_base64(encode(line)) AS payload FROM text_lines"
+
+WORD_UPPER_STORE_SQL = WORDS_SQL + "SELECT DISTINCT w AS key, upper(w) AS value FROM (SELECT unnest(lws) AS w FROM t)"
+
+VIEW_LINES_SQL = """
+WITH f AS (SELECT line_id, source, string_split(line, ',') AS a,
+                  CASE WHEN regexp_full_match(line, ',*') THEN 0
+                       ELSE len(string_split(line, ',')) - length(regexp_extract(line, ',*$')) END AS nf
+           FROM view_lines),
+p AS (SELECT line_id, source, nf, a[1] AS f1, a[2] AS f2,
+             CASE WHEN regexp_full_match(a[3], '-?[0-9]+') THEN TRY_CAST(a[3] AS BIGINT) END AS f3,
+             CASE WHEN regexp_full_match(a[4], '-?[0-9]+') THEN TRY_CAST(a[4] AS BIGINT) END AS f4
+      FROM f),
+v AS (SELECT *, nf >= 4 AND f3 IS NOT NULL AND f4 IS NOT NULL AS ok FROM p)
+"""
+
+VIEW_LINE_PARSING_SQL = VIEW_LINES_SQL + """
+SELECT line_id, CASE WHEN ok THEN f1 END AS product_id, CASE WHEN ok THEN f2 END AS "user",
+       CASE WHEN ok THEN f3 END AS operation_type, CASE WHEN ok THEN f4 END AS ts_ms,
+       CASE WHEN nf < 4 THEN 'fields' WHEN NOT ok THEN 'number' END AS error
+FROM v
+"""
+
+PRODUCT_VIEW_COUNTS_SQL = VIEW_LINES_SQL + """
+SELECT make_timestamp(((CAST(floor(f4 / 3000.0) AS BIGINT) + i) * 3000) * 1000) AS window_end, f1 AS product_id,
+       count(*) AS view_count
+FROM v, range(1, 3) r(i) WHERE ok AND f3 = 1 GROUP BY 1, 2
+"""
+
+ASCENDING_TIME_AUDIT_SQL = VIEW_LINES_SQL + """
+SELECT line_id, source, f4 AS ts_ms,
+       coalesce(f4 < max(f4) OVER (PARTITION BY source ORDER BY line_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS violation
+FROM v WHERE ok
+"""
+
+MARKER_LATENESS_AUDIT_SQL = VIEW_LINES_SQL + """
+SELECT line_id, source, ts_ms, progress_ms, coalesce(ts_ms <= progress_ms, false) AS is_late
+FROM (SELECT line_id, source, f4 AS ts_ms,
+             max(CASE WHEN ends_with(f2, '0') THEN f4 - 1 END) OVER (PARTITION BY source ORDER BY line_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS progress_ms
+      FROM v WHERE ok)
+"""
+
+MESSAGE_ENVELOPE_DECODE_SQL = """
+SELECT topic, "partition", "offset", try(decode(key)) AS key_text, try(decode(value)) AS value_text,
+       timezone('UTC', ts) AS ts
+FROM (SELECT * FROM click_messages UNION ALL SELECT * FROM order_messages)
+"""
+
+CLICK_PREFILTER_SQL = """
+SELECT "partition", "offset", v AS value_text
+FROM (SELECT "partition", "offset", try(decode(value)) AS v FROM click_messages)
+WHERE contains(v, 'CLICK') AND starts_with(v, '{') AND ends_with(v, '}')
+"""
+
+CLICK_LOG_CLEANING_SQL = """
+WITH raw AS (SELECT DISTINCT "partition", "offset", try(decode(value)) AS v FROM click_messages),
+k AS (SELECT * FROM raw WHERE contains(v, 'CLICK') AND starts_with(v, '{') AND ends_with(v, '}')
+      AND json_valid(v) AND json_type(v) = 'OBJECT'),
+f AS (SELECT "partition", "offset", json_extract_string(v, '$.user_id') AS user_id,
+             json_extract_string(v, '$.action') AS action,
+             CASE WHEN regexp_full_match(json_extract_string(v, '$.timestamp'), '-?[0-9]+')
+                  THEN TRY_CAST(json_extract_string(v, '$.timestamp') AS BIGINT) END AS ts_ms
+      FROM k)
+SELECT "partition", "offset", user_id, action, ts_ms,
+       CASE WHEN ts_ms IS NULL THEN json_object('action', action, 'userId', user_id)
+            ELSE json_object('action', action, 'timestamp', ts_ms, 'userId', user_id) END::VARCHAR AS json
+FROM f WHERE user_id <> '' AND action <> ''
+"""
+
+BOUNDED_LATENESS_AUDIT_SQL = """
+WITH raw AS (SELECT DISTINCT "partition", "offset", try(decode(value)) AS v FROM click_messages),
+c AS (SELECT "partition", "offset",
+             CASE WHEN regexp_full_match(json_extract_string(v, '$.timestamp'), '-?[0-9]+')
+                  THEN TRY_CAST(json_extract_string(v, '$.timestamp') AS BIGINT) END AS event_ms
+      FROM (SELECT "partition", "offset", CASE WHEN json_valid(v) THEN v END AS v FROM raw)
+      WHERE json_type(v) = 'OBJECT'),
+w AS (SELECT *, max(event_ms) OVER (PARTITION BY "partition" ORDER BY "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30000 AS watermark_ms
+      FROM c WHERE event_ms IS NOT NULL)
+SELECT "partition", "offset", event_ms, watermark_ms, coalesce(event_ms < watermark_ms, false) AS is_late FROM w
+"""

@@ -42,7 +42,7 @@ def daily_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_pv_uv_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page views and exact unique visitors for numeric user ids, counted as 64-bit bitmaps."""
     c = click_records(spark, data_dir)
-    numeric = F.when(F.col("user_id").rlike(r"^-?[0-9]+$"), F.col("user_id").try_cast("bigint"))
+    numeric = F.when(F.col("user_id").rlike(r"^-?[0-9]+\z"), F.col("user_id").try_cast("bigint"))
     used = c.select(epoch_ms_to_day(F.col("ts_ms")).alias("day"), numeric.alias("uid")).where("uid IS NOT NULL")
     pv = used.groupBy("day").agg(F.count(F.lit(1)).alias("pv"))
     uv = exact_distinct_bitmap(used, ["day"], "uid").withColumnRenamed("n", "uv")
@@ -124,3 +124,55 @@ def arrival_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per = recs.groupBy(start.alias("s")).agg(F.count(F.lit(1)).alias("n"))
     return per.select(F.timestamp_millis("s").alias("window_start"),
                       F.timestamp_millis(F.col("s") + 5000).alias("window_end"), "n")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent oracle.
+CLICKS_SQL = r"""
+WITH raw AS (SELECT DISTINCT "partition", "offset", try(decode(value)) AS v FROM click_messages),
+c AS (SELECT "partition", "offset", json_extract_string(v, '$.user_id') AS user_id,
+        CASE WHEN regexp_full_match(json_extract_string(v, '$.timestamp'), '-?[0-9]+')
+             THEN TRY_CAST(json_extract_string(v, '$.timestamp') AS BIGINT) END AS ts_ms
+      FROM (SELECT "partition", "offset", CASE WHEN json_valid(v) THEN v END AS v FROM raw)
+      WHERE json_type(v) = 'OBJECT'),
+d AS (SELECT strftime(make_timestamp((ts_ms + 28800000) * 1000), '%Y-%m-%d') AS day, ts_ms,
+             NULLIF(user_id, '') AS uid, user_id
+      FROM c WHERE ts_ms IS NOT NULL)
+"""
+
+DAILY_PV_UV_SQL = CLICKS_SQL + """
+SELECT day, 'pv' AS metric, count(*) AS value FROM d GROUP BY day
+UNION ALL SELECT day, 'uv', count(DISTINCT uid) FROM d GROUP BY day
+"""
+
+DAILY_PV_UV_BITMAP_SQL = CLICKS_SQL + """,
+n AS (SELECT day, CASE WHEN regexp_full_match(user_id, '-?[0-9]+') THEN TRY_CAST(user_id AS BIGINT) END AS u FROM d)
+SELECT day, 'pv' AS metric, count(*) AS value FROM n WHERE u IS NOT NULL GROUP BY day
+UNION ALL SELECT day, 'uv', count(DISTINCT u) FROM n WHERE u IS NOT NULL GROUP BY day
+"""
+
+INTRADAY_PV_UV_SQL = CLICKS_SQL + """,
+t AS (SELECT DISTINCT day, (CAST(floor(ts_ms / 20000.0) AS BIGINT) + 1) * 20000 AS as_of FROM d)
+SELECT t.day, make_timestamp(t.as_of * 1000) AS as_of, count(*) AS pv, count(DISTINCT d.uid) AS uv
+FROM t JOIN d ON d.day = t.day AND d.ts_ms < t.as_of
+GROUP BY t.day, t.as_of
+"""
+
+HOURLY_PV_UV_CHANGELOG_SQL = """
+WITH r AS (
+  SELECT strftime(make_timestamp(CAST(floor(ts_s / 3600) AS BIGINT) * 3600000000), '%Y-%m-%d %H:00:00') AS visit_time,
+         row_number() OVER w AS k, count(DISTINCT user_id) OVER (w ROWS UNBOUNDED PRECEDING) AS uv
+  FROM user_behavior
+  WINDOW w AS (PARTITION BY CAST(floor(ts_s / 3600) AS BIGINT)
+               ORDER BY ts_s, user_id, item_id NULLS FIRST, category_id NULLS FIRST, behavior NULLS FIRST)),
+p AS (SELECT *, lag(uv) OVER (PARTITION BY visit_time ORDER BY k) AS prev_uv FROM r)
+SELECT visit_time, 2 * k - 1 AS seq, true AS is_add, k AS pv, uv FROM p
+UNION ALL
+SELECT visit_time, 2 * k - 2, false, k - 1, prev_uv FROM p WHERE k > 1
+"""
+
+ARRIVAL_TIME_WINDOW_COUNTS_SQL = """
+SELECT make_timestamp(s * 1000) AS window_start, make_timestamp((s + 5000) * 1000) AS window_end, count(*) AS n
+FROM (SELECT DISTINCT "partition", "offset", CAST(floor(epoch_ms(ts) / 5000.0) AS BIGINT) * 5000 AS s
+      FROM click_messages)
+GROUP BY s
+"""
