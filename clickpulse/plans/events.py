@@ -169,8 +169,8 @@ FROM login_events
 """
 
 LOGIN_FIRST_IN_WINDOW_SQL = """
-SELECT user_id, make_timestamp(e * 1000) AS window_end, arg_min(event_id, (ts_ms, event_id)) AS event_id,
-       min(ts_ms) AS ts_ms, arg_min(outcome, (ts_ms, event_id)) AS outcome
+SELECT user_id, make_timestamp(e * 1000) AS window_end, first(event_id ORDER BY ts_ms, event_id) AS event_id,
+       min(ts_ms) AS ts_ms, first(outcome ORDER BY ts_ms, event_id) AS outcome
 FROM (SELECT *, (CAST(floor(ts_ms / 5000.0) AS BIGINT) + 1) * 5000 AS e FROM login_events) GROUP BY user_id, e
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.time import epoch_ms_to_day, hour_floor_text
 from clickpulse.operators.distinct import exact_distinct_bitmap, hll_estimate, hll_sketches
 from clickpulse.operators.running import running
-from clickpulse.session import checkpoint_root
+from clickpulse.session import scratch_path
 from clickpulse.sinks.tables import read_latest, upsert
 from clickpulse.sources.messages import clicks
 from clickpulse.sources.tables import read_table
@@ -111,7 +111,7 @@ def upsert_daily_values(values: DataFrame, path: str, version: int) -> None:
 
 def daily_pv_uv_table_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Daily values upserted by (day, metric) into a result table; returns the table's contents."""
-    path = table_path or f"{checkpoint_root(spark)}/daily_pv_uv_result"
+    path = table_path or scratch_path(spark, "daily_pv_uv_result")
     upsert_daily_values(daily_pv_uv(spark, data_dir), path, 0)
     return read_latest(spark, path).select("day", "metric", "value")
 
