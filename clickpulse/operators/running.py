@@ -26,7 +26,7 @@ _B = "_bucket"
 
 def _combine(kind: str, prefix: Column, current: Column) -> Column:
     if kind == "sum":
-        return F.coalesce(prefix, F.lit(0)) + current
+        return F.when(prefix.isNull(), current).when(current.isNull(), prefix).otherwise(prefix + current)
     if kind == "max":
         return F.when(prefix.isNull(), current).when(current.isNull(), prefix).otherwise(F.greatest(prefix, current))
     if kind == "min":
@@ -44,7 +44,7 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column], aggs: dic
     """Add running aggregates per key, one value per input row.
 
     With ``inclusive`` the row itself is included; otherwise only the key's
-    earlier rows are (null for the first row, except 0 for sums).
+    earlier rows are. As in SQL, the value is null while every value so far is null.
 
     ``aggs`` maps an output name to ``(kind, value)`` with kind ``sum``,
     ``max`` or ``min``; ``max``/``min`` of a struct give arg-max/arg-min rows
