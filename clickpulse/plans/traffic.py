@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.time import epoch_ms_to_day, hour_floor_text
 from clickpulse.operators.distinct import exact_distinct_bitmap, hll_estimate, hll_sketches
 from clickpulse.operators.running import running
+from clickpulse.operators.snapshots import count_or_time_snapshots as snapshot_counts
 from clickpulse.session import scratch_path
 from clickpulse.sinks.tables import read_latest, upsert
 from clickpulse.sources.messages import clicks
@@ -126,6 +127,17 @@ def arrival_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.timestamp_millis(F.col("s") + 5000).alias("window_end"), "n")
 
 
+def count_or_time_snapshots(spark: SparkSession, data_dir: str, size_ms: int = 60_000, count: int = 100,
+                            wait_ms: int = 10_000) -> DataFrame:
+    """Clicks per action and minute, snapshotted after 100 new clicks or 10 s after the first new one."""
+    c = click_records(spark, data_dir).select("action", "ts_ms", (F.col("partition").cast("bigint") * F.lit(1 << 40)
+                                                                 + F.col("offset")).alias("tie"), "user_id")
+    snaps = snapshot_counts(c.na.fill({"action": ""}), "action", "ts_ms", "tie", "user_id", size_ms, count, wait_ms)
+    return snaps.select(F.col("key").alias("action"), F.timestamp_millis("window_start_ms").alias("window_start"),
+                        F.timestamp_millis("window_end_ms").alias("window_end"),
+                        F.timestamp_millis("fired_at_ms").alias("fired_at"), "reason", "rows", "users")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent oracle.
 CLICKS_SQL = r"""
 WITH raw AS (SELECT DISTINCT "partition", "offset", try(decode(value)) AS v FROM click_messages),
