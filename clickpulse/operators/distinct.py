@@ -58,17 +58,19 @@ def bloom_first_sightings(df: DataFrame, keys: list[str], value: str, order: Col
     A row is new exactly when it is the first, in ``order``, to set at least
     one of its filter bits. So each row's bit positions are exploded, the
     earliest row per ``(key, bit)`` is found, and rows that are earliest for
-    some bit are counted. Bits spread a hot key across tasks, and the result
+    some bit are counted. ``order`` must identify the value (rows with equal
+    order are one sighting), as a user id does. Bits spread a hot key across tasks, and the result
     equals a sequential filter's. It can only undercount: a value whose bits
     were all set by earlier values is missed.
     """
     bits, hashes = bloom_size(capacity, fpp)
-    # Double hashing, kept below the bit count so that no step can overflow.
+    # Double hashing, kept below the bit count so that no step can overflow; a plain array of k
+    # expressions stays inside whole-stage code generation.
     h1 = F.pmod(F.xxhash64(F.col(value)), F.lit(bits))
     h2 = F.pmod(F.xxhash64(F.col(value), F.lit("bloom-second-hash")), F.lit(bits))
-    positions = F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)),
-                            lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(bits)))
-    exploded = df.select(*keys, order.alias("_order"), F.explode(F.array_distinct(positions)).alias("_bit"))
+    positions = F.array(*[F.pmod(h1 + F.lit(i) * h2, F.lit(bits)) for i in range(hashes)])
+    rows = df.select(*keys, order.alias("_order"), positions.alias("_bits")).dropDuplicates([*keys, "_order"])
+    exploded = rows.select(*keys, "_order", F.explode(F.array_distinct("_bits")).alias("_bit"))
     first = exploded.groupBy(*keys, "_bit").agg(F.min("_order").alias("_order"))
     return first.groupBy(*keys).agg(F.count_distinct("_order").alias("n"))
 

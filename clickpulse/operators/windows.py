@@ -7,7 +7,9 @@ Sliding windows are computed from panes: rows are first aggregated into
 slide-sized panes (one row per key and pane), and only those pane rows are
 expanded into the ``size / slide`` windows that contain them. On dense input
 this shrinks the data before the expansion instead of copying every raw row
-into every window, and each stage pre-aggregates before its shuffle.
+into every window. The pane rows are then partitioned by key, so the
+expansion and the per-window merge happen inside each task and the expanded
+rows never cross the network.
 """
 
 from __future__ import annotations
@@ -92,6 +94,11 @@ def sliding_window_agg(df: DataFrame, time_ms: Column, size_ms: int, slide_ms: i
     per_window = size_ms // slide_ms
     panes = (df.groupBy(*keys, (F.floor(time_ms / F.lit(slide_ms)) * F.lit(slide_ms)).alias("_pane"))
              .agg(*[a.pane().alias(n) for n, a in aggs.items()]))
+    if keys:
+        # A key has at most one row per pane, so its pane rows are bounded by the time span however hot the
+        # key is. Partitioning the panes by key lets the expansion and the per-window merge run without
+        # shuffling the size/slide times larger expanded rows.
+        panes = panes.repartition(*keys)
     # A pane starting at p lies in the windows ending at p + k * slide, k = 1 .. size / slide.
     expanded = panes.select(
         *keys, *aggs.keys(),
