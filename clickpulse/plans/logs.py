@@ -14,7 +14,7 @@ from clickpulse.operators.joins import prefix_with_list
 from clickpulse.operators.metrics import observe_counts
 from clickpulse.operators.running import running
 from clickpulse.operators.windows import count, sliding_window_agg
-from clickpulse.session import scratch_path
+from clickpulse.session import cut_lineage, scratch_path
 from clickpulse.sinks.stores import kv_set, read_folder_store
 from clickpulse.sources.lines import parse_view_lines, read_text
 from clickpulse.sources.messages import CLICK_FIELDS, decode_envelope
@@ -250,7 +250,7 @@ def bounded_lateness_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3
     r = raw.select("partition", "offset", j.alias("j")).where(is_json_object(F.col("j")))
     r = r.select("partition", "offset", as_digits_long(F.col("j.timestamp")).alias("event_ms")) \
         .where(F.col("event_ms").isNotNull()).dropDuplicates(["partition", "offset"])
-    out = bounded_lateness(r, ["partition"], ["offset"], "event_ms", delay_ms, F.floor(F.col("offset") / (1 << 16)))
+    out = bounded_lateness(cut_lineage(r), ["partition"], ["offset"], "event_ms", delay_ms, F.floor(F.col("offset") / (1 << 16)))
     return out.select("partition", "offset", "event_ms", "watermark_ms", "is_late")
 
 

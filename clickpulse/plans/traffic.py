@@ -9,7 +9,7 @@ from clickpulse.functions.time import epoch_ms_to_day, hour_floor_text
 from clickpulse.operators.distinct import exact_distinct_bitmap, hll_estimate, hll_sketches
 from clickpulse.operators.running import running
 from clickpulse.operators.snapshots import count_or_time_snapshots as snapshot_counts
-from clickpulse.session import scratch_path
+from clickpulse.session import cut_lineage, scratch_path
 from clickpulse.sinks.tables import read_latest, upsert
 from clickpulse.sources.messages import clicks
 from clickpulse.sources.tables import read_table
@@ -90,7 +90,7 @@ def hourly_pv_uv_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     ub = read_table(spark, data_dir, "user_behavior")
     g = ub.groupBy(*order).agg(F.count(F.lit(1)).alias("m")).withColumn("h", F.floor(F.col("ts_s") / 3600))
     first_seen = Window.partitionBy("h", "user_id").orderBy(*order)
-    g = g.withColumn("f", (F.row_number().over(first_seen) == 1).cast("bigint"))
+    g = cut_lineage(g.withColumn("f", (F.row_number().over(first_seen) == 1).cast("bigint")))
     r = running(g, ["h"], order, {"c": ("sum", F.col("m")), "u": ("sum", F.col("f"))},
                 F.floor(F.col("ts_s") / 60))
     k = r.select("h", "c", "u", "f", "m", F.explode(F.sequence(F.col("c") - F.col("m") + 1, F.col("c"))).alias("k"))

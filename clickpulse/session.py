@@ -55,3 +55,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def cut_lineage(df):
+    """Materialize a DataFrame in the shared checkpoint folder and continue from the written copy.
+
+    Used where one costly input (decoded messages, pre-aggregated rows) feeds
+    several branches of a plan: each branch then reads the written rows
+    instead of decoding or aggregating again, and lost executors do not force
+    a recomputation from the raw input.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
