@@ -238,6 +238,20 @@ def clean_clicks(raw: DataFrame, require: str = "all") -> DataFrame:
                                                             js.alias("json"))
 
 
+def write_clean_clicks(spark: SparkSession, data_dir: str, path: str) -> dict[str, int]:
+    """Write cleaned click messages as JSON lines to ``path``; returns records read, kept and dropped.
+
+    The counts are observed while the write runs, in the same pass.
+    """
+    raw = read_table(spark, data_dir, "click_messages", ["partition", "offset", "value"]).dropDuplicates(
+        ["partition", "offset"])
+    counted, read_obs = observe_counts(raw, "clicks_read", {"read": F.count(F.lit(1))})
+    cleaned, kept_obs = observe_counts(clean_clicks(counted), "clicks_kept", {"kept": F.count(F.lit(1))})
+    cleaned.select(F.col("json").alias("value")).write.mode("overwrite").text(path)
+    read, kept = read_obs.get["read"], kept_obs.get["kept"]
+    return {"read": read, "kept": kept, "dropped": read - kept}
+
+
 def click_log_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click messages that pass the text test and parse, with user and action, as normalised JSON."""
     return clean_clicks(read_table(spark, data_dir, "click_messages", ["partition", "offset", "value"]))
