@@ -152,6 +152,22 @@ def daily_behavior_cells(spark: SparkSession, data_dir: str, store_url: str | No
     return cells.select("row_key", "family", "qualifier", F.col("value").cast("bigint").alias("value"))
 
 
+def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC+8 day and category: users who viewed, carted, favourited and bought, and view-to-buy conversion.
+
+    Each user is reduced to four flags per (day, category) first, so the four
+    distinct counts share one shuffle instead of expanding every row four times.
+    """
+    ub = behavior(spark, data_dir, ["user_id", "category_id", "behavior", "ts_s"]).where(
+        F.col("category_id").isNotNull())
+    flags = ub.groupBy(epoch_s_to_day(F.col("ts_s")).alias("day"), "category_id", "user_id").agg(
+        *[F.max((F.col("behavior") == b).cast("int")).alias(b) for b in KNOWN_BEHAVIORS])
+    per = flags.groupBy("day", "category_id").agg(
+        *[F.coalesce(F.sum(b), F.lit(0)).cast("bigint").alias(n)
+          for b, n in zip(KNOWN_BEHAVIORS, ["viewers", "carters", "favouriters", "buyers"])])
+    return per.withColumn("conversion", F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers")))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent oracle.
 UTC8_DAY_S = "strftime(make_timestamp((ts_s + 28800) * 1000000), '%Y-%m-%d')"
 
@@ -215,3 +231,15 @@ DAILY_BEHAVIOR_CELLS_SQL = f"""
 SELECT {UTC8_DAY_S} AS row_key, 'f' AS family, behavior AS qualifier, count(*) AS value
 FROM user_behavior WHERE behavior IS NOT NULL GROUP BY 1, 3
 """
+
+CATEGORY_FUNNEL_SQL = f"""
+SELECT {UTC8_DAY_S} AS day, category_id,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'cart') AS carters,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'fav') AS favouriters,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers,
+       CASE WHEN count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(DISTINCT user_id) FILTER (WHERE behavior = 'buy')
+                 / count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') END AS conversion
+FROM user_behavior WHERE category_id IS NOT NULL GROUP BY 1, 2
+"""

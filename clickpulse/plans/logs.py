@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import base64_encode, decode_or_pass, looks_base64, printable_payload, utf8_text
 from clickpulse.functions.json import as_digits_long, is_json_object, parse_object
+from clickpulse.functions.time import epoch_ms_to_day
 from clickpulse.functions.text import (ASCII_WHITESPACE, contains_flag as flag_expr, is_not_blank,
                                        split_nonempty, words)
 from clickpulse.operators.audits import ascending_violations, bounded_lateness, marker_progress
@@ -268,6 +269,19 @@ def bounded_lateness_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3
     return out.select("partition", "offset", "event_ms", "watermark_ms", "is_late")
 
 
+def late_click_report(spark: SparkSession, data_dir: str, delay_ms: int = 30_000) -> DataFrame:
+    """Per topic partition and UTC+8 day: records, records late for a 30-second watermark, and the worst lateness.
+
+    Lateness is how far a late record's time lies below the watermark; the
+    figures show how large a watermark delay would keep every record.
+    """
+    audit = bounded_lateness_audit(spark, data_dir, delay_ms)
+    behind = F.when(F.col("is_late"), F.col("watermark_ms") - F.col("event_ms"))
+    return audit.groupBy("partition", epoch_ms_to_day(F.col("event_ms")).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("is_late").alias("late"),
+        F.max(behind).alias("max_late_ms"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an independent oracle.
 WORDS_SQL = """
 WITH t AS (SELECT line_id, ts_ms, list_filter(regexp_split_to_array(line, '[^A-Za-z0-9_]+'), lambda x: x <> '') AS ws,
@@ -393,3 +407,10 @@ w AS (SELECT *, max(event_ms) OVER (PARTITION BY "partition" ORDER BY "offset"
       FROM c WHERE event_ms IS NOT NULL)
 SELECT "partition", "offset", event_ms, watermark_ms, coalesce(event_ms < watermark_ms, false) AS is_late FROM w
 """
+
+LATE_CLICK_REPORT_SQL = BOUNDED_LATENESS_AUDIT_SQL.replace(
+    'SELECT "partition", "offset", event_ms, watermark_ms, coalesce(event_ms < watermark_ms, false) AS is_late FROM w',
+    """SELECT "partition", strftime(make_timestamp((event_ms + 28800000) * 1000), '%Y-%m-%d') AS day,
+       count(*) AS records, count(*) FILTER (WHERE event_ms < watermark_ms) AS late,
+       max(CASE WHEN event_ms < watermark_ms THEN watermark_ms - event_ms END) AS max_late_ms
+FROM w GROUP BY 1, 2""")
