@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from clickpulse.functions.text import is_not_blank, words
+from clickpulse.operators.metrics import observe_stream
 from clickpulse.streaming.common import use_rocksdb_state, with_trigger, write_batch_folder
 
 EVENT = "event_id long, ts_ms long, tag string"
@@ -170,3 +172,55 @@ def start_failure_alerts(events: DataFrame, output: str, checkpoint: str, trigge
 
     writer = alerts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
+
+
+class RunningCount(OrderedEvents):
+    """Every occurrence of a key, in event-time order, with the key's count so far (kept as one number)."""
+
+    columns = ["word", "occurrence_id", "n"]
+    dtypes = {"word": "object", "occurrence_id": "int64", "n": "int64"}
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.total = handle.getValueState("total", "n long")
+
+    def on_event(self, key, row):
+        n = (self.total.get()[0] if self.total.exists() else 0) + 1
+        self.total.update((n,))
+        return [(key[0], row[0], n)]
+
+
+WORD_COUNT_DDL = "word string, occurrence_id long, n long"
+# Occurrence ids pack the line id and the token position: line_id * 2^16 + pos.
+POS_BITS = 16
+
+
+def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
+                             delay: str = "10 seconds") -> StreamingQuery:
+    """Streaming word count: each word occurrence with that word's count so far, in (time, line, position) order.
+
+    Blank lines are dropped and, with the lines read, reported in every
+    micro-batch's progress as observed metrics named ``lines``.
+    """
+    use_rocksdb_state(lines.sparkSession)
+    seen = observe_stream(lines, "lines", {"lines_read": F.count(F.lit(1)),
+                                           "lines_dropped": F.count_if(~is_not_blank(F.col("line")))})
+    toks = seen.where(is_not_blank(F.col("line"))).select(
+        "line_id", "ts_ms", F.posexplode(words(F.col("line"))).alias("pos", "word"))
+    occ = toks.select(F.col("word").alias("user_id"),
+                      (F.col("line_id") * F.lit(1 << POS_BITS) + F.col("pos")).alias("event_id"),
+                      "ts_ms", F.lit(None).cast("string").alias("tag"),
+                      F.timestamp_millis("ts_ms").alias("event_time")).withWatermark("event_time", delay)
+    counted = occ.groupBy("user_id").transformWithStateInPandas(RunningCount(), WORD_COUNT_DDL, "Append", "EventTime")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(batch, output, batch_id)
+
+    writer = counted.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def word_counts_as_rows(counted: DataFrame) -> DataFrame:
+    """Unpack occurrence ids into line_id and pos: line_id, pos, word, n."""
+    return counted.select(F.shiftright("occurrence_id", POS_BITS).alias("line_id"),
+                          (F.col("occurrence_id") % F.lit(1 << POS_BITS)).cast("int").alias("pos"), "word", "n")
