@@ -52,3 +52,12 @@ def hour_floor_text(s: Column) -> Column:
 
 def ms_to_timestamp(ms: Column) -> Column:
     return F.timestamp_millis(ms)
+
+
+def reformat_datetime_text(text: Column, fmt: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Re-render a local date-time written as ``pattern`` in ``fmt``; text that does not parse gives null.
+
+    The text is parsed and rendered in the same session zone, so its wall-clock value is kept. Impossible
+    dates (month 13, 30 February) do not parse.
+    """
+    return F.date_format(F.try_to_timestamp(text, F.lit(pattern)), fmt)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.json import as_double, as_long
 from clickpulse.functions.text import contains_flag, is_not_blank
-from clickpulse.functions.time import epoch_ms_to_day, format_epoch_ms
+from clickpulse.functions.time import epoch_ms_to_day, format_epoch_ms, reformat_datetime_text
 from clickpulse.plans import logs
-from clickpulse.sources.lines import fields, parse_view_lines
+from clickpulse.sources.lines import fields, parse_delimited, parse_view_lines
 
 B64 = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
 
@@ -125,3 +125,17 @@ def test_json_numbers(spark):
     df = spark.createDataFrame([("12",), (" 12",), ("1.5",), ("-3",), ("1e3",), ("x",), (None,)], "s string")
     got = [(r[0], r[1]) for r in df.select(as_long(F.col("s")), as_double(F.col("s"))).collect()]
     assert got == [(12, 12.0), (None, None), (None, 1.5), (-3, -3.0), (None, 1000.0), (None, None), (None, None)]
+
+
+def test_parse_delimited_types_and_errors(spark):
+    df = spark.createDataFrame([("shandong,jinan,1000.5",), ("henan,zz",), ("a,b,x",), ("a,b,7,extra",)],
+                               "line string")
+    out = parse_delimited(df, [("province", "string"), ("city", "string"), ("money", "double")])
+    got = [(r["province"], r["money"], r["error"]) for r in out.collect()]
+    assert got == [("shandong", 1000.5, None), (None, None, "fields"), (None, None, "number"), ("a", 7.0, None)]
+
+
+def test_reformat_datetime_text(spark):
+    df = spark.createDataFrame([("2026-03-02 23:59:59",), ("2026-13-02 00:00:00",), (None,)], "s string")
+    got = [r[0] for r in df.select(reformat_datetime_text(F.col("s"), "yyyyMMdd HH:mm")).collect()]
+    assert got == ["20260302 23:59", None, None]
