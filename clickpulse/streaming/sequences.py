@@ -224,3 +224,89 @@ def word_counts_as_rows(counted: DataFrame) -> DataFrame:
     """Unpack occurrence ids into line_id and pos: line_id, pos, word, n."""
     return counted.select(F.shiftright("occurrence_id", POS_BITS).alias("line_id"),
                           (F.col("occurrence_id") % F.lit(1 << POS_BITS)).cast("int").alias("pos"), "word", "n")
+
+
+class ExpiringPairs(OrderedEvents):
+    """Successive rows of a key pair up; a waiting row expires ``ttl_ms`` after it arrived, by timer.
+
+    The row's value (integer cents) travels in the ``tag`` field as text.
+    """
+
+    columns = ["account", "first_event_id", "second_event_id", "mean_cents"]
+    dtypes = {"account": "object", "first_event_id": "int64", "second_event_id": "int64", "mean_cents": "int64"}
+    ttl_ms = 10_000
+
+    def on_event(self, key, row):
+        waiting = self.get_context()
+        if waiting is not None and row[1] - waiting[1] < self.ttl_ms:
+            self.context.clear()
+            total = int(waiting[2]) + int(row[2])
+            mean = abs(total) // 2 * (1 if total >= 0 else -1)
+            return [(key[0], waiting[0], row[0], mean)]
+        self.context.update(row)
+        self.handle.registerTimer(row[1] + self.ttl_ms)
+        return []
+
+    def on_time(self, key, now):
+        waiting = self.get_context()
+        if waiting is not None and now >= waiting[1] + self.ttl_ms:
+            self.context.clear()
+        return []
+
+
+class OccurrenceCounter(OrderedEvents):
+    """Per key, a counter that restarts when a row comes ``ttl_ms`` or more after the previous one.
+
+    The state is dropped by timer once ``ttl_ms`` has passed without a row, as a TTL would.
+    """
+
+    columns = ["event_id", "user_id", "occurrence"]
+    dtypes = {c: "int64" for c in columns}
+    ttl_ms = 86_400_000
+
+    def on_event(self, key, row):
+        prev = self.get_context()
+        occurrence = 1 if prev is None or row[1] - prev[1] >= self.ttl_ms else int(prev[2]) + 1
+        self.context.update((row[0], row[1], str(occurrence)))
+        self.handle.registerTimer(row[1] + self.ttl_ms)
+        return [(row[0], key[0], occurrence)]
+
+    def on_time(self, key, now):
+        prev = self.get_context()
+        if prev is not None and now >= prev[1] + self.ttl_ms:
+            self.context.clear()
+        return []
+
+
+PAIR_AVERAGE_DDL = "account string, first_event_id long, second_event_id long, mean_cents long"
+OCCURRENCE_DDL = "event_id long, user_id long, occurrence long"
+
+
+def _start_keyed(events: DataFrame, key: str, tag: F.Column, processor: OrderedEvents, ddl: str, output: str,
+                 checkpoint: str, trigger: str | None, delay: str) -> StreamingQuery:
+    use_rocksdb_state(events.sparkSession)
+    e = events.select(key, "event_id", "ts_ms", tag.alias("tag"),
+                      F.timestamp_millis("ts_ms").alias("event_time")).withWatermark("event_time", delay)
+    out = e.groupBy(key).transformWithStateInPandas(processor, ddl, "Append", "EventTime")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(batch, output, batch_id)
+
+    writer = out.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def start_pair_averages(transfers: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
+                        delay: str = "10 seconds") -> StreamingQuery:
+    """Integer average in cents of each successive pair of transfers per account, as a stream."""
+    rows = transfers.where(F.col("amount").isNotNull())
+    cents = F.round(F.col("amount") * 100).cast("bigint").cast("string")
+    return _start_keyed(rows, "account", cents, ExpiringPairs(), PAIR_AVERAGE_DDL, output, checkpoint, trigger,
+                        delay)
+
+
+def start_occurrences(logins: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
+                      delay: str = "10 seconds") -> StreamingQuery:
+    """Per user, the login occurrence counter that restarts a day after the previous login, as a stream."""
+    return _start_keyed(logins, "user_id", F.lit(None).cast("string"), OccurrenceCounter(), OCCURRENCE_DDL, output,
+                        checkpoint, trigger, delay)
