@@ -13,6 +13,12 @@ example the hour of the event time):
 * it is joined back on ``(key, bucket)``, the partitioning the window
   already uses, so the large side is not shuffled again.
 
+The split costs two extra exchanges and a join, so it is used only when it
+is needed: each operator first measures its heaviest key with one grouped
+count (``needs_split``), as a size-checked broadcast would, and keys that fit
+one task are scanned with a plain window. Callers that chain several scans
+over the same rows measure once and pass ``split``.
+
 Keys must be non-null; callers filter or coalesce null keys first.
 """
 
@@ -23,6 +29,15 @@ from pyspark.sql import functions as F
 
 _B = "_bucket"
 
+# Most rows of one key that a single task scans with a plain window; heavier keys are split by bucket.
+SPLIT_ROWS = 2_000_000
+
+
+def needs_split(df: DataFrame, keys: list[str], limit: int = SPLIT_ROWS) -> bool:
+    """True when some key has more than ``limit`` rows (one aggregation over the keys)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return top is not None and top > limit
+
 
 def _combine(kind: str, prefix: Column, current: Column) -> Column:
     if kind == "sum":
@@ -40,7 +55,7 @@ def _agg(kind: str, c: Column | str) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str | Column], aggs: dict[str, tuple[str, Column]],
-            bucket: Column, inclusive: bool = True) -> DataFrame:
+            bucket: Column, inclusive: bool = True, split: bool | None = None) -> DataFrame:
     """Add running aggregates per key, one value per input row.
 
     With ``inclusive`` the row itself is included; otherwise only the key's
@@ -49,8 +64,15 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column], aggs: dic
     ``aggs`` maps an output name to ``(kind, value)`` with kind ``sum``,
     ``max`` or ``min``; ``max``/``min`` of a struct give arg-max/arg-min rows
     with ties broken by the struct's later fields. ``bucket`` must not
-    decrease along ``order`` within a key.
+    decrease along ``order`` within a key. ``split`` forces or skips the
+    bucketed plan; by default it is chosen with ``needs_split``.
     """
+    if split is None:
+        split = needs_split(df, keys)
+    frame_end = 0 if inclusive else -1
+    if not split:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select(*df.columns, *[_agg(kind, v).over(w).alias(n) for n, (kind, v) in aggs.items()])
     d = df.withColumn(_B, bucket)
     for n, (kind, v) in aggs.items():
         d = d.withColumn(f"_v_{n}", v)
@@ -68,17 +90,21 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column], aggs: dic
 
 
 def adjacent(df: DataFrame, keys: list[str], order: list[str], cols: list[str], bucket: Column,
-             direction: str = "next", name: str = "_adj") -> DataFrame:
+             direction: str = "next", name: str = "_adj", split: bool | None = None) -> DataFrame:
     """Attach the key's next (or previous) row as a struct column ``name``.
 
     ``order`` names columns sorted ascending, nulls first, and must be unique
     within a key up to identical rows. The last row of a key gets null for
     ``next``, the first row null for ``prev``.
     """
-    d = df.withColumn(_B, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(*order)
     payload = F.struct(*[F.col(c) for c in cols])
     step = F.lead if direction == "next" else F.lag
+    if split is None:
+        split = needs_split(df, keys)
+    if not split:
+        return df.withColumn(name, step(payload).over(Window.partitionBy(*keys).orderBy(*order)))
+    d = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*keys, _B).orderBy(*order)
     d = d.withColumn(name, step(payload).over(w))
     ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], payload.alias("_p"))
     edge = F.min(ordered) if direction == "next" else F.max(ordered)
@@ -90,13 +116,13 @@ def adjacent(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
 
 
 def run_ids(df: DataFrame, keys: list[str], order: list[str | Column], starts: Column, bucket: Column,
-            name: str = "run") -> DataFrame:
+            name: str = "run", split: bool | None = None) -> DataFrame:
     """Number runs within each key: ``name`` increases by one at every row where ``starts`` holds."""
-    return running(df, keys, order, {name: ("sum", starts.cast("bigint"))}, bucket)
+    return running(df, keys, order, {name: ("sum", starts.cast("bigint"))}, bucket, split=split)
 
 
 def range_count_ahead(df: DataFrame, keys: list[str], ts: str, tie: str, span: int,
-                      bucket_size: int) -> DataFrame:
+                      bucket_size: int, split: bool | None = None) -> DataFrame:
     """Per row, the number of the key's rows from it onward (in ``ts, tie`` order) with ``ts`` below its own plus ``span``.
 
     Rows are split into buckets of ``bucket_size >= span`` on ``ts``; each
@@ -106,10 +132,15 @@ def range_count_ahead(df: DataFrame, keys: list[str], ts: str, tie: str, span: i
     """
     if bucket_size < span:
         raise ValueError("bucket_size must be at least span")
-    b = F.floor(F.col(ts) / F.lit(bucket_size))
-    own = df.withColumn(_B, b).withColumn("_own", F.lit(True))
-    look = df.withColumn(_B, b - 1).withColumn("_own", F.lit(False))
-    u = own.unionByName(look)
+    if split is None:
+        split = needs_split(df, keys)
+    if split:
+        b = F.floor(F.col(ts) / F.lit(bucket_size))
+        own = df.withColumn(_B, b).withColumn("_own", F.lit(True))
+        look = df.withColumn(_B, b - 1).withColumn("_own", F.lit(False))
+        u = own.unionByName(look)
+    else:
+        u = df.withColumn(_B, F.lit(0).cast("bigint")).withColumn("_own", F.lit(True))
     w = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(tie))
     u = u.withColumn("_pos", F.row_number().over(w))
     wr = Window.partitionBy(*keys, _B).orderBy(F.col(ts)).rangeBetween(0, span - 1)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickpulse.operators.running import adjacent, range_count_ahead, running
+from clickpulse.operators.running import adjacent, needs_split, range_count_ahead, running
 from clickpulse.operators.sequences import dense_run_matches, dense_runs, expiring_pairs, restart_runs
 
 rows_strategy = st.lists(
@@ -20,11 +20,11 @@ def frame(spark, rows):
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=rows_strategy, bucket=st.integers(1, 7))
-def test_running_sum_max_match_model(spark, rows, bucket):
+@given(rows=rows_strategy, bucket=st.integers(1, 7), split=st.booleans())
+def test_running_sum_max_match_model(spark, rows, bucket, split):
     df = frame(spark, rows)
     out = running(df, ["k"], ["t", "id"], {"s": ("sum", F.col("v")), "m": ("max", F.col("v"))},
-                  F.floor(F.col("t") / bucket))
+                  F.floor(F.col("t") / bucket), split=split)
     got = {r["id"]: (r["s"], r["m"]) for r in out.collect()}
     want = {}
     for k in {r[0] for r in rows}:
@@ -42,10 +42,11 @@ def test_running_sum_max_match_model(spark, rows, bucket):
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=rows_strategy, bucket=st.integers(1, 7), direction=st.sampled_from(["next", "prev"]))
-def test_adjacent_matches_model(spark, rows, bucket, direction):
+@given(rows=rows_strategy, bucket=st.integers(1, 7), direction=st.sampled_from(["next", "prev"]),
+       split=st.booleans())
+def test_adjacent_matches_model(spark, rows, bucket, direction, split):
     df = frame(spark, rows)
-    out = adjacent(df, ["k"], ["t", "id"], ["id"], F.floor(F.col("t") / bucket), direction, "nx")
+    out = adjacent(df, ["k"], ["t", "id"], ["id"], F.floor(F.col("t") / bucket), direction, "nx", split)
     got = {r["id"]: (r["nx"]["id"] if r["nx"] else None) for r in out.collect()}
     want = {}
     for k in {r[0] for r in rows}:
@@ -57,12 +58,12 @@ def test_adjacent_matches_model(spark, rows, bucket, direction):
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=rows_strategy, span=st.integers(1, 12))
-def test_dense_runs_match_model(spark, rows, span):
+@given(rows=rows_strategy, span=st.integers(1, 12), split=st.booleans())
+def test_dense_runs_match_model(spark, rows, span, split):
     df = frame(spark, rows)
-    got = {r["id"]: r["length"] for r in dense_runs(df, ["k"], "t", "id", span, 3).collect()}
+    got = {r["id"]: r["length"] for r in dense_runs(df, ["k"], "t", "id", span, 3, split).collect()}
     matches = sorted((r["id"], r["last_id"], r["length"])
-                     for r in dense_run_matches(df, ["k"], "t", "id", span, 3, ["id"]).collect())
+                     for r in dense_run_matches(df, ["k"], "t", "id", span, 3, ["id"], split).collect())
     want, want_m = {}, []
     for k in {r[0] for r in rows}:
         seq = sorted((t, i) for i, (kk, t, _) in enumerate(rows) if kk == k)
@@ -76,13 +77,14 @@ def test_dense_runs_match_model(spark, rows, span):
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=rows_strategy, gap=st.integers(1, 10), bucket=st.integers(1, 7))
-def test_restart_runs_and_pairs_match_model(spark, rows, gap, bucket):
+@given(rows=rows_strategy, gap=st.integers(1, 10), bucket=st.integers(1, 7), split=st.booleans())
+def test_restart_runs_and_pairs_match_model(spark, rows, gap, bucket, split):
     df = frame(spark, rows)
     occ = {r["id"]: r["occurrence"] for r in
-           restart_runs(df, ["k"], ["t", "id"], "t", gap, F.floor(F.col("t") / bucket)).collect()}
+           restart_runs(df, ["k"], ["t", "id"], "t", gap, F.floor(F.col("t") / bucket), split=split).collect()}
     pairs = sorted((r["id"], r["nx"]["id"]) for r in
-                   expiring_pairs(df, ["k"], ["t", "id"], "t", gap, F.floor(F.col("t") / bucket), ["id"]).collect())
+                   expiring_pairs(df, ["k"], ["t", "id"], "t", gap, F.floor(F.col("t") / bucket), ["id"],
+                                  split).collect())
     want_occ, want_pairs = {}, []
     for k in {r[0] for r in rows}:
         seq = sorted((t, i) for i, (kk, t, _) in enumerate(rows) if kk == k)
@@ -102,7 +104,7 @@ def test_restart_runs_and_pairs_match_model(spark, rows, gap, bucket):
 def test_range_count_needs_wide_buckets(spark):
     df = frame(spark, [(0, 1, 1)])
     try:
-        range_count_ahead(df, ["k"], "t", "id", 10, 5)
+        range_count_ahead(df, ["k"], "t", "id", 10, 5, split=True)
     except ValueError:
         return
     raise AssertionError("a bucket narrower than the span must be refused")
@@ -112,6 +114,7 @@ def test_running_on_one_hot_key_spreads_over_buckets(spark):
     rnd = random.Random(3)
     data = [(0, rnd.randint(0, 10_000), i, 1) for i in range(2000)]
     df = spark.createDataFrame(data, "k int, t long, id long, v int")
-    out = running(df, ["k"], ["t", "id"], {"n": ("sum", F.col("v"))}, F.floor(F.col("t") / 100))
+    assert needs_split(df, ["k"], limit=1000)
+    out = running(df, ["k"], ["t", "id"], {"n": ("sum", F.col("v"))}, F.floor(F.col("t") / 100), split=True)
     ranks = sorted(r["n"] for r in out.collect())
     assert ranks == list(range(1, 2001))
