@@ -23,7 +23,7 @@ def sql_over(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> Data
 
 
 def shop_views(spark: SparkSession, data_dir: str, streaming: bool = False) -> dict[str, DataFrame]:
-    """The shop's inputs as views with chosen columns: behaviour, clicks and orders."""
+    """The shop's inputs as views with chosen columns: behavior_events, click_events and order_events."""
     if streaming:
         ub = stream_table(spark, data_dir, "user_behavior")
         click_raw = stream_table(spark, data_dir, "click_messages")
@@ -37,18 +37,19 @@ def shop_views(spark: SparkSession, data_dir: str, streaming: bool = False) -> d
     click_rows = clicks(click_raw) if not streaming else clicks(click_raw.dropDuplicates(["partition", "offset"]))
     order_rows = orders(order_raw, ("user_id", "price", "ts_ms"))
     return {
-        "behavior": behavior,
-        "clicks": click_rows.select("user_id", "action", F.timestamp_millis("ts_ms").alias("ts")),
-        "orders": order_rows.select("user_id", "item_id", "city", "price", F.timestamp_millis("ts_ms").alias("ts")),
+        "behavior_events": behavior,
+        "click_events": click_rows.select("user_id", "action", F.timestamp_millis("ts_ms").alias("ts")),
+        "order_events": order_rows.select("user_id", "item_id", "city", "price",
+                                          F.timestamp_millis("ts_ms").alias("ts")),
     }
 
 
 # An example query over the views: views, buyers and revenue per hour, joining behaviour and orders.
 HOURLY_SHOP_SQL = """
 WITH b AS (SELECT date_trunc('HOUR', ts) AS hour, count_if(behavior = 'pv') AS views, count(DISTINCT user_id) AS visitors
-           FROM behavior GROUP BY 1),
-o AS (SELECT date_trunc('HOUR', ts) AS hour, count(*) AS orders, sum(price) AS revenue FROM orders GROUP BY 1),
-c AS (SELECT date_trunc('HOUR', ts) AS hour, count(*) AS clicks FROM clicks GROUP BY 1)
+           FROM behavior_events GROUP BY 1),
+o AS (SELECT date_trunc('HOUR', ts) AS hour, count(*) AS orders, sum(price) AS revenue FROM order_events GROUP BY 1),
+c AS (SELECT date_trunc('HOUR', ts) AS hour, count(*) AS clicks FROM click_events GROUP BY 1)
 SELECT coalesce(b.hour, o.hour, c.hour) AS hour, b.views, b.visitors, c.clicks, o.orders, o.revenue
 FROM b FULL OUTER JOIN o ON b.hour = o.hour FULL OUTER JOIN c ON coalesce(b.hour, o.hour) = c.hour
 """
@@ -59,19 +60,19 @@ def sql_over_views(spark: SparkSession, data_dir: str, sql: str = HOURLY_SHOP_SQ
     return sql_over(spark, sql, shop_views(spark, data_dir))
 
 
-# An example query calling the helpers on the text lines and the payloads.
+# An example query calling the helpers on the text lines.
 HELPERS_SQL = """
 SELECT t.line_id, cp_upper(t.line) AS upper, cp_contains_flag(t.line, 'ou') AS flag, size(cp_words(t.line)) AS words,
        cp_is_blank(t.line) AS blank, cp_epoch_day(t.ts_ms, 8) AS day,
        cp_format_epoch(t.ts_ms, 8, 'yyyy-MM-dd HH:mm:ss') AS local_time, cp_base64(t.line) AS payload,
        cp_looks_base64(cp_base64(t.line)) AS looks_base64, cp_decode_base64(cp_base64(t.line)) = t.line AS round_trip
-FROM text_lines t
+FROM text_line_events t
 """
 
 
 def sql_functions(spark: SparkSession, data_dir: str, sql: str = HELPERS_SQL) -> DataFrame:
     """Register the helpers as SQL functions and run a query that uses them over the text lines and payloads."""
     register_sql_functions(spark)
-    views = {"text_lines": read_table(spark, data_dir, "text_lines"),
-             "payloads": read_table(spark, data_dir, "payloads")}
+    views = {"text_line_events": read_table(spark, data_dir, "text_lines"),
+             "payload_events": read_table(spark, data_dir, "payloads")}
     return sql_over(spark, sql, views)

@@ -12,6 +12,7 @@ from clickpulse.functions.json import as_double, as_long
 from clickpulse.functions.text import contains_flag, is_not_blank
 from clickpulse.functions.time import epoch_ms_to_day, format_epoch_ms, reformat_datetime_text
 from clickpulse.plans import logs
+from clickpulse.plans import sql as sql_plans
 from clickpulse.sources.lines import fields, parse_delimited, parse_view_lines
 
 B64 = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
@@ -139,3 +140,13 @@ def test_reformat_datetime_text(spark):
     df = spark.createDataFrame([("2026-03-02 23:59:59",), ("2026-13-02 00:00:00",), (None,)], "s string")
     got = [r[0] for r in df.select(reformat_datetime_text(F.col("s"), "yyyyMMdd HH:mm")).collect()]
     assert got == ["20260302 23:59", None, None]
+
+
+def test_sql_views_and_functions(spark, small_dir):
+    summary = sql_plans.sql_over_views(spark, small_dir)
+    assert summary.agg(F.sum("orders")).first()[0] > 0
+    helpers = sql_plans.sql_functions(spark, small_dir)
+    assert helpers.where("round_trip = false").count() == 0
+    streamed = sql_plans.sql_over(spark, "SELECT behavior, count(*) AS n FROM behavior_events GROUP BY behavior",
+                                  sql_plans.shop_views(spark, small_dir, streaming=True))
+    assert streamed.isStreaming
