@@ -16,6 +16,10 @@ def observe_counts(df: DataFrame, name: str, metrics: dict[str, Column]) -> tupl
     return df.observe(obs, *[v.alias(k) for k, v in metrics.items()]), obs
 
 
-def observe_stream(df: DataFrame, name: str, metrics: dict[str, Column]) -> DataFrame:
-    """Streaming form: metrics are reported in each micro-batch's progress."""
+def observe_named(df: DataFrame, name: str, metrics: dict[str, Column]) -> DataFrame:
+    """Metrics published under ``name`` without a driver-side ``Observation``.
+
+    A stream reports them in each micro-batch's progress (``observedMetrics``);
+    a batch job delivers them to registered query-execution listeners.
+    """
     return df.observe(name, *[v.alias(k) for k, v in metrics.items()])

@@ -12,7 +12,7 @@ from clickpulse.functions.text import (ASCII_WHITESPACE, contains_flag as flag_e
                                        split_nonempty, words)
 from clickpulse.operators.audits import ascending_violations, bounded_lateness, marker_progress
 from clickpulse.operators.joins import prefix_with_list
-from clickpulse.operators.metrics import observe_counts
+from clickpulse.operators.metrics import observe_counts, observe_named
 from clickpulse.operators.running import running
 from clickpulse.operators.windows import count, sliding_window_agg
 from clickpulse.session import cut_lineage, scratch_path
@@ -63,7 +63,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     The count is a running sum per word, split by hour so a frequent word is
     scanned by many tasks. Blank lines are dropped and counted.
     """
-    lines, _ = observe_counts(text_lines(spark, data_dir), "lines", {
+    lines = observe_named(text_lines(spark, data_dir), "lines", {
         "lines_read": F.count(F.lit(1)),
         "lines_dropped": F.count_if(~is_not_blank(F.col("line")))})
     kept = lines.where(is_not_blank(F.col("line")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from clickpulse.functions.text import is_not_blank, words
-from clickpulse.operators.metrics import observe_stream
+from clickpulse.operators.metrics import observe_named
 from clickpulse.streaming.common import use_rocksdb_state, with_trigger, write_batch_folder
 
 EVENT = "event_id long, ts_ms long, tag string"
@@ -203,7 +203,7 @@ def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, tri
     micro-batch's progress as observed metrics named ``lines``.
     """
     use_rocksdb_state(lines.sparkSession)
-    seen = observe_stream(lines, "lines", {"lines_read": F.count(F.lit(1)),
+    seen = observe_named(lines, "lines", {"lines_read": F.count(F.lit(1)),
                                            "lines_dropped": F.count_if(~is_not_blank(F.col("line")))})
     toks = seen.where(is_not_blank(F.col("line"))).select(
         "line_id", "ts_ms", F.posexplode(words(F.col("line"))).alias("pos", "word"))
