@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import epoch_ms_to_day, hour_floor_text
-from clickpulse.operators.distinct import exact_distinct_bitmap, hll_estimate, hll_sketches
+from clickpulse.operators.distinct import hll_estimate, hll_sketches
 from clickpulse.operators.running import running
 from clickpulse.operators.snapshots import count_or_time_snapshots as snapshot_counts
 from clickpulse.session import cut_lineage, scratch_path
@@ -41,13 +41,19 @@ def daily_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_pv_uv_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily page views and exact unique visitors for numeric user ids, counted as 64-bit bitmaps."""
+    """Daily page views and exact unique visitors for numeric user ids, counted as 64-bit bitmaps.
+
+    One aggregation per (day, id bucket) builds the bucket's bitmap and counts
+    its rows, so page views and visitors come from a single pass.
+    """
     c = click_records(spark, data_dir)
     numeric = F.when(F.col("user_id").rlike(r"^-?[0-9]+\z"), F.col("user_id").try_cast("bigint"))
     used = c.select(epoch_ms_to_day(F.col("ts_ms")).alias("day"), numeric.alias("uid")).where("uid IS NOT NULL")
-    pv = used.groupBy("day").agg(F.count(F.lit(1)).alias("pv"))
-    uv = exact_distinct_bitmap(used, ["day"], "uid").withColumnRenamed("n", "uv")
-    return pv.join(uv, "day").unpivot(["day"], ["pv", "uv"], "metric", "value")
+    per_bucket = used.groupBy("day", F.bitmap_bucket_number("uid").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("uid")).alias("bitmap"), F.count(F.lit(1)).alias("rows"))
+    per_day = per_bucket.groupBy("day").agg(F.sum("rows").cast("bigint").alias("pv"),
+                                            F.sum(F.bitmap_count("bitmap")).cast("bigint").alias("uv"))
+    return per_day.unpivot(["day"], ["pv", "uv"], "metric", "value")
 
 
 def approx_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +67,14 @@ def intraday_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC+8 day and 20-second tick with records, page views and unique visitors so far.
 
     Records are counted per (day, tick); each visitor is counted once, in the
-    tick of their first record of the day. Running sums over the (small)
+    tick of their first record of the day. The decoded records feed both
+    counts, so they are checkpointed once rather than decoded twice. Running sums over the (small)
     per-day tick table give the totals as of each tick end.
     """
-    c = click_records(spark, data_dir).select(
+    c = cut_lineage(click_records(spark, data_dir).select(
         epoch_ms_to_day(F.col("ts_ms")).alias("day"),
         ((F.floor(F.col("ts_ms") / TICK_MS) + 1) * TICK_MS).alias("tick"),
-        visitor(F.col("user_id")).alias("uid"))
+        visitor(F.col("user_id")).alias("uid")))
     views = c.groupBy("day", "tick").agg(F.count(F.lit(1)).alias("n"))
     firsts = (c.where(F.col("uid").isNotNull()).groupBy("day", "uid").agg(F.min("tick").alias("tick"))
               .groupBy("day", "tick").agg(F.count(F.lit(1)).alias("new_users")))
