@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.streaming.common import with_trigger, write_batch_folder
+from clickpulse.streaming.common import start, write_batch_folder
 
 TOTALS_DDL = "totals map<int,bigint>, grand_total bigint"
 
@@ -29,7 +29,7 @@ def start_category_totals(behavior: DataFrame, output: str, checkpoint: str, tri
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    return start(writer, behavior.sparkSession, trigger)
 
 
 def start_login_pairs(logins: DataFrame, output: str, checkpoint: str, within_ms: int = 60_000,
@@ -54,4 +54,4 @@ def start_login_pairs(logins: DataFrame, output: str, checkpoint: str, within_ms
         write_batch_folder(batch, output, batch_id)
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start(writer, logins.sparkSession, trigger)

@@ -17,7 +17,7 @@ from clickpulse.functions.time import format_epoch_ms
 from clickpulse.operators.ranking import top_n
 from clickpulse.sinks.stores import hash_set
 from clickpulse.sources.messages import orders
-from clickpulse.streaming.common import with_trigger, write_batch_folder
+from clickpulse.streaming.common import start, write_batch_folder
 
 RANKED_DDL = "window_end timestamp, item_id bigint, view_count bigint, rn int"
 CSV_DDL = "window_end string, item_id bigint, view_count bigint, rn int"
@@ -57,7 +57,7 @@ def start_hot_items(behavior: DataFrame, output: str, checkpoint: str, trigger:
 
     writer = (windowed_views(behavior).writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    return start(writer, behavior.sparkSession, trigger)
 
 
 def windowed_spend(order_records: DataFrame, size: str = "600 seconds", slide: str = "20 seconds",
@@ -94,7 +94,7 @@ def start_top_spenders(records: DataFrame, store_url: str, checkpoint: str, trig
 
     writer = (windowed_spend(decoded).writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    return start(writer, records.sparkSession, trigger)
 
 
 def read_top_spenders(hashes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from clickpulse.functions.text import is_not_blank, words
 from clickpulse.operators.metrics import observe_named
-from clickpulse.streaming.common import use_rocksdb_state, with_trigger, write_batch_folder
+from clickpulse.streaming.common import start, use_rocksdb_state, write_batch_folder
 
 EVENT = "event_id long, ts_ms long, tag string"
 
@@ -157,7 +157,7 @@ def start_unpaid_orders(events: DataFrame, output: str, checkpoint: str, trigger
         batch.unpersist()
 
     writer = classified.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start(writer, events.sparkSession, trigger)
 
 
 def start_failure_alerts(events: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
@@ -171,7 +171,7 @@ def start_failure_alerts(events: DataFrame, output: str, checkpoint: str, trigge
         write_batch_folder(batch, output, batch_id)
 
     writer = alerts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start(writer, events.sparkSession, trigger)
 
 
 class RunningCount(OrderedEvents):
@@ -217,7 +217,7 @@ def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, tri
         write_batch_folder(batch, output, batch_id)
 
     writer = counted.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start(writer, lines.sparkSession, trigger)
 
 
 def word_counts_as_rows(counted: DataFrame) -> DataFrame:
@@ -293,7 +293,7 @@ def _start_keyed(events: DataFrame, key: str, tag: F.Column, processor: OrderedE
         write_batch_folder(batch, output, batch_id)
 
     writer = out.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start(writer, events.sparkSession, trigger)
 
 
 def start_pair_averages(transfers: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
