@@ -1,7 +1,7 @@
 """Run one named job and write its result.
 
-    spark-submit --py-files clickpulse.zip -m clickpulse hot_items /data/shop /out/hot_items
-    python -m clickpulse hot_items /data/shop /out/hot_items --format csv
+    python -m clickpulse hot_items /data/shop /out/hot_items
+    spark-submit --py-files clickpulse.zip clickpulse/__main__.py hot_items /data/shop /out/hot_items --format csv
 
 The data folder holds one Parquet file per table. The output is replaced.
 """
