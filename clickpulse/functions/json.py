@@ -13,8 +13,6 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 # An integer: optional minus sign and decimal digits, nothing else.
 INTEGER = r"^-?[0-9]+\z"
-# Unsigned decimal digits only.
-DIGITS = r"^[0-9]+\z"
 # A decimal number in JSON syntax, also accepted inside a string.
 NUMBER = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
@@ -34,12 +32,12 @@ def is_json_object(parsed: Column) -> Column:
 
 
 def as_long(s: Column) -> Column:
-    """A JSON integer or a string holding one, as BIGINT (null if out of range)."""
-    return F.when(s.rlike(INTEGER), s.try_cast("bigint"))
-
+    """A JSON integer or a string holding one, as BIGINT (null if out of range or not an integer).
 
-def as_digits_long(s: Column) -> Column:
-    """A JSON integer or a string of decimal digits, as BIGINT."""
+    Fields are parsed as text, so a number and a quoted number look the same
+    here; a quoted negative integer is therefore accepted like a negative
+    JSON number.
+    """
     return F.when(s.rlike(INTEGER), s.try_cast("bigint"))
 
 

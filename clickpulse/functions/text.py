@@ -34,6 +34,3 @@ def contains_flag(text: Column, needle: str) -> Column:
     """1 when text contains needle, 0 when not, -1 when text is null."""
     return F.when(text.isNull(), F.lit(-1)).when(F.instr(text, needle) > 0, F.lit(1)).otherwise(F.lit(0))
 
-
-def upper_tagged(text: Column, suffix: str) -> Column:
-    return F.concat(F.upper(text), F.lit(suffix))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import utf8_text
-from clickpulse.functions.json import as_digits_long, as_double, as_long, is_json_object, parse_object
+from clickpulse.functions.json import as_double, as_long, is_json_object, parse_object
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -51,7 +51,7 @@ def click_json(records: DataFrame) -> DataFrame:
         F.coalesce(is_json_object(j), F.lit(False)).alias("is_object"),
         j["user_id"].alias("user_id"),
         j["action"].alias("action"),
-        as_digits_long(j["timestamp"]).alias("ts_ms"),
+        as_long(j["timestamp"]).alias("ts_ms"),
     )
 
 
