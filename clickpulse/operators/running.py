@@ -33,10 +33,17 @@ _B = "_bucket"
 SPLIT_ROWS = 2_000_000
 
 
-def needs_split(df: DataFrame, keys: list[str], limit: int = SPLIT_ROWS) -> bool:
-    """True when some key has more than ``limit`` rows (one aggregation over the keys)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return top is not None and top > limit
+def needs_split(df: DataFrame, keys: list[str], limit: int = SPLIT_ROWS, fraction: float = 0.01) -> bool:
+    """True when some key is estimated to have more than ``limit`` rows.
+
+    The heaviest key is measured on a ``fraction`` sample of the rows and
+    scaled up, so the check shuffles a hundredth of the distinct keys; a key
+    large enough to matter (millions of rows) shows up in any such sample.
+    The estimate only chooses between two plans that give the same result.
+    """
+    sample = df.sample(fraction=fraction, seed=29) if fraction < 1 else df
+    top = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return top is not None and top / min(fraction, 1.0) > limit
 
 
 def _combine(kind: str, prefix: Column, current: Column) -> Column:
