@@ -21,7 +21,7 @@ def is_not_blank(line: Column) -> Column:
 
 def split_nonempty(text: Column, pattern: str) -> Column:
     """Split on a regex and drop empty pieces (Spark keeps them; Java drops trailing ones)."""
-    return F.filter(F.split(text, pattern, -1), lambda x: x != F.lit(""))
+    return F.array_remove(F.split(text, pattern, -1), "")
 
 
 def words(line: Column, lower: bool = False, pattern: str = WORD_SEPARATORS) -> Column:
