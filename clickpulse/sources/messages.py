@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import utf8_text
 from clickpulse.functions.json import as_double, as_long, is_json_object, parse_object
+from clickpulse.session import cut_lineage
+from clickpulse.sources.tables import read_table
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -95,6 +97,15 @@ def orders(records: DataFrame, require: tuple[str, ...] = ("user_id", "price", "
     return drop_redeliveries(order_json(records).where(cond).drop("error"), ["partition", "offset"])
 
 
+def read_orders(spark: SparkSession, data_dir: str, require: tuple[str, ...], reused: bool = False) -> DataFrame:
+    """Distinct decodable orders from the ``order_messages`` table that carry every field in ``require``.
+
+    With ``reused`` the decoded rows are checkpointed, for plans that read them in several branches.
+    """
+    o = orders(read_table(spark, data_dir, "order_messages", ["topic", "partition", "offset", "value", "ts"]), require)
+    return cut_lineage(o.drop("ts")) if reused else o
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
                starting_timestamp: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """A message-queue topic as a stream of records, from the earliest offset or a start time.
