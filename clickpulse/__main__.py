@@ -48,6 +48,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="clickpulse", description="Run a clickpulse job and write its result.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder with one Parquet file per table")

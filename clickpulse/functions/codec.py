@@ -34,6 +34,7 @@ def looks_base64(text: Column) -> Column:
 
 
 def is_valid_base64(text: Column) -> Column:
+    """Standard alphabet, no line breaks or spaces, '=' padding absent or correct and only at the end."""
     return F.coalesce(text.rlike(VALID_BASE64), F.lit(False))
 
 

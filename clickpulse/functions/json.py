@@ -28,6 +28,7 @@ def parse_object(text: Column, fields: list[str]) -> Column:
 
 
 def is_json_object(parsed: Column) -> Column:
+    """True when the parsed text was a JSON object (not null, truncated, an array or a scalar)."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 

@@ -30,6 +30,7 @@ def epoch_ms_to_day(ms: Column, tz: str = "UTC+8") -> Column:
 
 
 def epoch_s_to_day(s: Column, tz: str = "UTC+8") -> Column:
+    """'yyyy-MM-dd' calendar day of an epoch-second time at a fixed offset."""
     return epoch_ms_to_day(s * F.lit(1000), tz)
 
 
@@ -50,9 +51,6 @@ def hour_floor_text(s: Column) -> Column:
     return format_epoch_ms(F.floor(s / F.lit(3600)) * F.lit(3_600_000), "yyyy-MM-dd HH:00:00")
 
 
-def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
 
 def reformat_datetime_text(text: Column, fmt: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Re-render a local date-time written as ``pattern`` in ``fmt``; text that does not parse gives null.

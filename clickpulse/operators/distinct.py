@@ -30,6 +30,7 @@ def bitmap_count(sets: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def exact_distinct_bitmap(df: DataFrame, keys: list[str], ids: str) -> DataFrame:
+    """Exact distinct count of 64-bit ids per key, through bitmap sets (column ``n``)."""
     return bitmap_count(bitmap_sets(df, keys, ids), keys)
 
 

@@ -49,22 +49,27 @@ class Agg:
 
 
 def count() -> Agg:
+    """Rows per window."""
     return Agg("count")
 
 
 def count_if(cond: Column) -> Agg:
+    """Rows per window that meet ``cond``."""
     return Agg("count_if", cond)
 
 
 def total(value: Column) -> Agg:
+    """Sum of ``value`` per window."""
     return Agg("sum", value)
 
 
 def minimum(value: Column) -> Agg:
+    """Smallest ``value`` per window."""
     return Agg("min", value)
 
 
 def maximum(value: Column) -> Agg:
+    """Largest ``value`` per window."""
     return Agg("max", value)
 
 

@@ -19,6 +19,7 @@ KNOWN_BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
 
 def behavior(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The behaviour log, optionally only some columns."""
     return read_table(spark, data_dir, "user_behavior", columns)
 
 
@@ -70,6 +71,7 @@ def salted_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_behavior(c: F.Column) -> F.Column:
+    """Null, or not exactly one of 'pv', 'cart', 'fav', 'buy'."""
     return c.isNull() | ~c.isin(*KNOWN_BEHAVIORS)
 
 

@@ -16,10 +16,12 @@ DAY_MS = 86_400_000
 
 
 def ms_bucket() -> F.Column:
+    """The hour of ``ts_ms``: the time bucket for splitting a heavy key's scans."""
     return F.floor(F.col("ts_ms") / F.lit(HOUR_MS))
 
 
 def logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login events table."""
     return read_table(spark, data_dir, "login_events")
 
 
@@ -95,6 +97,7 @@ def timed_out_orders(classified: DataFrame) -> DataFrame:
 
 
 def positive_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers with amount above zero; null, zero and negative ones are skipped."""
     t = read_table(spark, data_dir, "transfers")
     return t.where(F.col("amount") > 0).select("account", "event_id", "ts_ms")
 

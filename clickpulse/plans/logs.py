@@ -25,6 +25,7 @@ HOUR_MS = 3_600_000
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines table."""
     return read_table(spark, data_dir, "text_lines")
 
 
@@ -150,6 +151,7 @@ def extract_printable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- product-view lines ------------------------------------------------------------------------
 
 def view_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw product-view lines."""
     return read_table(spark, data_dir, "view_lines")
 
 
@@ -166,10 +168,12 @@ def quarantine_view_lines(spark: SparkSession, data_dir: str, path: str) -> None
 
 
 def parsed_view_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-view lines that parse, with their typed fields."""
     return parse_view_lines(view_lines(spark, data_dir)).where(F.col("error").isNull())
 
 
 def line_bucket() -> F.Column:
+    """A bucket of 65,536 line ids: splits a large log source's scans."""
     return F.floor(F.col("line_id") / F.lit(1 << 16))
 
 
@@ -197,6 +201,7 @@ def marker_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- raw click messages ------------------------------------------------------------------------
 
 def click_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw click topic records."""
     return read_table(spark, data_dir, "click_messages")
 
 

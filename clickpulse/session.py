@@ -69,6 +69,7 @@ def default_store_url(spark: SparkSession, name: str) -> str:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

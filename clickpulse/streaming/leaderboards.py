@@ -34,12 +34,14 @@ def windowed_views(behavior: DataFrame, size: str = "60 minutes", slide: str = "
 
 
 def rank_items(closed: DataFrame, n: int = 3) -> DataFrame:
+    """Top ``n`` items of each closed window, by views then item id."""
     ranked = top_n(closed.select(F.col("window.end").alias("window_end"), "item_id", "view_count"),
                    ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end", "item_id", "view_count", "rn")
 
 
 def as_csv_rows(ranked: DataFrame) -> DataFrame:
+    """Ranked rows with the window end as 'yyyy-MM-dd HH:mm:ss' UTC text."""
     return ranked.select(format_epoch_ms(F.unix_millis("window_end")).alias("window_end"), "item_id", "view_count",
                          "rn")
 
@@ -74,6 +76,7 @@ def windowed_spend(order_records: DataFrame, size: str = "600 seconds", slide: s
 
 
 def rank_spenders(closed: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` users of each closed window, by total then user id."""
     ranked = top_n(closed.select(F.col("window.end").alias("window_end"), "user_id", "total"),
                    ["window_end"], [F.col("total").desc(), F.col("user_id").asc()], n)
     return ranked.select("window_end", "user_id", "total", "rn")
