@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickpulse.functions.time import format_epoch_ms
+from clickpulse.sinks.tables import upsert
 from clickpulse.streaming.common import start, write_batch_folder
 
 TOTALS_DDL = "totals map<int,bigint>, grand_total bigint"
@@ -55,3 +57,42 @@ def start_login_pairs(logins: DataFrame, output: str, checkpoint: str, within_ms
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return start(writer, logins.sparkSession, trigger)
+
+
+HOURLY_VIEW = "hourly_visits_stream"
+# Visits and distinct visitors per UTC hour and user bucket, over the streaming view.
+HOURLY_BUCKETS_SQL = f"""
+SELECT window(event_time, '1 hour').start AS hour_start, bucket, count(*) AS pv, size(collect_set(user_id)) AS uv
+FROM {HOURLY_VIEW}
+GROUP BY window(event_time, '1 hour'), bucket
+"""
+
+
+def start_hourly_pv_uv_sql(behavior: DataFrame, table: str, checkpoint: str, buckets: int = 64,
+                           delay: str = "3 hours", trigger: str | None = None) -> StreamingQuery:
+    """Hourly visits and distinct visitors as SQL over a streaming view, kept current in a keyed table.
+
+    Users are split into ``buckets`` hash buckets, so no state row holds a
+    whole hour's users; each micro-batch upserts its changed (hour, bucket)
+    rows (update mode) and readers sum the buckets. Hours are evicted from
+    state once the watermark passes them.
+    """
+    rows = behavior.select("user_id", F.timestamp_seconds("ts_s").alias("event_time"),
+                           F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"))
+    rows.withWatermark("event_time", delay).createOrReplaceTempView(HOURLY_VIEW)
+    counts = behavior.sparkSession.sql(HOURLY_BUCKETS_SQL)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.select("hour_start", "bucket", F.col("pv").cast("bigint").alias("pv"),
+                            F.col("uv").cast("bigint").alias("uv")), table, ["hour_start", "bucket"], batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return start(writer, behavior.sparkSession, trigger)
+
+
+def read_hourly_pv_uv(buckets_table: DataFrame) -> DataFrame:
+    """visit_time, hour, pv, uv from the stored (hour, bucket) rows."""
+    per = buckets_table.groupBy("hour_start").agg(F.sum("pv").cast("bigint").alias("pv"),
+                                                  F.sum("uv").cast("bigint").alias("uv"))
+    text = format_epoch_ms(F.unix_millis("hour_start"), "yyyy-MM-dd HH:00:00")
+    return per.select(text.alias("visit_time"), F.substring(text, 12, 2).alias("hour"), "pv", "uv")
