@@ -5,7 +5,9 @@ All rows here are made up for the tests.
 
 from pyspark.sql import functions as F
 
+from clickpulse.operators.distinct import bloom_first_sightings, exact_distinct_bitmap, hll_estimate, hll_sketches
 from clickpulse.operators.joins import prefix_with_list
+from clickpulse.operators.ranking import top_n
 from clickpulse.operators.running import running
 from clickpulse.operators.sequences import (adjacent_pairs, dense_run_matches, dense_runs, expiring_pairs,
                                             next_event_status)
@@ -114,3 +116,15 @@ def test_prefix_with_sorted_list(spark):
     items = spark.createDataFrame([("Test2",), ("Test1",), ("Test3",), ("Test1",)], "name string")
     got = {r["id"]: r["text"] for r in prefix_with_list(lines, "line", items, "name").collect()}
     assert got == {1: "[Test1, Test2, Test3] : Linea", 2: None}
+
+
+def test_operators_accept_empty_input(spark):
+    empty = spark.createDataFrame([], "k string, t long, id long, v long")
+    assert running(empty, ["k"], ["t", "id"], {"s": ("sum", F.col("v"))}, F.col("t")).count() == 0
+    assert running(empty, ["k"], ["t", "id"], {"s": ("sum", F.col("v"))}, F.col("t"), split=True).count() == 0
+    assert dense_runs(empty, ["k"], "t", "id", 10, 5).count() == 0
+    assert sliding_window_agg(empty, F.col("t"), 6000, 3000, ["k"], {"n": count()}).count() == 0
+    assert top_n(empty, ["k"], [F.col("v").desc()], 3).count() == 0
+    assert exact_distinct_bitmap(empty, ["k"], "v").count() == 0
+    assert hll_estimate(hll_sketches(empty, ["k"], "v"), ["k"]).count() == 0
+    assert bloom_first_sightings(empty, ["k"], "v", F.col("v")).count() == 0
