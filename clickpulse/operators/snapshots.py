@@ -5,7 +5,8 @@ when a snapshot fires), so windows are replayed in time order by a pandas
 function; Spark partitions and shuffles the groups. A group holds one key's
 rows of the windows inside one ``group_ms`` span (an hour by default), so its
 size is bounded by time, not by the table, and per-group overhead is paid
-once per span rather than once per window.
+once per span rather than once per window. When a sample shows a span too
+large for one task, each window becomes its own group.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.operators.running import needs_split
+
 SNAPSHOT_DDL = ("key string, window_start_ms bigint, window_end_ms bigint, fired_at_ms bigint, reason string, "
                 "rows bigint, users bigint")
 
@@ -70,5 +73,9 @@ def count_or_time_snapshots(df: DataFrame, key: str, ts_ms: str, tie: str, user:
     g = df.select(F.col(key).cast("string").alias("key"), F.col(ts_ms).alias("ts_ms"), F.col(tie).alias("tie"),
                   F.col(user).cast("string").alias("user"), start.alias("window_start_ms"),
                   (start + F.lit(size_ms)).alias("window_end_ms"))
-    span = F.floor(F.col("window_start_ms") / F.lit(max(group_ms, size_ms)))
-    return g.groupBy("key", span.alias("_span")).applyInPandas(_snapshots(count, wait_ms), SNAPSHOT_DDL)
+    span_ms = max(group_ms, size_ms)
+    span = F.floor(F.col("window_start_ms") / F.lit(span_ms)).alias("_span")
+    if span_ms > size_ms and needs_split(g.withColumn("_span", span), ["key", "_span"]):
+        # Some key is dense enough that a whole span would be too large for one task: one group per window.
+        span = F.col("window_start_ms").alias("_span")
+    return g.groupBy("key", span).applyInPandas(_snapshots(count, wait_ms), SNAPSHOT_DDL)
