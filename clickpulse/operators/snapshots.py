@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.running import needs_split
+from clickpulse.operators.running import SPLIT_ROWS, needs_split
 
 SNAPSHOT_DDL = ("key string, window_start_ms bigint, window_end_ms bigint, fired_at_ms bigint, reason string, "
                 "rows bigint, users bigint")
@@ -62,7 +62,8 @@ def _snapshots(count: int, wait_ms: int):
 
 
 def count_or_time_snapshots(df: DataFrame, key: str, ts_ms: str, tie: str, user: str, size_ms: int,
-                            count: int = 100, wait_ms: int = 10_000, group_ms: int = 3_600_000) -> DataFrame:
+                            count: int = 100, wait_ms: int = 10_000, group_ms: int = 3_600_000,
+                            max_group_rows: int = SPLIT_ROWS) -> DataFrame:
     """Cumulative rows and distinct users per key and tumbling window, snapshotted early.
 
     A snapshot fires after ``count`` new rows, or ``wait_ms`` of event time
@@ -75,7 +76,7 @@ def count_or_time_snapshots(df: DataFrame, key: str, ts_ms: str, tie: str, user:
                   (start + F.lit(size_ms)).alias("window_end_ms"))
     span_ms = max(group_ms, size_ms)
     span = F.floor(F.col("window_start_ms") / F.lit(span_ms)).alias("_span")
-    if span_ms > size_ms and needs_split(g.withColumn("_span", span), ["key", "_span"]):
+    if span_ms > size_ms and needs_split(g.withColumn("_span", span), ["key", "_span"], max_group_rows):
         # Some key is dense enough that a whole span would be too large for one task: one group per window.
         span = F.col("window_start_ms").alias("_span")
     return g.groupBy("key", span).applyInPandas(_snapshots(count, wait_ms), SNAPSHOT_DDL)
