@@ -43,7 +43,8 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]
     return lb.join(rb, cond, "inner").drop("_lb", "_rb")
 
 
-def prefix_with_list(df: DataFrame, text_col: str, items: DataFrame, item_col: str, max_items: int = 10_000) -> DataFrame:
+def prefix_with_list(df: DataFrame, text_col: str, items: DataFrame, item_col: str,
+                     max_items: int = 10_000) -> DataFrame:
     """Prefix every value with ``[a, b, c] : `` built from the distinct sorted items of a small table.
 
     The list is one value computed by a scalar subquery, which Spark evaluates

@@ -130,7 +130,7 @@ def run_ids(df: DataFrame, keys: list[str], order: list[str | Column], starts: C
 
 def range_count_ahead(df: DataFrame, keys: list[str], ts: str, tie: str, span: int,
                       bucket_size: int, split: bool | None = None) -> DataFrame:
-    """Per row, the number of the key's rows from it onward (in ``ts, tie`` order) with ``ts`` below its own plus ``span``.
+    """Per row, how many of the key's rows from it onward (``ts, tie`` order) lie less than ``span`` after it.
 
     Rows are split into buckets of ``bucket_size >= span`` on ``ts``; each
     bucket also receives a copy of the next bucket's rows as look-ahead, so

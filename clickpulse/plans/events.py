@@ -140,7 +140,8 @@ def login_pairs_join(spark: SparkSession, data_dir: str, within_ms: int = 60_000
                                                       F.col("ts_ms").alias("even_ts"))
     odd = l.where(F.col("event_id") % 2 != 0).select(F.col("event_id").alias("odd_event_id"),
                                                      F.col("user_id").alias("o_user"),
-                                                     F.col("outcome").alias("o_outcome"), F.col("ts_ms").alias("odd_ts"))
+                                                     F.col("outcome").alias("o_outcome"),
+                                                     F.col("ts_ms").alias("odd_ts"))
     j = interval_join(even, odd, [("user_id", "o_user"), ("outcome", "o_outcome")], "even_ts", "odd_ts", within_ms)
     return j.select("even_event_id", "odd_event_id", "user_id", "outcome")
 

@@ -270,7 +270,8 @@ def bounded_lateness_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3
     r = raw.select("partition", "offset", j.alias("j")).where(is_json_object(F.col("j")))
     r = r.select("partition", "offset", as_long(F.col("j.timestamp")).alias("event_ms")) \
         .where(F.col("event_ms").isNotNull()).dropDuplicates(["partition", "offset"])
-    out = bounded_lateness(cut_lineage(r), ["partition"], ["offset"], "event_ms", delay_ms, F.floor(F.col("offset") / (1 << 16)))
+    out = bounded_lateness(cut_lineage(r), ["partition"], ["offset"], "event_ms", delay_ms,
+                           F.floor(F.col("offset") / (1 << 16)))
     return out.select("partition", "offset", "event_ms", "watermark_ms", "is_late")
 
 

@@ -46,7 +46,8 @@ def shop_views(spark: SparkSession, data_dir: str, streaming: bool = False) -> d
 
 # An example query over the views: views, buyers and revenue per hour, joining behaviour and orders.
 HOURLY_SHOP_SQL = """
-WITH b AS (SELECT date_trunc('HOUR', ts) AS hour, count_if(behavior = 'pv') AS views, count(DISTINCT user_id) AS visitors
+WITH b AS (SELECT date_trunc('HOUR', ts) AS hour, count_if(behavior = 'pv') AS views,
+                  count(DISTINCT user_id) AS visitors
            FROM behavior_events GROUP BY 1),
 o AS (SELECT date_trunc('HOUR', ts) AS hour, count(*) AS orders, sum(price) AS revenue FROM order_events GROUP BY 1),
 c AS (SELECT date_trunc('HOUR', ts) AS hour, count(*) AS clicks FROM click_events GROUP BY 1)

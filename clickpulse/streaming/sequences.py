@@ -145,7 +145,7 @@ def _keyed_events(events: DataFrame, tag: str, delay: str) -> DataFrame:
 
 def start_unpaid_orders(events: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
                         delay: str = "10 minutes") -> StreamingQuery:
-    """Classify creations as they become final; all results go to ``output/all``, timeouts also to ``output/timeouts``."""
+    """Classify creations as they become final: all to ``output/all``, timeouts also to ``output/timeouts``."""
     use_rocksdb_state(events.sparkSession)
     classified = _keyed_events(events, "action", delay).groupBy("user_id").transformWithStateInPandas(
         UnpaidOrders(), UNPAID_DDL, "Append", "EventTime")
