@@ -35,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir``, or from the context's checkpoint
     folder. On a cluster that setting names shared storage. Only when it is
-    unset (a local test session) is a fresh local folder created and set.
+    unset (a local test session) does the context get a fresh local folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -44,7 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
     local = tempfile.mkdtemp(prefix="clickpulse-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
