@@ -34,17 +34,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     more than half of the hashes have it. A text shorter than one shingle counts
     as one; a null text or one without words gives 0.
     """
-    from xxhash import xxh64_intdigest
+    from xxhash import xxh64_digest
 
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
     if len(words) <= shingle_words:
-        return xxh64_intdigest(b" ".join(words), 42)
+        return int.from_bytes(xxh64_digest(b" ".join(words), 42), "big")
     n = len(words) - shingle_words + 1
     shingles = map(b" ".join, zip(*(words[i:i + n] for i in range(shingle_words)), strict=True))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(42)), dtype=">u8", count=n)
-    places = hashes.view(np.uint8).reshape(n, 8) + POSITION_OFFSETS
+    hashes = np.frombuffer(b"".join(map(xxh64_digest, shingles, repeat(42))), np.uint8)
+    places = hashes.reshape(n, 8) + POSITION_OFFSETS
     counts = np.bincount(places.ravel(), minlength=2048).reshape(8, 256) @ BYTE_BITS
     return int.from_bytes(np.packbits(counts.ravel() * 2 > n).tobytes(), "big")
 
