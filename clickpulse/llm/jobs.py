@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import read_table
+from clickpulse.llm import toxicity
+from clickpulse.llm.common import is_held_out, read_table
 from clickpulse.llm.packing import pack, token_pieces
 from clickpulse.llm.simhash import near_duplicates
 
@@ -32,3 +33,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in training sequences of 4096 tokens."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     return pack(token_pieces(docs, tokenizer_file()))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model learned from the labelled documents that are not held out."""
+    labels = (read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    return toxicity.fit(read_table(spark, data_dir, "documents", "doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and whether it is rejected (from 0.3 on)."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "passages")
