@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import toxicity
+from clickpulse.llm import langid, toxicity
 from clickpulse.llm.common import is_held_out, read_table
+from clickpulse.llm.credentials import find_credentials
 from clickpulse.llm.packing import pack, token_pieces
 from clickpulse.llm.simhash import near_duplicates
 
@@ -48,3 +49,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "passages")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document's text, learned from those that are not held out."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    known = read_table(spark, data_dir, "documents", "doc_id", "text", "lang").where(~is_held_out(F.col("doc_id")))
+    return langid.identify(docs, langid.fit(known)).withColumn("held_out", is_held_out(F.col("doc_id")))
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's text holds credentials, with counts and a digest of those in known formats."""
+    found = find_credentials(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts,
+                        F.sha2(_span_list(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+                        _span_list(F.col("spans")).alias("spans"))
