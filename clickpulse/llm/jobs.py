@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from clickpulse.llm import langid, toxicity
 from clickpulse.llm.common import is_held_out, read_table
 from clickpulse.llm.credentials import find_credentials
+from clickpulse.llm.decontamination import find_passages
+from clickpulse.llm.nearest import best_matches
 from clickpulse.llm.packing import pack, token_pieces
+from clickpulse.llm.pages import extract_pages
 from clickpulse.llm.simhash import near_duplicates
 
 
@@ -71,3 +74,20 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(_span_list(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
                         _span_list(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    return best_matches(read_table(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_pages(read_table(spark, data_dir, "pages", "page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"), "container")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, exact or slightly edited."""
+    return find_passages(read_table(spark, data_dir, "documents", "doc_id", "text"),
+                         read_table(spark, data_dir, "benchmark", "item_id", "text"))
