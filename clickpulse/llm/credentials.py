@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.session import cut_lineage
@@ -140,11 +140,12 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         s["start"].alias("start"), s["end"].alias("end"), names[s["kind"]].alias("kind"))).alias("spans"))
 
 
-def redact(text: str, spans: list[tuple[int, int]], mark: str = "[REDACTED]") -> str:
-    """The text with every span replaced by ``mark``; overlapping or touching spans become one."""
-    out, at = [], 0
-    for start, end in sorted(spans):
-        if start > at or not out:
-            out += [text[at:start], mark]
-        at = max(at, end)
-    return "".join(out) + text[at:]
+def redacted(text: str, spans: str, mark: str = "[REDACTED]") -> Column:
+    """The text column with every span of the ``spans`` column replaced by ``mark``; overlapping spans become one."""
+    def add(done: Column, span: Column) -> Column:
+        between = F.substring(F.col(text), done["at"] + 1, span["start"] - done["at"])
+        new = F.when(span["start"] >= done["at"], F.concat(done["out"], between, F.lit(mark))).otherwise(done["out"])
+        return F.struct(new.alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    return F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), add,
+                       lambda done: F.concat(done["out"], F.substring(F.col(text), done["at"] + 1, F.char_length(text))))

@@ -97,7 +97,7 @@ class PassageIndex:
         at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - FILTER_BITS)])
         first = np.searchsorted(self.hashes, hashes[at])
         times = np.searchsorted(self.hashes, hashes[at], "right") - first
-        if times.any():
+        if len(self.items) and times.sum() >= self.bound.min():
             entry = np.repeat(first, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             item = self.item[entry]
             diagonal = np.repeat(at, times) - self.place[entry] + len(text)
@@ -118,7 +118,7 @@ class PassageIndex:
         return [(self.items[k][0], *f) for k, f in found.items()]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, q: int = 8, edit_rate: float = 0.08,
+def find_passages(docs: DataFrame, benchmark: DataFrame, q: int = 10, edit_rate: float = 0.08,
                   block_chars: int = 8_000_000) -> DataFrame:
     """Benchmark items that whole documents contain, one row (``doc_id``, ``item_id``, ``edits``, ``passage``) each.
 

@@ -49,9 +49,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, and whether it is rejected (from 0.3 on)."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
-    scored = toxicity.score(docs, toxicity_model(spark, data_dir))
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
-                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "passages")
+    scored = docs.select("doc_id", toxicity.scorer(toxicity_model(spark, data_dir))("text").alias("s"))
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.col("s.toxicity").alias("score"),
+                         (F.col("s.toxicity") >= 0.3).cast("int").alias("predicted"), "s.passages")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -166,34 +166,36 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
-          most_expected: float = 0.01) -> DataFrame:
-    """One row (``doc_id``, ``toxicity``, ``passages``) per document.
+def scorer(model: ToxicityModel, most_expected: float = 0.01) -> Callable[[Column | str], Column]:
+    """A column function from a text to its ``toxicity`` and its toxic ``passages``.
 
     ``toxicity`` is the probability that a reader marks the whole text toxic.
     ``passages`` lists the significant segments with their character offsets: those
     a clean text of the same length shows fewer than ``most_expected`` times. A
     null text counts as empty; it has no passage and the lowest probability.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def one(text: str, known: dict[str, float]) -> tuple[float, list[dict]]:
+        words = WORDS.findall(text.lower())
+        found = model.segments(words, known)
+        passages = []
+        if found:
+            # Lower-casing can split a word in rare scripts, so places are kept within the text's own words.
+            spans = [m.span() for m in WORDS.finditer(text)]
+            last = len(spans) - 1
+            for first, end, gained in found:
+                expected = model.expected(gained, len(words))
+                if expected < most_expected:
+                    passages.append({"start": spans[min(first, last)][0], "end": spans[min(end - 1, last)][1],
+                                     "score": gained, "expected": expected})
+        return model.probability(model.evidence(found, len(words))), passages
+
+    @F.pandas_udf(f"toxicity double, passages {PASSAGES}")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
-        for b in batches:
-            rows = []
-            for text in b["text"]:
-                words = WORDS.findall((text or "").lower())
-                found = model.segments(words, known)
-                passages = []
-                if found:
-                    spans = [m.span() for m in WORDS.finditer(text)]
-                    last = len(spans) - 1
-                    passages = [{"start": spans[min(a, last)][0], "end": spans[min(z - 1, last)][1], "score": s,
-                                 "expected": model.expected(s, len(words))} for a, z, s in found
-                                if model.expected(s, len(words)) < most_expected]
-                rows.append((model.probability(model.evidence(found, len(words))), passages))
-            yield pd.DataFrame({"doc_id": b["doc_id"], "toxicity": [r[0] for r in rows],
-                                "passages": [r[1] for r in rows]})
+        for texts in batches:
             if len(known) > 1_000_000:
                 known.clear()
+            rows = [one(t or "", known) for t in texts]
+            yield pd.DataFrame({"toxicity": [r[0] for r in rows], "passages": [r[1] for r in rows]})
 
-    return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(run, f"doc_id bigint, toxicity double, passages {PASSAGES}"))
+    return scored
