@@ -20,6 +20,7 @@ from clickpulse.llm.nearest import best_matches
 from clickpulse.llm.packing import pack, token_pieces
 from clickpulse.llm.pages import extract_pages
 from clickpulse.llm.simhash import near_duplicates
+from clickpulse.llm.substrings import remove_repeats
 
 
 def tokenizer_file() -> str:
@@ -91,3 +92,11 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, exact or slightly edited."""
     return find_passages(read_table(spark, data_dir, "documents", "doc_id", "text"),
                          read_table(spark, data_dir, "benchmark", "item_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats strings of 100 bytes that start earlier, and a digest of what remains."""
+    left = remove_repeats(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    removed = (F.col("n_bytes") - F.octet_length("kept")).cast("bigint")
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
