@@ -69,11 +69,15 @@ class ToxicityModel:
 
     def expected(self, score: float, words: int) -> float:
         """Expected number of segments with at least this score in a clean text of so many words."""
-        return self.start_rate * words * math.exp(-self.rate * score)
+        return math.exp(-self.surprise(score, words))
+
+    def surprise(self, score: float, words: int) -> float:
+        """How far a score lies beyond what a clean text of so many words would show once, in nats."""
+        return self.rate * score - math.log(self.start_rate * words)
 
     def evidence(self, segments: list[tuple[int, int, float]], words: int) -> float:
-        """Sum over segments of how far each lies beyond what a clean text of this length would show, in nats."""
-        return sum(max(0.0, -math.log(self.expected(s, words))) for _, _, s in segments)
+        """The surprise of all segments together."""
+        return sum(max(0.0, self.surprise(s, words)) for _, _, s in segments)
 
     def probability(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.intercept + self.slope * evidence))))
@@ -94,6 +98,24 @@ def _form_counts(sample: DataFrame) -> DataFrame:
             .groupBy("form").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
 
 
+def _settings(sample: DataFrame, forms: set[str]) -> DataFrame:
+    """For each form, between how many different pairs of words it stands in the sample's toxic documents.
+
+    A word that a document and its edited copies share always stands in the same place.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = set()
+            for text in b["text"]:
+                words = ["", *WORDS.findall(text.lower()), ""]
+                hits = {w: h for w in set(words) if (h := [f for f in word_forms(w) if f in forms])}
+                found |= {(f, words[i - 1] + " " + words[i + 1]) for i, w in enumerate(words) if w in hits for f in hits[w]}
+            yield pd.DataFrame(list(found), columns=["form", "between"])
+
+    return (sample.where("toxic = 1").mapInPandas(run, "form string, between string")
+            .groupBy("form").agg(F.count_distinct("between").alias("settings")))
+
+
 def _solve_rate(scores: np.ndarray, shares: np.ndarray, loss: float) -> float:
     """The positive rate at which the expected exponential of a clean word's score is 1."""
     low, high = 0.0, 1.0
@@ -109,7 +131,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, prior_documents: float = 10
     """Learn from rows (``doc_id``, ``text``, ``toxic`` 0 or 1); rows with a null text or label are skipped.
 
     At most ``max_rows`` rows are used, chosen by a hash of their text and id;
-    equal texts count once. ``prior_documents`` is the weight of the prior and
+    equal texts count once, and words that only near-copies share do not count. ``prior_documents`` is the weight of the prior and
     ``least_z`` the least standard score at which a word form leans to toxic
     documents. Without toxic or without clean rows nothing scores.
     """
@@ -128,7 +150,10 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, prior_documents: float = 10
             - F.log(in_clean / (clean_n + prior_documents - in_clean + 1)))
     leaning = (_form_counts(sample).where("toxic >= 3").withColumn("odds", odds)
                .where((F.col("odds") > 1) & (F.col("odds") / F.sqrt(1 / in_toxic + 1 / in_clean) >= least_z))
-               .select("form", "odds", (in_clean / (clean_n + prior_documents)).alias("share")).toPandas())
+               .select("form", "toxic", "odds", (in_clean / (clean_n + prior_documents)).alias("share")).toPandas())
+    settings = _settings(sample, set(leaning["form"])).toPandas()
+    leaning = leaning.merge(settings, "left", "form")
+    leaning = leaning[leaning["settings"].fillna(0) >= np.maximum(3, leaning["toxic"] / 2)]
     scores = dict(zip(leaning["form"], leaning["odds"], strict=True))
     # A form already covered by a scoring shorter beginning adds nothing to how often clean words score.
     covered = [any(f in scores for f in word_forms(w.rstrip("*"))[1:] if f != w) for w in leaning["form"]]
