@@ -42,9 +42,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model learned from the labelled documents that are not held out."""
-    labels = (read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return toxicity.fit(read_table(spark, data_dir, "documents", "doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
+    return toxicity.fit(read_table(spark, data_dir, "documents", "doc_id", "text"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,19 +126,24 @@ def _solve_rate(scores: np.ndarray, shares: np.ndarray, loss: float) -> float:
     return max(low, 1e-3)
 
 
-def fit(labelled: DataFrame, max_rows: int = 20_000, prior_documents: float = 100.0, least_z: float = 4.0,
-        loss: float = 0.2) -> ToxicityModel:
-    """Learn from rows (``doc_id``, ``text``, ``toxic`` 0 or 1); rows with a null text or label are skipped.
-
-    At most ``max_rows`` rows are used, chosen by a hash of their text and id;
-    equal texts count once, and words that only near-copies share do not count. ``prior_documents`` is the weight of the prior and
-    ``least_z`` the least standard score at which a word form leans to toxic
-    documents. Without toxic or without clean rows nothing scores.
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, prior_documents: float = 100.0,
+        least_z: float = 4.0, loss: float = 0.2) -> ToxicityModel:
+    """Learn from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic`` 0 or 1).
+
+    At most ``max_rows`` labelled ids are used, chosen by hash; null texts and
+    labels are skipped, and an id with several labels is toxic if one of them says so.
+    Equal texts count once, and words that only near-copies share do not count.
+    ``prior_documents`` is the weight of the prior and ``least_z`` the least standard
+    score at which a word form leans to toxic documents. Without toxic or without
+    clean rows nothing scores.
     """
-    rows = (labelled.where("text is not null and toxic in (0, 1)")
-            .select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("h")))
-    chosen = rows.groupBy("h").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("h")).limit(max_rows)
-    sample = rows.select("h", "text").join(chosen, "h").dropDuplicates(["h"]).select("text", "toxic").persist()
+    chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
+              .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    # The sample is small by its bound, so the documents' texts are not shuffled to find it.
+    sample = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .groupBy(F.xxhash64("text").alias("h")).agg(F.max_by("text", "doc_id").alias("text"),
+                                                         F.max("toxic").alias("toxic"))
+              .select("text", "toxic").persist())
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean_n, toxic_n = size.get(0, 0), size.get(1, 0)
     if not clean_n or not toxic_n:
