@@ -1,26 +1,10 @@
-"""Joins: size-checked lookups, time-bounded equi-joins and small-list enrichment."""
+"""Joins: time-bounded equi-joins and enrichment with a list."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only after checking that it is small.
-
-    The row count of the lookup side is measured first; above ``max_rows`` the
-    join is left to the planner (a shuffled sort-merge join), so a lookup that
-    grows with the data never exhausts executor memory.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def interval_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]], left_ts: str, right_ts: str,
                   within: int, bucket: int | None = None) -> DataFrame:
@@ -43,17 +27,13 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]
     return lb.join(rb, cond, "inner").drop("_lb", "_rb")
 
 
-def prefix_with_list(df: DataFrame, text_col: str, items: DataFrame, item_col: str,
-                     max_items: int = 10_000) -> DataFrame:
-    """Prefix every value with ``[a, b, c] : `` built from the distinct sorted items of a small table.
+def prefix_with_list(df: DataFrame, text_col: str, items: DataFrame, item_col: str) -> DataFrame:
+    """Prefix every value with ``[a, b, c] : `` built from the distinct sorted items of another table.
 
     The list is one value computed by a scalar subquery, which Spark evaluates
-    once and ships to every task. Its size is checked before use.
+    once and ships to every task. Every output row holds all of it.
     """
     distinct = items.select(F.col(item_col).alias("_item")).where(F.col("_item").isNotNull()).distinct()
-    n = distinct.count()
-    if n > max_items:
-        raise ValueError(f"list has {n} items, more than {max_items}")
     listing = distinct.select(F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("_item")), ", "),
                                        F.lit("] : ")).alias("_prefix"))
     return df.withColumn("text", F.concat(listing.scalar(), F.col(text_col)))

@@ -13,11 +13,8 @@ example the hour of the event time):
 * it is joined back on ``(key, bucket)``, the partitioning the window
   already uses, so the large side is not shuffled again.
 
-The split costs two extra exchanges and a join, so it is used only when it
-is needed: each operator first measures its heaviest key with one grouped
-count (``needs_split``), as a size-checked broadcast would, and keys that fit
-one task are scanned with a plain window. Callers that chain several scans
-over the same rows measure once and pass ``split``.
+The same plan runs at every size, so sums of doubles add up in the same order
+however many rows a key has. Pass ``split=False`` for keys known to be small.
 
 Keys must be non-null; callers filter or coalesce null keys first.
 """
@@ -29,22 +26,6 @@ from pyspark.sql import functions as F
 
 _B = "_bucket"
 
-# Most rows of one key that a single task scans with a plain window; heavier keys are split by bucket.
-SPLIT_ROWS = 2_000_000
-
-
-def needs_split(df: DataFrame, keys: list[str], limit: int = SPLIT_ROWS, fraction: float = 0.01) -> bool:
-    """True when some key is estimated to have more than ``limit`` rows.
-
-    The heaviest key is measured on a ``fraction`` sample of the rows and
-    scaled up, so the check shuffles a hundredth of the distinct keys; a key
-    large enough to matter (millions of rows) shows up in any such sample.
-    The estimate only chooses between two plans that give the same result.
-    """
-    sample = df.sample(fraction=fraction, seed=29) if fraction < 1 else df
-    top = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return top is not None and top / min(fraction, 1.0) > limit
-
 
 def _combine(kind: str, prefix: Column, current: Column) -> Column:
     if kind == "sum":
@@ -62,7 +43,7 @@ def _agg(kind: str, c: Column | str) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str | Column], aggs: dict[str, tuple[str, Column]],
-            bucket: Column, inclusive: bool = True, split: bool | None = None) -> DataFrame:
+            bucket: Column, inclusive: bool = True, split: bool = True) -> DataFrame:
     """Add running aggregates per key, one value per input row.
 
     With ``inclusive`` the row itself is included; otherwise only the key's
@@ -71,11 +52,9 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column], aggs: dic
     ``aggs`` maps an output name to ``(kind, value)`` with kind ``sum``,
     ``max`` or ``min``; ``max``/``min`` of a struct give arg-max/arg-min rows
     with ties broken by the struct's later fields. ``bucket`` must not
-    decrease along ``order`` within a key. ``split`` forces or skips the
-    bucketed plan; by default it is chosen with ``needs_split``.
+    decrease along ``order`` within a key. Without ``split``
+    each key is scanned by one task.
     """
-    if split is None:
-        split = needs_split(df, keys)
     frame_end = 0 if inclusive else -1
     if not split:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -97,7 +76,7 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column], aggs: dic
 
 
 def adjacent(df: DataFrame, keys: list[str], order: list[str], cols: list[str], bucket: Column,
-             direction: str = "next", name: str = "_adj", split: bool | None = None) -> DataFrame:
+             direction: str = "next", name: str = "_adj", split: bool = True) -> DataFrame:
     """Attach the key's next (or previous) row as a struct column ``name``.
 
     ``order`` names columns sorted ascending, nulls first, and must be unique
@@ -106,8 +85,6 @@ def adjacent(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
     """
     payload = F.struct(*[F.col(c) for c in cols])
     step = F.lead if direction == "next" else F.lag
-    if split is None:
-        split = needs_split(df, keys)
     if not split:
         return df.withColumn(name, step(payload).over(Window.partitionBy(*keys).orderBy(*order)))
     d = df.withColumn(_B, bucket)
@@ -123,13 +100,13 @@ def adjacent(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
 
 
 def run_ids(df: DataFrame, keys: list[str], order: list[str | Column], starts: Column, bucket: Column,
-            name: str = "run", split: bool | None = None) -> DataFrame:
+            name: str = "run", split: bool = True) -> DataFrame:
     """Number runs within each key: ``name`` increases by one at every row where ``starts`` holds."""
     return running(df, keys, order, {name: ("sum", starts.cast("bigint"))}, bucket, split=split)
 
 
 def range_count_ahead(df: DataFrame, keys: list[str], ts: str, tie: str, span: int,
-                      bucket_size: int, split: bool | None = None) -> DataFrame:
+                      bucket_size: int, split: bool = True) -> DataFrame:
     """Per row, how many of the key's rows from it onward (``ts, tie`` order) lie less than ``span`` after it.
 
     Rows are split into buckets of ``bucket_size >= span`` on ``ts``; each
@@ -139,8 +116,6 @@ def range_count_ahead(df: DataFrame, keys: list[str], ts: str, tie: str, span: i
     """
     if bucket_size < span:
         raise ValueError("bucket_size must be at least span")
-    if split is None:
-        split = needs_split(df, keys)
     if split:
         b = F.floor(F.col(ts) / F.lit(bucket_size))
         own = df.withColumn(_B, b).withColumn("_own", F.lit(True))

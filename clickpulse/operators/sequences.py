@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.running import adjacent, needs_split, range_count_ahead, running
+from clickpulse.operators.running import adjacent, range_count_ahead, running
 
 
 def adjacent_pairs(df: DataFrame, keys: list[str], order: list[str], cols: list[str], bucket: Column,
-                   first: Column, second, within: Column | None = None, split: bool | None = None) -> DataFrame:
+                   first: Column, second, within: Column | None = None, split: bool = True) -> DataFrame:
     """Rows that meet ``first`` and whose next row meets ``second``.
 
     ``second`` is a function of the next row's struct column ``nx``;
@@ -29,7 +29,7 @@ def adjacent_pairs(df: DataFrame, keys: list[str], order: list[str], cols: list[
 
 
 def next_event_status(df: DataFrame, keys: list[str], order: list[str], cols: list[str], bucket: Column,
-                      is_start: Column, follow_ok, ts: str, within: int, split: bool | None = None) -> DataFrame:
+                      is_start: Column, follow_ok, ts: str, within: int, split: bool = True) -> DataFrame:
     """For each start row, classify the key's next row: 'paid', 'interrupted' or 'timeout'.
 
     'paid': the next row comes less than ``within`` later and meets
@@ -45,7 +45,7 @@ def next_event_status(df: DataFrame, keys: list[str], order: list[str], cols: li
 
 
 def dense_runs(df: DataFrame, keys: list[str], ts: str, tie: str, span: int, min_len: int,
-               split: bool | None = None) -> DataFrame:
+               split: bool = True) -> DataFrame:
     """Rows that start at least ``min_len`` rows (in ``ts, tie`` order) lying less than ``span`` after them.
 
     Adds ``length``, the number of the key's rows from the start onward within
@@ -56,7 +56,7 @@ def dense_runs(df: DataFrame, keys: list[str], ts: str, tie: str, span: int, min
 
 
 def dense_run_matches(df: DataFrame, keys: list[str], ts: str, tie: str, span: int, min_len: int,
-                      end_cols: list[str], split: bool | None = None) -> DataFrame:
+                      end_cols: list[str], split: bool = True) -> DataFrame:
     """Every match: a start row and the k-th row from it, k >= ``min_len``, all within ``span``.
 
     Adds ``length`` (k) and the end row's ``end_cols`` prefixed with ``last_``.
@@ -74,14 +74,12 @@ def dense_run_matches(df: DataFrame, keys: list[str], ts: str, tie: str, span: i
 
 
 def restart_runs(df: DataFrame, keys: list[str], order: list[str], ts: str, gap: int, bucket: Column,
-                 name: str = "occurrence", split: bool | None = None) -> DataFrame:
+                 name: str = "occurrence", split: bool = True) -> DataFrame:
     """Per key, a counter that restarts when a row comes ``gap`` or more after the key's previous row.
 
     ``name`` is 1 for the key's first row and for rows after such a gap,
     otherwise one more than the previous row's.
     """
-    if split is None:
-        split = needs_split(df, keys)
     d = adjacent(df, keys, order, [ts], bucket, "prev", "_prev", split)
     d = d.withColumn("_start", F.col("_prev").isNull() | ((F.col(ts) - F.col(f"_prev.{ts}")) >= F.lit(gap)))
     d = running(d.drop("_prev"), keys, order, {"_idx": ("sum", F.lit(1).cast("bigint"))}, bucket, split=split)
@@ -90,15 +88,13 @@ def restart_runs(df: DataFrame, keys: list[str], order: list[str], ts: str, gap:
 
 
 def expiring_pairs(df: DataFrame, keys: list[str], order: list[str], ts: str, ttl: int, bucket: Column,
-                   cols: list[str], split: bool | None = None) -> DataFrame:
+                   cols: list[str], split: bool = True) -> DataFrame:
     """Pair successive rows per key; a waiting row expires when the next comes ``ttl`` or more later.
 
     Runs of rows less than ``ttl`` apart pair up from their start: (1, 2),
     (3, 4), ...; a row left without a partner gives nothing. Returns one row
     per pair: the first row's columns and the partner as struct ``nx``.
     """
-    if split is None:
-        split = needs_split(df, keys)
     d = restart_runs(df, keys, order, ts, ttl, bucket, "_k", split)
     d = adjacent(d, keys, order, [*cols, "_k"], bucket, "next", "nx", split)
     pair = (F.col("_k") % 2 == 1) & F.col("nx").isNotNull() & (F.col("nx._k") == F.col("_k") + 1)

@@ -2,11 +2,7 @@
 
 Within one key and window the trigger is sequential (both conditions reset
 when a snapshot fires), so windows are replayed in time order by a pandas
-function; Spark partitions and shuffles the groups. A group holds one key's
-rows of the windows inside one ``group_ms`` span (an hour by default), so its
-size is bounded by time, not by the table, and per-group overhead is paid
-once per span rather than once per window. When a sample shows a span too
-large for one task, each window becomes its own group.
+function. Spark partitions and shuffles the groups, one for each key and window.
 """
 
 from __future__ import annotations
@@ -15,8 +11,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.running import SPLIT_ROWS, needs_split
-
 SNAPSHOT_DDL = ("key string, window_start_ms bigint, window_end_ms bigint, fired_at_ms bigint, reason string, "
                 "rows bigint, users bigint")
 
@@ -45,16 +39,10 @@ def _window_snapshots(out: list, key, start: int, end: int, times: list, users_i
 
 def _snapshots(count: int, wait_ms: int):
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["window_start_ms", "ts_ms", "tie"], kind="stable")
-        key = pdf["key"].iat[0]
-        starts = pdf["window_start_ms"].to_numpy()
-        ends = pdf["window_end_ms"].tolist()
-        times, users = pdf["ts_ms"].tolist(), pdf["user"].tolist()
-        # Each window is a contiguous slice of the sorted rows.
-        cuts = [0, *[i for i in range(1, len(starts)) if starts[i] != starts[i - 1]], len(starts)]
+        pdf = pdf.sort_values(["ts_ms", "tie"], kind="stable")
         out: list = []
-        for a, b in zip(cuts, cuts[1:]):
-            _window_snapshots(out, key, int(starts[a]), int(ends[a]), times[a:b], users[a:b], count, wait_ms)
+        _window_snapshots(out, pdf["key"].iat[0], int(pdf["window_start_ms"].iat[0]), int(pdf["window_end_ms"].iat[0]),
+                          pdf["ts_ms"].tolist(), pdf["user"].tolist(), count, wait_ms)
         return pd.DataFrame(out, columns=["key", "window_start_ms", "window_end_ms", "fired_at_ms", "reason", "rows",
                                           "users"])
 
@@ -62,8 +50,7 @@ def _snapshots(count: int, wait_ms: int):
 
 
 def count_or_time_snapshots(df: DataFrame, key: str, ts_ms: str, tie: str, user: str, size_ms: int,
-                            count: int = 100, wait_ms: int = 10_000, group_ms: int = 3_600_000,
-                            max_group_rows: int = SPLIT_ROWS) -> DataFrame:
+                            count: int = 100, wait_ms: int = 10_000) -> DataFrame:
     """Cumulative rows and distinct users per key and tumbling window, snapshotted early.
 
     A snapshot fires after ``count`` new rows, or ``wait_ms`` of event time
@@ -74,9 +61,4 @@ def count_or_time_snapshots(df: DataFrame, key: str, ts_ms: str, tie: str, user:
     g = df.select(F.col(key).cast("string").alias("key"), F.col(ts_ms).alias("ts_ms"), F.col(tie).alias("tie"),
                   F.col(user).cast("string").alias("user"), start.alias("window_start_ms"),
                   (start + F.lit(size_ms)).alias("window_end_ms"))
-    span_ms = max(group_ms, size_ms)
-    span = F.floor(F.col("window_start_ms") / F.lit(span_ms)).alias("_span")
-    if span_ms > size_ms and needs_split(g.withColumn("_span", span), ["key", "_span"], max_group_rows):
-        # Some key is dense enough that a whole span would be too large for one task: one group per window.
-        span = F.col("window_start_ms").alias("_span")
-    return g.groupBy("key", span).applyInPandas(_snapshots(count, wait_ms), SNAPSHOT_DDL)
+    return g.groupBy("key", "window_start_ms").applyInPandas(_snapshots(count, wait_ms), SNAPSHOT_DDL)

@@ -111,12 +111,11 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
     """A message-queue topic as a stream of records, from the earliest offset or a start time.
 
     Offsets are kept in the query's checkpoint, so a restarted query resumes
-    where it stopped. Needs the Kafka connector on the classpath.
+    where it stopped, and fails if records it has not read are gone. Needs the Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("failOnDataLoss", "false"))
+              .option("subscribe", topic))
     if starting_timestamp is not None:
         reader = reader.option("startingTimestamp", str(starting_timestamp))
     else:

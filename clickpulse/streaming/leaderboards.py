@@ -72,14 +72,14 @@ def windowed_spend(order_records: DataFrame, size: str = "600 seconds", slide: s
     o = order_records.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
     o = o.dropDuplicates(["partition", "offset", "event_time"])
     return (o.groupBy(F.window("event_time", size, slide), "user_id")
-            .agg(F.sum("price").alias("total")))
+            .agg(F.sum(F.col("price").cast("decimal(24,6)")).alias("total")))
 
 
 def rank_spenders(closed: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` users of each closed window, by total then user id."""
     ranked = top_n(closed.select(F.col("window.end").alias("window_end"), "user_id", "total"),
                    ["window_end"], [F.col("total").desc(), F.col("user_id").asc()], n)
-    return ranked.select("window_end", "user_id", "total", "rn")
+    return ranked.select("window_end", "user_id", F.col("total").cast("double").alias("total"), "rn")
 
 
 def start_top_spenders(records: DataFrame, store_url: str, checkpoint: str, trigger: str | None = None,

@@ -191,8 +191,9 @@ class RunningCount(OrderedEvents):
 
 
 WORD_COUNT_DDL = "word string, occurrence_id long, n long"
-# Occurrence ids pack the line id and the token position: line_id * 2^16 + pos.
-POS_BITS = 16
+# Occurrence ids pack the line id and the token position: line_id * 2^28 + pos. A text column holds fewer
+# than 2^31 bytes, and a line id too large for the remaining bits stops the query instead of wrapping round.
+POS_BITS = 28
 
 
 def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None,

@@ -49,9 +49,6 @@ def test_snapshots_match_simulation(spark):
                  count_or_time_snapshots(df, "key", "ts_ms", "tie", "user", 60_000, count=25, wait_ms=10_000).collect())
     assert got == simulate(rows, 60_000, 25, 10_000)
     assert {r[4] for r in got} == {"count", "time", "end"}
-    per_window = sorted(tuple(r) for r in count_or_time_snapshots(
-        df, "key", "ts_ms", "tie", "user", 60_000, count=25, wait_ms=10_000, max_group_rows=1).collect())
-    assert per_window == got
 
 
 def test_snapshot_job_ends_every_window_with_its_totals(spark, small_dir):
