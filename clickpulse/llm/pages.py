@@ -32,6 +32,8 @@ CONTAINERS = frozenset("article main section div td body".split())
 # Elements that keep the surrounding line of text together.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split())
+# Over how many join keys the pages of one host are dealt.
+COPIES = 64
 WORD_MARKS = re.compile(r"[a-z]+")
 
 
@@ -158,6 +160,9 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
              .where("letters > 0").groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("letters").alias("letters")))
     agreed = votes.groupBy("host").agg(F.max_by("path", F.struct("n", "letters", "path")).alias("container"))
     kind = dict(pages.dtypes)[id_col]
-    return (rows.join(agreed, "host", "left").select("page_id", "url", "html", "container")
+    # A host may have a large share of all pages, so its one row is copied and its pages are dealt over the copies.
+    salted = rows.withColumn("copy", F.pmod(F.xxhash64("page_id", "url"), F.lit(COPIES)).cast("int"))
+    agreed = agreed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    return (salted.join(agreed, ["host", "copy"], "left").select("page_id", "url", "html", "container")
             .mapInPandas(read, f"page_id {kind}, url string, container string, text string")
             .select("page_id", "url", "text", "container"))
