@@ -10,36 +10,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
 # An integer: optional minus sign and decimal digits, nothing else.
 INTEGER = r"^-?[0-9]+\z"
 # A decimal number in JSON syntax, also accepted inside a string.
 NUMBER = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def string_struct(fields: list[str]) -> T.StructType:
-    """All fields as strings, plus a column that captures text that is not a JSON object."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_object(text: Column, fields: list[str]) -> Column:
-    """from_json into string fields; ``is_json_object`` tells objects from other text."""
-    return F.from_json(text, string_struct(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """The named fields of a JSON object as strings; null unless the whole text is one object.
+
+    The text is read as the only element of an array, where anything after the
+    object is a syntax error. Single quotes are not JSON.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(F.size(array) == 1, F.get(array, F.lit(0)))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed text was a JSON object (not null, truncated, an array or a scalar)."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def as_long(s: Column) -> Column:
-    """A JSON integer or a string holding one, as BIGINT (null if out of range or not an integer).
+    """A whole JSON number, also written like ``1.5e3`` or ``7.0``, or a string holding one, as BIGINT.
 
-    Fields are parsed as text, so a number and a quoted number look the same
-    here; a quoted negative integer is therefore accepted like a negative
-    JSON number.
+    Null if it is out of range or not whole. Fields are parsed as text, so a
+    number and a quoted number look the same here.
     """
-    return F.when(s.rlike(INTEGER), s.try_cast("bigint"))
+    exact = F.when(s.rlike(NUMBER), s.try_cast("decimal(38,6)"))
+    return F.when(s.rlike(INTEGER), s.try_cast("bigint")).when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 
 def as_double(s: Column) -> Column:

@@ -23,6 +23,11 @@ def offset_ms(tz: str) -> int:
     return sign * (int(hours) * 3_600_000 + int(minutes or 0) * 60_000)
 
 
+def calendar_ms(ms: Column) -> Column:
+    """Epoch milliseconds of the years 1 to 9999; null for times that no date can show."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms)
+
+
 def epoch_ms_to_day(ms: Column, tz: str = "UTC+8") -> Column:
     """'yyyy-MM-dd' calendar day of an epoch-millisecond time at a fixed offset."""
     local = ms + F.lit(offset_ms(tz))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import base64_encode, decode_or_pass, looks_base64, printable_payload, utf8_text
 from clickpulse.functions.json import as_long, is_json_object, parse_object
-from clickpulse.functions.time import epoch_ms_to_day
+from clickpulse.functions.time import calendar_ms, epoch_ms_to_day
 from clickpulse.functions.text import (ASCII_WHITESPACE, contains_flag as flag_expr, is_not_blank,
                                        split_nonempty, words)
 from clickpulse.operators.audits import ascending_violations, bounded_lateness, marker_progress
@@ -234,7 +234,7 @@ def clean_clicks(raw: DataFrame, require: str = "all") -> DataFrame:
     j = parse_object(F.col("v"), CLICK_FIELDS)
     p = t.select("partition", "offset", j.alias("j")).where(is_json_object(F.col("j")))
     p = p.select("partition", "offset", F.col("j.user_id").alias("user_id"), F.col("j.action").alias("action"),
-                 as_long(F.col("j.timestamp")).alias("ts_ms"))
+                 calendar_ms(as_long(F.col("j.timestamp"))).alias("ts_ms"))
     u_ok = F.coalesce(F.col("user_id") != "", F.lit(False))
     a_ok = F.coalesce(F.col("action") != "", F.lit(False))
     p = p.where(u_ok & a_ok if require == "all" else u_ok | a_ok)
@@ -268,7 +268,7 @@ def bounded_lateness_audit(spark: SparkSession, data_dir: str, delay_ms: int = 3
     raw = read_table(spark, data_dir, "click_messages", ["partition", "offset", "value"])
     j = parse_object(utf8_text(F.col("value")), CLICK_FIELDS)
     r = raw.select("partition", "offset", j.alias("j")).where(is_json_object(F.col("j")))
-    r = r.select("partition", "offset", as_long(F.col("j.timestamp")).alias("event_ms")) \
+    r = r.select("partition", "offset", calendar_ms(as_long(F.col("j.timestamp"))).alias("event_ms")) \
         .where(F.col("event_ms").isNotNull()).dropDuplicates(["partition", "offset"])
     out = bounded_lateness(cut_lineage(r), ["partition"], ["offset"], "event_ms", delay_ms,
                            F.floor(F.col("offset") / (1 << 16)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import utf8_text
 from clickpulse.functions.json import as_double, as_long, is_json_object, parse_object
+from clickpulse.functions.time import calendar_ms
 from clickpulse.session import cut_lineage
 from clickpulse.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def click_json(records: DataFrame) -> DataFrame:
         F.coalesce(is_json_object(j), F.lit(False)).alias("is_object"),
         j["user_id"].alias("user_id"),
         j["action"].alias("action"),
-        as_long(j["timestamp"]).alias("ts_ms"),
+        calendar_ms(as_long(j["timestamp"])).alias("ts_ms"),
     )
 
 
@@ -84,7 +85,7 @@ def order_json(records: DataFrame) -> DataFrame:
         field(as_long(j["itemId"])).alias("item_id"),
         field(j["citeName"]).alias("city"),
         field(as_double(j["price"])).alias("price"),
-        field(as_long(j["timeStamp"])).alias("ts_ms"),
+        field(calendar_ms(as_long(j["timeStamp"]))).alias("ts_ms"),
         err.alias("error"),
     )
 

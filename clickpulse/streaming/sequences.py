@@ -48,7 +48,7 @@ class OrderedEvents(StatefulProcessor):
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now = expiredTimerInfo.getExpiryTimeInMs()
         held = [tuple(r) for r in self.pending.get()] if self.pending.exists() else []
-        ready = sorted((r for r in held if r[1] < now), key=lambda r: (r[1], r[0]))
+        ready = sorted((r for r in held if r[1] < now), key=self.place)
         if ready:
             rest = [r for r in held if r[1] >= now]
             if rest:
@@ -62,6 +62,10 @@ class OrderedEvents(StatefulProcessor):
         if out:
             yield pd.DataFrame(out, columns=self.columns).astype(self.dtypes)
 
+    def place(self, row) -> tuple:
+        """What a key's events are ordered by: time, then event id."""
+        return row[1], row[0]
+
     def get_context(self):
         return tuple(self.context.get()) if self.context.exists() else None
 
@@ -177,8 +181,8 @@ def start_failure_alerts(events: DataFrame, output: str, checkpoint: str, trigge
 class RunningCount(OrderedEvents):
     """Every occurrence of a key, in event-time order, with the key's count so far (kept as one number)."""
 
-    columns = ["word", "occurrence_id", "n"]
-    dtypes = {"word": "object", "occurrence_id": "int64", "n": "int64"}
+    columns = ["line_id", "pos", "word", "n"]
+    dtypes = {"line_id": "int64", "pos": "int32", "word": "object", "n": "int64"}
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
@@ -187,13 +191,13 @@ class RunningCount(OrderedEvents):
     def on_event(self, key, row):
         n = (self.total.get()[0] if self.total.exists() else 0) + 1
         self.total.update((n,))
-        return [(key[0], row[0], n)]
+        return [(row[0], int(row[2]), key[0], n)]
+
+    def place(self, row) -> tuple:
+        return row[1], row[0], int(row[2])
 
 
-WORD_COUNT_DDL = "word string, occurrence_id long, n long"
-# Occurrence ids pack the line id and the token position: line_id * 2^28 + pos. A text column holds fewer
-# than 2^31 bytes, and a line id too large for the remaining bits stops the query instead of wrapping round.
-POS_BITS = 28
+WORD_COUNT_DDL = "line_id long, pos int, word string, n long"
 
 
 def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
@@ -208,9 +212,9 @@ def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, tri
                                            "lines_dropped": F.count_if(~is_not_blank(F.col("line")))})
     toks = seen.where(is_not_blank(F.col("line"))).select(
         "line_id", "ts_ms", F.posexplode(words(F.col("line"))).alias("pos", "word"))
-    occ = toks.select(F.col("word").alias("user_id"),
-                      (F.col("line_id") * F.lit(1 << POS_BITS) + F.col("pos")).alias("event_id"),
-                      "ts_ms", F.lit(None).cast("string").alias("tag"),
+    # The token's position travels in the tag.
+    occ = toks.select(F.col("word").alias("user_id"), F.col("line_id").alias("event_id"), "ts_ms",
+                      F.col("pos").cast("string").alias("tag"),
                       F.timestamp_millis("ts_ms").alias("event_time")).withWatermark("event_time", delay)
     counted = occ.groupBy("user_id").transformWithStateInPandas(RunningCount(), WORD_COUNT_DDL, "Append", "EventTime")
 
@@ -221,12 +225,6 @@ def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, tri
     return start(writer, lines.sparkSession, trigger)
 
 
-def word_counts_as_rows(counted: DataFrame) -> DataFrame:
-    """Unpack occurrence ids into line_id and pos: line_id, pos, word, n."""
-    return counted.select(F.shiftright("occurrence_id", POS_BITS).alias("line_id"),
-                          (F.col("occurrence_id") % F.lit(1 << POS_BITS)).cast("int").alias("pos"), "word", "n")
-
-
 class ExpiringPairs(OrderedEvents):
     """Successive rows of a key pair up; a waiting row expires ``ttl_ms`` after it arrived, by timer.
 

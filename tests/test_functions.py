@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from clickpulse.functions.json import as_double, as_long
+from clickpulse.functions.json import as_double, as_long, parse_object
 from clickpulse.functions.text import contains_flag, is_not_blank
 from clickpulse.functions.time import epoch_ms_to_day, format_epoch_ms, reformat_datetime_text
 from clickpulse.plans import logs
@@ -123,9 +123,18 @@ def test_view_line_errors(spark):
 
 
 def test_json_numbers(spark):
-    df = spark.createDataFrame([("12",), (" 12",), ("1.5",), ("-3",), ("1e3",), ("x",), (None,)], "s string")
+    df = spark.createDataFrame([("12",), (" 12",), ("1.5",), ("-3",), ("1e3",), ("x",), (None,), ("7.0",)], "s string")
     got = [(r[0], r[1]) for r in df.select(as_long(F.col("s")), as_double(F.col("s"))).collect()]
-    assert got == [(12, 12.0), (None, None), (None, 1.5), (-3, -3.0), (None, 1000.0), (None, None), (None, None)]
+    assert got == [(12, 12.0), (None, None), (None, 1.5), (-3, -3.0), (1000, 1000.0), (None, None), (None, None), (7, 7.0)]
+
+
+# Made-up records, most of them deliberately malformed.
+def test_only_whole_json_objects_are_parsed(spark):
+    texts = ['{"a": "x", "b": 1}', "{'a': 'x'}", '{"a": "x"} y', '{"a": "x"}{}', '{"a": "x"}, {"a": "y"}', '{"a": "x"', "[1]", "5", "", None,
+             ' {"b": {"c": 1}} ', "{}"]
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_object(F.col("t"), ["a", "b"]).alias("p"))
+    got = [tuple(r["p"]) if r["p"] else None for r in parsed.collect()]
+    assert got == [("x", "1"), *[None] * 9, (None, '{"c":1}'), (None, None)]
 
 
 def test_parse_delimited_types_and_errors(spark):
