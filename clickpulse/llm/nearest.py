@@ -36,8 +36,8 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int =
     Components become ``floor(scale * x)``. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``; equal scores rank by the smaller id, and queries with fewer
     than ``k`` candidates get them all. Null vectors, ids, and vectors with a null, infinite or
-    NaN component take no part. An id that repeats is one candidate per row, but none of
-    its rows is a candidate for its own query. Scores are exact while they and the product of
+    NaN component take no part. An id that repeats is one candidate per row, but one
+    query (with its smallest vector), for which none of its rows is a candidate. Scores are exact while they and the product of
     the two lengths stay below 2**53.
 
     At most ``pivots`` vectors are pivots, chosen by hash. Cells are split into
@@ -108,7 +108,7 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int =
     candidates = cells.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()),
                                                            block_of[F.col("cell")]).cast("int").alias("block"),
                               F.explode(F.sequence(F.lit(1), F.lit(max(1, query_groups)))).alias("queries"))
-    queries = cells.where("is_query").select("vec_id", "v").mapInPandas(
+    queries = cells.where("is_query").groupBy("vec_id").agg(F.min("v").alias("v")).mapInPandas(
         send, "query_id bigint, v array<double>, cell int, block int").withColumn(
         "queries", (F.pmod(F.xxhash64("query_id"), F.lit(max(1, query_groups))) + 1).cast("int"))
     task = ("cell", "block", "queries")

@@ -131,13 +131,14 @@ def test_best_matches_equal_brute_force(spark):
     base[20:60] = base[20]
     rows = [(i, v.tolist()) for i, v in enumerate(base)]
     odd = [(200, None), (201, [None] * 6), (202, [float("nan")] * 6), (203, [float("inf")] * 6), (None, [1.0] * 6), (204, [])]
+    odd += [rows[30]]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     got = {}
     for r in nearest.best_matches(frame, F.col("vec_id") % 10 == 0, pivots=8, cell_rows=30).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     whole = {i: np.floor(256 * np.array(v)) if v else np.zeros(6) for i, v in [*rows, (204, [])]}
     for q in range(0, 150, 10):
-        ranked = sorted((-int(whole[q] @ x), i) for i, x in whole.items() if i != q)[:5]
+        ranked = sorted((-int(whole[q] @ whole[i]), i) for i in [*whole, 30] if i != q)[:5]
         assert got[q] == [(i, -s) for s, i in ranked]
     assert len(got) == 15 and nearest.best_matches(frame.limit(0), F.lit(True)).count() == 0
 
