@@ -26,24 +26,39 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(score("text")["toxicity"] < 0.3)
 
 
+def _row_id(docs: DataFrame) -> DataFrame:
+    """Documents as one column ``doc`` beside an id taken from their id and text, so that repeated or missing ids are no matter."""
+    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_id"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows that share an id stay or go together, and stay if one of them leads its
+    group. Rows without an id stay.
+    """
+    ids = near_duplicates(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads"))
+    return docs.join(ids.where(~F.col("leads")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark passage."""
-    leaks = find_passages(docs, read_table(spark, data_dir, "benchmark", "item_id", "text"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _row_id(docs)
+    leaks = find_passages(rows.select(F.col("row_id").alias("doc_id"), "doc.text"),
+                          read_table(spark, data_dir, "benchmark", "item_id", "text"))
+    leaked = leaks.select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(leaked, "row_id", "left_anti").select("doc.*")
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in texts by a mark; every document stays."""
-    found = find_credentials(docs).where(F.size("spans") > 0)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted("text", "spans"))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    rows = _row_id(docs)
+    found = find_credentials(rows.select("row_id", "doc.text"), "row_id").where(F.size("spans") > 0)
+    found = found.withColumnRenamed("doc_id", "row_id").dropDuplicates(["row_id"])
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(redacted("doc.text", "spans"))
+    length = F.char_length("doc.text").cast(docs.schema["n_chars"].dataType)
+    return (rows.join(found, "row_id", "left").withColumn("doc", F.col("doc").withField("text", text))
+            .select(F.col("doc").withField("n_chars", length).alias("doc")).select("doc.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
