@@ -18,7 +18,7 @@ from clickpulse.plans import behavior, events, leaderboards, logs, orders, sql,
 JOBS = {
     f.__name__: f
     for f in [
-        leaderboards.hot_items, leaderboards.hot_items_report, leaderboards.top_spenders,
+        leaderboards.hot_items, leaderboards.views_out_of_order, leaderboards.hot_items_report, leaderboards.top_spenders,
         leaderboards.top_priced_orders, leaderboards.cheapest_orders_per_city, leaderboards.first_orders,
         leaderboards.sliding_user_spend,
         orders.running_user_spend, orders.running_max_price, orders.running_max_price_order,

@@ -125,6 +125,7 @@ def range_count_ahead(df: DataFrame, keys: list[str], ts: str, tie: str, span: i
         u = df.withColumn(_B, F.lit(0).cast("bigint")).withColumn("_own", F.lit(True))
     w = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(tie))
     u = u.withColumn("_pos", F.row_number().over(w))
-    wr = Window.partitionBy(*keys, _B).orderBy(F.col(ts)).rangeBetween(0, span - 1)
+    # Positions grow with time, so the last one within the span is the largest so far: the frame only ever grows.
+    wr = Window.partitionBy(*keys, _B).orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, span - 1)
     u = u.withColumn("_last", F.max("_pos").over(wr))
     return u.withColumn("ahead", (F.col("_last") - F.col("_pos") + 1).cast("bigint"))

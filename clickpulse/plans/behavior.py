@@ -10,7 +10,7 @@ from clickpulse.operators.distinct import (bloom_first_sightings, bucketed_disti
                                            hll_estimate, hll_sketches, salted_agg)
 from clickpulse.operators.metrics import observe_counts
 from clickpulse.operators.routing import side_output, split_by_filter
-from clickpulse.session import default_store_url
+from clickpulse.session import scratch_path
 from clickpulse.sinks.stores import put_cells, read_folder_store
 from clickpulse.sources.tables import read_table
 
@@ -148,7 +148,7 @@ def daily_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_behavior_cells(spark: SparkSession, data_dir: str, store_url: str | None = None) -> DataFrame:
     """Daily behaviour counts written as wide-column cells in batches of 100; returns the stored cells."""
-    url = store_url or default_store_url(spark, "daily_behavior_cells")
+    url = store_url or scratch_path(spark, "daily_behavior_cells")
     put_cells(daily_behavior_counts(spark, data_dir), url, "row_key", "family", "qualifier", "value", batch_size=100)
     cells = read_folder_store(spark, url, "cells")
     return cells.select("row_key", "family", "qualifier", F.col("value").cast("bigint").alias("value"))

@@ -15,7 +15,7 @@ from clickpulse.operators.joins import prefix_with_list
 from clickpulse.operators.metrics import observe_counts, observe_named
 from clickpulse.operators.running import running
 from clickpulse.operators.windows import count, sliding_window_agg
-from clickpulse.session import cut_lineage, default_store_url
+from clickpulse.session import cut_lineage, scratch_path
 from clickpulse.sinks.stores import kv_set, read_folder_store
 from clickpulse.sources.lines import parse_view_lines, read_text
 from clickpulse.sources.messages import CLICK_FIELDS, decode_envelope
@@ -123,7 +123,7 @@ def word_upper_pairs(lines: DataFrame) -> DataFrame:
 
 def word_upper_store(spark: SparkSession, data_dir: str, store_url: str | None = None) -> DataFrame:
     """SET word -> WORD in a key-value store; returns the store's contents after the job."""
-    url = store_url or default_store_url(spark, "word_upper_store")
+    url = store_url or scratch_path(spark, "word_upper_store")
     kv_set(word_upper_pairs(text_lines(spark, data_dir)), url, "key", "value")
     return read_folder_store(spark, url, "kv")
 

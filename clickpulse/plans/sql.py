@@ -61,13 +61,17 @@ def sql_over_views(spark: SparkSession, data_dir: str, sql: str = HOURLY_SHOP_SQ
     return sql_over(spark, sql, shop_views(spark, data_dir))
 
 
-# An example query calling the helpers on the text lines.
+# An example query calling the helpers on the text lines and on decoded payloads.
 HELPERS_SQL = """
-SELECT t.line_id, cp_upper(t.line) AS upper, cp_contains_flag(t.line, 'ou') AS flag, size(cp_words(t.line)) AS words,
-       cp_is_blank(t.line) AS blank, cp_epoch_day(t.ts_ms, 8) AS day,
-       cp_format_epoch(t.ts_ms, 8, 'yyyy-MM-dd HH:mm:ss') AS local_time, cp_base64(t.line) AS payload,
-       cp_looks_base64(cp_base64(t.line)) AS looks_base64, cp_decode_base64(cp_base64(t.line)) = t.line AS round_trip
-FROM text_line_events t
+WITH texts AS (
+  SELECT 'line' AS source, line_id AS id, ts_ms, line AS text FROM text_line_events
+  UNION ALL
+  SELECT 'payload', payload_id, unix_millis(captured_at), cp_decode_base64(payload) FROM payload_events)
+SELECT source, id, cp_upper(text) AS upper, cp_contains_flag(text, 'ou') AS flag, size(cp_words(text)) AS words,
+       cp_is_blank(text) AS blank, cp_epoch_day(ts_ms, 8) AS day,
+       cp_format_epoch(ts_ms, 8, 'yyyy-MM-dd HH:mm:ss') AS local_time, cp_base64(text) AS encoded,
+       cp_looks_base64(cp_base64(text)) AS looks_base64, cp_decode_base64(cp_base64(text)) = text AS round_trip
+FROM texts
 """
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -53,20 +52,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def default_store_url(spark: SparkSession, name: str) -> str:
-    """A ``file://`` store URL in a new folder below the checkpoint root, when that root is a local path.
-
-    The folder store writes with plain file operations, so on a cluster it
-    needs a shared mounted path; with a checkpoint root on HDFS or an object
-    store, pass the store URL of a real store instead.
-    """
-    root = urlparse(checkpoint_root(spark))
-    if root.scheme not in ("", "file"):
-        raise ValueError(f"the checkpoint root {root.geturl()!r} is not a local path; pass a store URL")
-    local = scratch_path(spark, name)
-    return "file://" + (urlparse(local).path if local.startswith("file:") else local)
-
-
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -31,6 +31,8 @@ class OrderedEvents(StatefulProcessor):
 
     columns: list[str] = []
     dtypes: dict[str, str] = {}
+    # How long the context waits for the key's next event.
+    wait_ms = 0
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -38,27 +40,36 @@ class OrderedEvents(StatefulProcessor):
         self.context = handle.getValueState("context", EVENT)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        first = None
         for pdf in rows:
             events = [(int(e), int(t), g) for e, t, g in pdf[["event_id", "ts_ms", "tag"]].itertuples(index=False)]
             self.pending.appendList([(e, t, None if g is None or g != g else g) for e, t, g in events])
-            for t in {t for _, t, _ in events}:
-                self.handle.registerTimer(t + 1)
+            first = min((t for t in [first, *(t for _, t, _ in events)] if t is not None), default=None)
+        # One timer a batch is enough: when it fires, everything behind the watermark is processed.
+        if first is not None:
+            self.handle.registerTimer(first + 1)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now = expiredTimerInfo.getExpiryTimeInMs()
+        now = timerValues.getCurrentWatermarkInMs()
         held = [tuple(r) for r in self.pending.get()] if self.pending.exists() else []
         ready = sorted((r for r in held if r[1] < now), key=self.place)
-        if ready:
-            rest = [r for r in held if r[1] >= now]
-            if rest:
-                self.pending.put(rest)
-            else:
-                self.pending.clear()
+        rest = [r for r in held if r[1] >= now]
+        if rest:
+            self.handle.registerTimer(min(r[1] for r in rest) + 1)
+        if ready and rest:
+            self.pending.put(rest)
+        elif ready:
+            self.pending.clear()
         out: list[tuple] = []
         for r in ready:
             out.extend(self.on_event(key, r))
-        out.extend(self.on_time(key, now))
+        waiting = self.get_context()
+        if waiting is not None and now >= waiting[1] + self.wait_ms:
+            self.context.clear()
+            out.extend(self.on_expiry(key, waiting))
+        elif waiting is not None:
+            self.handle.registerTimer(waiting[1] + self.wait_ms)
         if out:
             yield pd.DataFrame(out, columns=self.columns).astype(self.dtypes)
 
@@ -72,7 +83,7 @@ class OrderedEvents(StatefulProcessor):
     def on_event(self, key, row) -> list[tuple]:
         raise NotImplementedError
 
-    def on_time(self, key, now: int) -> list[tuple]:
+    def on_expiry(self, key, waiting) -> list[tuple]:
         return []
 
     def close(self) -> None:
@@ -85,13 +96,13 @@ class UnpaidOrders(OrderedEvents):
     columns = ["user_id", "create_event_id", "create_ts_ms", "follow_event_id", "follow_ts_ms", "status"]
     dtypes = {"user_id": "int64", "create_event_id": "int64", "create_ts_ms": "int64",
               "follow_event_id": "Int64", "follow_ts_ms": "Int64", "status": "object"}
-    within_ms = 600_000
+    wait_ms = 600_000
 
     def on_event(self, key, row):
         out = []
         waiting = self.get_context()
         if waiting is not None:
-            if row[1] - waiting[1] < self.within_ms:
+            if row[1] - waiting[1] < self.wait_ms:
                 status = "paid" if row[2] == "pay" else "interrupted"
                 out.append((key[0], waiting[0], waiting[1], row[0], row[1], status))
             else:
@@ -99,42 +110,30 @@ class UnpaidOrders(OrderedEvents):
             self.context.clear()
         if row[2] == "create":
             self.context.update(row)
-            self.handle.registerTimer(row[1] + self.within_ms)
         return out
 
-    def on_time(self, key, now):
-        waiting = self.get_context()
-        if waiting is not None and now >= waiting[1] + self.within_ms:
-            self.context.clear()
-            return [(key[0], waiting[0], waiting[1], None, None, "timeout")]
-        return []
+    def on_expiry(self, key, waiting):
+        return [(key[0], waiting[0], waiting[1], None, None, "timeout")]
 
 
 class FailurePairs(OrderedEvents):
-    """Two failures in a row by one key less than ``within_ms`` apart; only the last failure is kept."""
+    """Two failures in a row by one key less than ``wait_ms`` apart; only the last failure is kept."""
 
     columns = ["user_id", "first_event_id", "second_event_id", "first_ts_ms", "second_ts_ms"]
     dtypes = {c: "int64" for c in columns}
-    within_ms = 5_000
+    wait_ms = 5_000
 
     def on_event(self, key, row):
         out = []
         prev = self.get_context()
-        if prev is not None and row[2] == "fail" and row[1] - prev[1] < self.within_ms:
+        if prev is not None and row[2] == "fail" and row[1] - prev[1] < self.wait_ms:
             out.append((key[0], prev[0], row[0], prev[1], row[1]))
         if row[2] == "fail":
             self.context.update(row)
-            self.handle.registerTimer(row[1] + self.within_ms)
         else:
             self.context.clear()
         return out
 
-    def on_time(self, key, now):
-        prev = self.get_context()
-        if prev is not None and now >= prev[1] + self.within_ms:
-            self.context.clear()
-        return []
-
 
 UNPAID_DDL = ("user_id long, create_event_id long, create_ts_ms long, follow_event_id long, follow_ts_ms long, "
               "status string")
@@ -226,56 +225,42 @@ def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, tri
 
 
 class ExpiringPairs(OrderedEvents):
-    """Successive rows of a key pair up; a waiting row expires ``ttl_ms`` after it arrived, by timer.
+    """Successive rows of a key pair up; a waiting row expires ``wait_ms`` after it arrived, by timer.
 
     The row's value (integer cents) travels in the ``tag`` field as text.
     """
 
     columns = ["account", "first_event_id", "second_event_id", "mean_cents"]
     dtypes = {"account": "object", "first_event_id": "int64", "second_event_id": "int64", "mean_cents": "int64"}
-    ttl_ms = 10_000
+    wait_ms = 10_000
 
     def on_event(self, key, row):
         waiting = self.get_context()
-        if waiting is not None and row[1] - waiting[1] < self.ttl_ms:
+        if waiting is not None and row[1] - waiting[1] < self.wait_ms:
             self.context.clear()
             total = int(waiting[2]) + int(row[2])
             mean = abs(total) // 2 * (1 if total >= 0 else -1)
             return [(key[0], waiting[0], row[0], mean)]
         self.context.update(row)
-        self.handle.registerTimer(row[1] + self.ttl_ms)
-        return []
-
-    def on_time(self, key, now):
-        waiting = self.get_context()
-        if waiting is not None and now >= waiting[1] + self.ttl_ms:
-            self.context.clear()
         return []
 
 
 class OccurrenceCounter(OrderedEvents):
-    """Per key, a counter that restarts when a row comes ``ttl_ms`` or more after the previous one.
+    """Per key, a counter that restarts when a row comes ``wait_ms`` or more after the previous one.
 
-    The state is dropped by timer once ``ttl_ms`` has passed without a row, as a TTL would.
+    The state is dropped by timer once ``wait_ms`` has passed without a row, as a TTL would.
     """
 
     columns = ["event_id", "user_id", "occurrence"]
     dtypes = {c: "int64" for c in columns}
-    ttl_ms = 86_400_000
+    wait_ms = 86_400_000
 
     def on_event(self, key, row):
         prev = self.get_context()
-        occurrence = 1 if prev is None or row[1] - prev[1] >= self.ttl_ms else int(prev[2]) + 1
+        occurrence = 1 if prev is None or row[1] - prev[1] >= self.wait_ms else int(prev[2]) + 1
         self.context.update((row[0], row[1], str(occurrence)))
-        self.handle.registerTimer(row[1] + self.ttl_ms)
         return [(row[0], key[0], occurrence)]
 
-    def on_time(self, key, now):
-        prev = self.get_context()
-        if prev is not None and now >= prev[1] + self.ttl_ms:
-            self.context.clear()
-        return []
-
 
 PAIR_AVERAGE_DDL = "account string, first_event_id long, second_event_id long, mean_cents long"
 OCCURRENCE_DDL = "event_id long, user_id long, occurrence long"

@@ -156,6 +156,7 @@ def test_sql_views_and_functions(spark, small_dir):
     assert summary.agg(F.sum("orders")).first()[0] > 0
     helpers = sql_plans.sql_functions(spark, small_dir)
     assert helpers.where("round_trip = false").count() == 0
+    assert {r["source"] for r in helpers.select("source").distinct().collect()} == {"line", "payload"}
     streamed = sql_plans.sql_over(spark, "SELECT behavior, count(*) AS n FROM behavior_events GROUP BY behavior",
                                   sql_plans.shop_views(spark, small_dir, streaming=True))
     assert streamed.isStreaming

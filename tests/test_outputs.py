@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.audits import ascending_violations
 from clickpulse.operators.routing import side_output, write_routes
-from clickpulse.plans import behavior, events, logs, orders
+from clickpulse.plans import behavior, events, leaderboards, logs, orders
 from clickpulse.sources.lines import read_csv
 from clickpulse.sources.tables import ddl
 
@@ -61,8 +61,13 @@ def test_csv_quarantine_and_fail_policies(spark, tmp_path):
     rows = sorted(q.collect(), key=lambda r: r["_corrupt_record"] or "")
     assert rows[0]["behavior"] == "pv " and rows[0]["_corrupt_record"] is None
     assert rows[1]["_corrupt_record"] == "x,2,3,pv,4"
-    with pytest.raises(Exception):
-        read_csv(spark, path, ddl("user_behavior"), policy="fail").collect()
+    strict = read_csv(spark, path, ddl("user_behavior"), policy="fail")
+    for frame in (strict, strict.select("behavior"), strict.groupBy().count()):
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            frame.collect()
+    good = str(tmp_path / "good")
+    spark.createDataFrame([("1,2,,pv ,4",), ("",)], "value string").coalesce(1).write.text(good)
+    assert [tuple(r) for r in read_csv(spark, good, ddl("user_behavior")).collect()] == [(1, 2, None, "pv ", 4)]
 
 
 def test_decode_orders_fail_policy(spark, odd_dir):
@@ -70,6 +75,14 @@ def test_decode_orders_fail_policy(spark, odd_dir):
         orders.decode_orders(spark, odd_dir, policy="fail").collect()
 
 
+def test_views_out_of_order_follow_the_file(spark, tmp_path):
+    rows = [(1, "pv", 10), (2, "pv", 30), (3, "pv", 20), (4, "buy", 5), (5, "pv", None), (6, "pv", 30), (7, "pv", 29)]
+    frame = spark.createDataFrame([(u, u * 10, b, t) for u, b, t in rows], "user_id long, item_id long, behavior string, ts_s long")
+    frame.coalesce(1).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    late = leaderboards.views_out_of_order(spark, str(tmp_path)).orderBy("row").collect()
+    assert [(r["row"], r["user_id"], r["ts_s"]) for r in late] == [(2, 3, 20), (6, 7, 29)]
+
+
 def test_ascending_audit_fail_policy(spark):
     df = spark.createDataFrame([(0, 1, 10), (0, 2, 5)], "source int, line_id long, ts_ms long")
     flagged = ascending_violations(df, ["source"], ["line_id"], "ts_ms", F.lit(0), "log")
