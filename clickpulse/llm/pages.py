@@ -22,12 +22,19 @@ ATTRIBUTES = re.compile(r"""(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^'
 RAW = frozenset("script style noscript template textarea title iframe svg math xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are not article text, wherever they stand.
-LEFT_OUT = frozenset("nav footer aside form button select menu dialog head".split())
-# Words in a class, id or role that mark menus, notices, adverts and reader comments.
+LEFT_OUT = frozenset("nav footer aside button select menu dialog head".split())
+# Elements that are left out unless they hold the page's running text.
+WRAPPERS = frozenset(["form"])
+# Words of class names, ids and roles that mark menus, notices, adverts and reader comments.
 MARKS = frozenset("""ad ads adbox advert advertisement advertising banner sponsored sponsor promo promotion cookie
     cookies consent notice alert popup modal overlay newsletter subscribe signup paywall sidebar menu navbar navigation
     nav breadcrumb breadcrumbs footer masthead pagination pager comments comment commentlist disqus replies respond
     related recommended share sharing social toolbar login search widget skip""".split())
+COMMENTS = frozenset("comments comment commentlist disqus replies respond".split())
+# Words that say where or how a marked element stands. Any other word makes a name speak of something else, as in ``has-sidebar``.
+PLACES = frozenset("""a site page global top bottom left right upper lower primary secondary list item items box bar area
+    section block slot unit wrap wrapper container inner outer holder zone panel button buttons link links form text icons
+    post posts article articles entry header title content google""".split())
 CONTAINERS = frozenset("article main section div td body".split())
 # Elements that keep the surrounding line of text together.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
@@ -37,6 +44,40 @@ COPIES = 64
 WORD_MARKS = re.compile(r"[a-z]+")
 
 
+def _marked(names: str) -> frozenset[str]:
+    """The marks in class names, ids and roles that say nothing but a mark and its place."""
+    found: set[str] = set()
+    for name in names.split():
+        words = set(WORD_MARKS.findall(name))
+        if words <= MARKS | PLACES:
+            found |= words & MARKS
+    return frozenset(found)
+
+
+def _left_out(marked: list[tuple[int, bool]], letters: list[int], landmarks: list[int]) -> list[bool]:
+    """Which marked elements, given as (enclosing one, whether for comments), are no part of the page's text.
+
+    ``letters`` are each one's own letters outside links, and ``landmarks`` the marked elements around
+    each article or main element; element 0 is the page. A name can also stand on a wrapper of the whole text: an
+    element with most of the letters stays unless the page's article lies elsewhere. Comments
+    stay only where there is no other text.
+    """
+    comments = [False] * len(marked)
+    for i in range(1, len(marked)):
+        comments[i] = comments[marked[i][0]] or marked[i][1]
+    if not any(n for n, c in zip(letters, comments, strict=True) if not c):
+        comments = [False] * len(marked)
+    held = [0 if c else n for n, c in zip(letters, comments, strict=True)]
+    for i in range(len(marked) - 1, 0, -1):
+        held[marked[i][0]] += held[i]
+    # Several articles in a row are teasers; one alone, outside all marked elements, is the page's text.
+    elsewhere = landmarks.count(0) == 1
+    out = [False] * len(marked)
+    for i in range(1, len(marked)):
+        out[i] = out[marked[i][0]] or comments[i] or elsewhere or 2 * held[i] <= held[0]
+    return out
+
+
 def _parse(page: str) -> tuple[list[str], list[tuple[int, int, int]], list[tuple[int, str]]]:
     """The pieces of a page's text, and its containers.
 
@@ -47,18 +88,25 @@ def _parse(page: str) -> tuple[list[str], list[tuple[int, int, int]], list[tuple
     pieces: list[str] = []
     facts: list[tuple[int, int, int]] = []
     containers: list[tuple[int, str]] = [(0, "")]
-    # Open elements: name, container, whether it is left out, whether it is within a link.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Elements that their names mark, and for each piece the one around it.
+    marked: list[tuple[int, bool]] = [(0, False)]
+    letters = [0]
+    around: list[int] = []
+    landmarks: list[int] = []
+    # Open elements: name, container, whether it is left out, whether it is within a link, marked element.
+    stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
     at = 0
 
     def text(end: int) -> None:
         if end > at:
-            _, inside, out, link = stack[-1]
+            _, inside, out, link, mark = stack[-1]
             if not out:
                 piece = html.unescape(page[at:end])
                 pieces.append(piece)
                 n = len(piece.strip())
                 facts.append((inside, n, n if link else 0))
+                around.append(mark)
+                letters[mark] += 0 if link else n
 
     while m := TAGS.search(page, at):
         text(m.start())
@@ -69,6 +117,7 @@ def _parse(page: str) -> tuple[list[str], list[tuple[int, int, int]], list[tuple
         if name not in INLINE and not stack[-1][2]:
             pieces.append(" ")
             facts.append((stack[-1][1], 0, 0))
+            around.append(stack[-1][4])
         if closing:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0)
             if depth:
@@ -77,19 +126,31 @@ def _parse(page: str) -> tuple[list[str], list[tuple[int, int, int]], list[tuple
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not m.group(3).endswith("/"):
-            _, inside, out, link = stack[-1]
+            _, inside, out, link, mark = stack[-1]
             marks = " ".join("".join(a[1:]) or a[0] for a in ATTRIBUTES.findall(m.group(3))).lower() if m.group(3) else ""
             if name in CONTAINERS:
                 words = sorted({w for w in WORD_MARKS.findall(marks) if len(w) > 1})
                 containers.append((inside, ".".join([name, *words])))
                 inside = len(containers) - 1
-            out = (out or name in LEFT_OUT or (name == "header" and not any(s[0] == "article" for s in stack))
-                   or (name not in ("html", "body", "article", "main") and not MARKS.isdisjoint(WORD_MARKS.findall(marks))))
+            out = out or name in LEFT_OUT or (name == "header" and not any(s[0] == "article" for s in stack))
+            if name in ("article", "main"):
+                if not out and not any(s[0] in ("article", "main") for s in stack):
+                    landmarks.append(mark)
+            elif name not in ("html", "body") and not out:
+                found = _marked(marks) if marks else frozenset()
+                if found or name in WRAPPERS:
+                    marked.append((mark, not COMMENTS.isdisjoint(found)))
+                    letters.append(0)
+                    mark = len(marked) - 1
             # A new paragraph or list item ends an open one.
             if name in ("p", "li") and stack[-1][0] == name:
                 stack.pop()
-            stack.append((name, inside, out, link or name == "a"))
+            stack.append((name, inside, out, link or name == "a", mark))
     text(len(page))
+    if len(marked) > 1:
+        gone = _left_out(marked, letters, landmarks)
+        pieces = [p for p, m in zip(pieces, around, strict=True) if not gone[m]]
+        facts = [f for f, m in zip(facts, around, strict=True) if not gone[m]]
     return pieces, facts, containers
 
 

@@ -159,6 +159,18 @@ def test_pages_of_a_host_share_their_container(spark):
     assert (out[10], out[11], out[12]) == ("", "", "plain text only <")
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="elementor-widget-container"',
+                                     'div class="widget"', 'form id="page"'])
+def test_names_of_wrappers_do_not_hide_the_text(wrapper):
+    page = (f'<body><div class="top-menu">Menu</div><{wrapper}><h1>Head</h1><p>The text of the page.</p>'
+            f'<div class="ad-slot">Buy</div></{wrapper.split()[0]}><div class="post-comments">{"nice " * 50}</div></body>')
+    assert pages.extract(page, None) == "Head The text of the page."
+
+
+def test_long_adverts_beside_a_short_article_are_left_out():
+    assert pages.extract(f'<div class="ad">{"buy now " * 50}</div><article>Short.</article>', None) == "Short."
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     out = jobs.document_languages(spark, os.path.join(data_root, "sf0.01"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
