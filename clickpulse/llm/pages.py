@@ -1,7 +1,7 @@
 """Main text of web pages, from the container that a host's pages agree on.
 
-Every page names the container that holds most of its running text; the hosts'
-pages vote on the container's generalised path, and the winning path is then used
+Every page finds where most of its running text stands and names the article around
+it, or else the smallest container with all of its running text; the hosts' pages vote on the container's generalised path, and the winning path is then used
 to extract each of them. A page without that container uses its own choice.
 """
 
@@ -162,28 +162,67 @@ def _path(containers: list[tuple[int, str]], i: int) -> str:
     return "/".join(reversed(names))
 
 
-def main_container(page: str) -> tuple[str, int]:
-    """The generalised path of the deepest container with most of the page's text, and the letters that speak for it.
+def _places(facts: list[tuple[int, int, int]], containers: list[tuple[int, str]]) -> tuple[int, int, set[int]]:
+    """The page's main container, the letters that speak for it, and the containers that are menus.
 
-    Text in links counts against a container. A page without text has no path and no vote.
+    The deepest container with most of the text, where text in links counts against it, shows where the article
+    is. Titles and leads often stand beside it, so the main container is the outermost article or main element around
+    it, or without one the smallest container with all text outside menus. A menu is a container of several links and little else,
+    outside any article and the deepest container.
     """
-    _, facts, containers = _parse(page)
-    weight = [0] * len(containers)
+    own = [0] * len(containers)
+    plain = [0] * len(containers)
+    links = [0] * len(containers)
     for inside, n, linked in facts:
-        weight[inside] += n - 2 * linked
+        own[inside] += n - 2 * linked
+        plain[inside] += n - linked
+        links[inside] += linked > 0
+    weight = own.copy()
     for i in range(len(containers) - 1, 0, -1):
         weight[containers[i][0]] += max(0, weight[i])
-    best = 0
+    dense = 0
     for i in range(1, len(containers)):
         # Containers are listed parents first, so the last that still holds most of the text is the deepest.
         if weight[i] > 0 and weight[i] >= 0.8 * weight[0]:
-            best = i
-    return (_path(containers, best), weight[best]) if weight[0] > 0 else ("", 0)
+            dense = i
+    whole, i = 0, dense
+    while i:
+        if containers[i][1].split(".")[0] in ("article", "main"):
+            whole = i
+        i = containers[i][0]
+    # Containers that belong to an article or to the dense container are never menus.
+    text = [dense == 0]
+    for i in range(1, len(containers)):
+        text.append(text[containers[i][0]] or i == dense or containers[i][1].split(".")[0] == "article")
+    menus: set[int] = set()
+    for i in range(1, len(containers)):
+        if not text[i] and (containers[i][0] in menus or (weight[i] < 0 and links[i] > 1)):
+            menus.add(i)
+    if not whole:
+        held = [0 if i in menus else n for i, n in enumerate(plain)]
+        for i in range(len(containers) - 1, 0, -1):
+            held[containers[i][0]] += held[i]
+        whole = max(i for i in range(len(containers)) if held[i] == held[0])
+    return whole, weight[dense], menus
+
+
+def main_container(page: str) -> tuple[str, int]:
+    """The generalised path of the container with the page's whole article, and the letters that speak for it.
+
+    A page without text has no path and no vote.
+    """
+    _, facts, containers = _parse(page)
+    whole, letters, _ = _places(facts, containers)
+    return (_path(containers, whole), letters) if letters > 0 else ("", 0)
 
 
 def extract(page: str, path: str | None) -> str:
-    """The text below every container with this path, or below the page's own main container if none has text there."""
+    """The text below every container with this path, or below the page's own main container if none has text there.
+
+    Menus are left out.
+    """
     pieces, facts, containers = _parse(page)
+    whole, letters, menus = _places(facts, containers)
 
     def below(wanted: str) -> str:
         inside = [not wanted]
@@ -191,9 +230,9 @@ def extract(page: str, path: str | None) -> str:
         for parent, name in containers[1:]:
             paths.append(f"{paths[parent]}/{name}" if paths[parent] else name)
             inside.append(inside[parent] or paths[-1] == wanted)
-        return " ".join("".join(p for p, f in zip(pieces, facts, strict=True) if inside[f[0]]).split())
+        return " ".join("".join(p for p, f in zip(pieces, facts, strict=True) if inside[f[0]] and f[0] not in menus).split())
 
-    return (path and below(path)) or below(main_container(page)[0])
+    return (path and below(path)) or below(_path(containers, whole) if letters > 0 else "")
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -167,6 +167,17 @@ def test_names_of_wrappers_do_not_hide_the_text(wrapper):
     assert pages.extract(page, None) == "Head The text of the page."
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class='body'>{}</div></article>",
+    "<main><h1>Title</h1><div>Lead</div><article><div>{}</div></article></main>",
+    "<div class='top'><a href='/'>Home</a> <a href='/b'>Blog</a></div><div><h1><a href='/1'>Title</a></h1><div>Lead</div><div>{}</div></div>"])
+def test_titles_and_leads_beside_the_long_text_stay(spark, page):
+    text = " ".join(["long text"] * 30)
+    rows = [(i, f"https://a.example/{i}", f"<body><nav>Menu</nav>{page.format(text)}<footer>foot</footer></body>") for i in range(3)]
+    out = pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in out] == [f"Title Lead {text}"] * 3
+
+
 def test_long_adverts_beside_a_short_article_are_left_out():
     assert pages.extract(f'<div class="ad">{"buy now " * 50}</div><article>Short.</article>', None) == "Short."
 
