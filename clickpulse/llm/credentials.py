@@ -1,11 +1,11 @@
 """Credentials in text: known formats by pattern, unknown ones by how random they look.
 
 Long unbroken strings are taken as symbols of the narrowest encoding that fits
-them and put through three randomness tests: equal use of the alphabet
-(chi-squared), the number of runs above and below its middle, and serial
-correlation. Generated keys pass; words, paths and numbers in order do not. The
-strings that fail are picked under false-discovery control per length, because
-short strings can only fail weakly, and what remains is reported.
+them and put through four randomness tests: equal use of the alphabet
+(chi-squared), the number of runs above and below its middle, serial
+correlation, and the shares of capitals, small letters and digits. Generated keys
+pass; words, paths and numbers in order do not. A string is discarded only where a
+random one would hardly ever look as regular, so a key is found whatever else the texts hold.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.session import cut_lineage
-
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?:(?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -37,7 +36,7 @@ ENCODINGS = (
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     ("base64 url", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
-SPANS = "array<struct<start:int, end:int, kind:int, length:int, p:double>>"
+SPANS = "array<struct<start:int, end:int, kind:string>>"
 
 
 def known_formats(text: str) -> list[tuple[int, int, int]]:
@@ -52,10 +51,20 @@ def _normal_tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+@lru_cache(10_000)
+def _count_tail(n: int, share: float, count: int) -> float:
+    """The probability that a count out of n lies at least this far out on its side, doubled."""
+    def exactly(k: int) -> float:
+        return math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+                        + k * math.log(share) + (n - k) * math.log1p(-share))
+
+    return 2 * math.fsum(map(exactly, range(count + 1) if count < n * share else range(count, n + 1)))
+
+
 def randomness(value: str) -> float | None:
     """The probability that a random string of the value's encoding looks at least this irregular.
 
-    The smallest of the three tests' probabilities, times three. None if no
+    The smallest of the four tests' probabilities, times four. None if no
     encoding fits, or if the value leaves out letters or digits in a way that is
     no encoding's doing: then it is a word or a number and not tested.
     """
@@ -86,58 +95,40 @@ def randomness(value: str) -> float | None:
     centred = x - x.mean()
     power = float(centred @ centred)
     serial = _normal_tail(float(centred[1:] @ centred[:-1]) / power * math.sqrt(n)) if power else 0.0
-    return min(1.0, 3 * min(uniform, runs, serial))
+    classes = 1.0
+    for is_class in (str.isupper, str.islower, str.isdigit):
+        share = sum(map(is_class, encoding)) / size
+        if share:
+            classes = min(classes, 3 * _count_tail(n, share, sum(map(is_class, value))))
+    return min(1.0, 4 * min(uniform, runs, serial, classes))
 
 
-def _find(text: str) -> list[dict]:
+def _find(text: str, most_lost: float) -> list[dict]:
     known = known_formats(text)
-    found = [{"start": a, "end": z, "kind": k, "length": z - a, "p": None} for a, z, k in known]
+    found = list(known)
     for m in CANDIDATE.finditer(text):
         if not any(a < m.end() and m.start() < z for a, z, _ in known):
             p = randomness(m.group())
-            if p is not None:
-                found.append({"start": m.start(), "end": m.end(), "kind": 3, "length": min(m.end() - m.start(), 64) // 4,
-                              "p": round(math.log10(max(p, 1e-30)), 1)})
-    return found
+            if p is not None and p > most_lost:
+                found.append((m.start(), m.end(), 3))
+    return [{"start": a, "end": z, "kind": KINDS[k]} for a, z, k in sorted(found, key=lambda s: (s[0], s[2], s[1]))]
 
 
-def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     false_discoveries: float = 0.2) -> DataFrame:
+def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_lost: float = 0.001) -> DataFrame:
     """One row (``doc_id``, ``spans``) per document: where its whole text holds credentials.
 
     ``spans`` is an array of (``start``, ``end``, ``kind``) in code points, end
     exclusive, ordered by start and then as ``KINDS``. Known formats are always
-    listed. A random-looking string is listed unless it is discarded as regular:
-    within each length, strings are discarded in the order of their test results
-    as far as at most ``false_discoveries`` of those discarded would be random
-    (Benjamini and Hochberg). Null texts count as empty; empty texts have no spans.
+    listed. A long string is listed as random unless it looks so regular that at most the share
+    ``most_lost`` of random strings would; strings of letters or of digits alone are not
+    tested. Null texts count as empty; empty texts have no spans.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "found": [_find(t or "") for t in b["text"]]})
-
-    found = cut_lineage(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-                        .mapInPandas(run, f"doc_id bigint, found {SPANS}"))
-    # Test results are rounded to tenths of a power of ten and lengths to steps, so this table is small at any scale.
-    tests = (found.select(F.explode("found").alias("s")).where("s.p is not null")
-             .groupBy("s.length", "s.p").count().toPandas().sort_values(["length", "p"]))
-    discard = {}
-    for length, group in tests.groupby("length"):
-        rank = group["count"].cumsum()
-        regular = group["p"][10 ** group["p"] <= false_discoveries * rank / rank.iloc[-1]]
-        if len(regular):
-            discard[int(length)] = float(regular.iloc[-1])
-    limits = F.create_map(*[F.lit(v) for pair in discard.items() for v in pair]) if discard else None
-
-    def stays(s):
-        kept = s["p"].isNull()
-        return kept | (s["p"] > F.coalesce(limits[s["length"]], F.lit(-1000.0)) if limits is not None else F.lit(True))
-
-    kept = F.transform(F.filter("found", stays), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"),
-                                                                   s["end"].alias("end")))
-    names = F.array(*[F.lit(k) for k in KINDS])
-    return found.select("doc_id", F.transform(F.array_sort(kept), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), names[s["kind"]].alias("kind"))).alias("spans"))
+            yield pd.DataFrame({"doc_id": b["doc_id"], "spans": [_find(t or "", most_lost) for t in b["text"]]})
+
+    return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+            .mapInPandas(run, f"doc_id bigint, spans {SPANS}"))
 
 
 def redacted(text: str, spans: str, mark: str = "[REDACTED]") -> Column:

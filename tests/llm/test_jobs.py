@@ -235,6 +235,18 @@ def test_known_formats_and_random_strings(spark):
     assert [r[0] for r in clean] == ['[REDACTED]"', "see [REDACTED] here"]
 
 
+# The keys are generated for the test.
+def test_keys_are_found_among_many_slugs(spark):
+    rng = random.Random(5)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"
+    words = "how to make the best bread at home with seven simple recipes from our readers kitchen garden summer".split()
+    slugs = ["-".join(rng.choices(words, k=8)) for _ in range(3000)]
+    keys = ["".join(rng.choices(symbols, k=40)) for _ in range(300)]
+    found = credentials.find_credentials(spark.createDataFrame(list(enumerate(keys + slugs)), DOCS)).where(F.size("spans") > 0)
+    ids = [r["doc_id"] for r in found.collect()]
+    assert sum(i < 300 for i in ids) >= 298 and sum(i >= 300 for i in ids) <= 3
+
+
 def test_edited_passages_are_found_and_clean_texts_left_alone(spark, small_dir):
     rng = random.Random(6)
     items = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).select("item_id", "text")
