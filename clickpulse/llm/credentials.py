@@ -27,6 +27,8 @@ ASSIGN = re.compile(r"""(?:(?ai:password|passwd|secret|token|api_?key))["']?\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+# Paths and names join keys to other words. These are the stretches in which a key of some encoding can stand among them.
+PARTS = tuple(re.compile(rf"[A-Za-z0-9{joined}]{{20,}}={{0,2}}") for joined in ("+/", "_-", "+", ""))
 # Encodings from narrow to wide, with their symbols in order.
 ENCODINGS = (
     ("hex", "0123456789abcdef"),
@@ -103,14 +105,32 @@ def randomness(value: str) -> float | None:
     return min(1.0, 4 * min(uniform, runs, serial, classes))
 
 
+def random_stretches(value: str, most_lost: float) -> list[tuple[int, int]]:
+    """Where a string looks random: as a whole, or else in parts. Parts that overlap become one."""
+    def is_random(part: str) -> bool:
+        p = randomness(part)
+        return p is not None and p > most_lost
+
+    if is_random(value):
+        return [(0, len(value))]
+    merged: list[tuple[int, int]] = []
+    for a, z in sorted({m.span() for part in PARTS for m in part.finditer(value) if m.group() != value and is_random(m.group())}):
+        if merged and a < merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(z, merged[-1][1]))
+        else:
+            merged.append((a, z))
+    return merged
+
+
 def _find(text: str, most_lost: float) -> list[dict]:
     known = known_formats(text)
     found = list(known)
-    for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < z for a, z, _ in known):
-            p = randomness(m.group())
-            if p is not None and p > most_lost:
-                found.append((m.start(), m.end(), 3))
+    at = 0
+    # What stands before and after a known format is searched too.
+    for a, z, _ in [*known, (len(text), len(text), 0)]:
+        for m in CANDIDATE.finditer(text, at, max(at, a)):
+            found += [(m.start() + i, m.start() + j, 3) for i, j in random_stretches(m.group(), most_lost)]
+        at = max(at, z)
     return [{"start": a, "end": z, "kind": KINDS[k]} for a, z, k in sorted(found, key=lambda s: (s[0], s[2], s[1]))]
 
 
@@ -121,7 +141,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     exclusive, ordered by start and then as ``KINDS``. Known formats are always
     listed. A long string is listed as random unless it looks so regular that at most the share
     ``most_lost`` of random strings would; strings of letters or of digits alone are not
-    tested. Null texts count as empty; empty texts have no spans.
+    tested. A key within a path or a longer name is found by itself. Null texts count as empty; empty texts have no spans.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

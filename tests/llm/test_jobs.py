@@ -235,6 +235,17 @@ def test_known_formats_and_random_strings(spark):
     assert [r[0] for r in clean] == ['[REDACTED]"', "see [REDACTED] here"]
 
 
+# The key is made up for the test.
+@pytest.mark.parametrize("before, after", [
+    ("https://chat.example/api/webhooks/1122334455/", ""), ("https://a.example/my-first-path/of_many/", "/the-end-of-it"),
+    ("see /0123456789abcdef01234567/", "")])
+@pytest.mark.parametrize("key", ["AbC-dEf_9hIjK2lMnXq7RsT-uVw4YzB0cDe8", "q7Rs/TuVw4Yz+B0cDe8AbC5dEf9hIjK2lMnX"])
+def test_keys_in_paths_are_found(before, after, key):
+    text = before + key + after
+    spans = [(s["start"], s["end"]) for s in credentials._find(text, 0.001) if s["kind"] == "random"]
+    assert len(spans) == 1 and spans[0][0] <= len(before) and spans[0][1] >= len(before + key)
+
+
 # The keys are generated for the test.
 def test_keys_are_found_among_many_slugs(spark):
     rng = random.Random(5)
