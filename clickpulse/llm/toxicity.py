@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -83,6 +84,60 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.intercept + self.slope * evidence))))
 
 
+def sketch(text: str, size: int = 64) -> np.ndarray:
+    """The smallest hashes of a text's runs of three words, under ``size`` hash functions.
+
+    The share of equal entries of two sketches estimates the share of runs that their texts have in common.
+    """
+    words = WORDS.findall(text.lower())
+    code = {w: zlib.crc32(w.encode("utf-8", "replace")) for w in set(words)}
+    x = np.fromiter((code[w] for w in [*words, *words[:2]]), np.uint64) if len(words) > 2 else np.array(
+        [zlib.crc32(" ".join(words).encode("utf-8", "replace"))] * 3, np.uint64)
+    runs = x[:-2] * np.uint64(0x9E3779B97F4A7C15) + x[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + x[2:] * np.uint64(0x165667B19E3779F9)
+    runs ^= runs >> np.uint64(29)
+    factors = np.random.default_rng(1).integers(1, 2**63, size, np.uint64) * np.uint64(2) + np.uint64(1)
+    least = np.full(size, 2**32 - 1, np.uint64)
+    for i in range(0, len(runs), 4096):
+        least = np.minimum(least, ((runs[i:i + 4096, None] * factors) >> np.uint64(32)).min(0))
+    return least.astype(np.uint32)
+
+
+def near_copies(sketches: np.ndarray, rows: int = 4, least_equal: float = 0.4) -> np.ndarray:
+    """For each text, whether it is a near-copy of an earlier one, directly or through others."""
+    leader = list(range(len(sketches)))
+
+    def find(i: int) -> int:
+        while leader[i] != i:
+            leader[i] = leader[leader[i]]
+            i = leader[i]
+        return i
+
+    for at in range(0, sketches.shape[1], rows):
+        first: dict[bytes, int] = {}
+        for i, band in enumerate(np.ascontiguousarray(sketches[:, at:at + rows])):
+            j = first.setdefault(band.tobytes(), i)
+            a, b = find(i), find(j)
+            if a != b and (sketches[i] == sketches[j]).mean() >= least_equal:
+                leader[max(a, b)] = min(a, b)
+    return np.array([find(i) != i for i in range(len(leader))], bool)
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text of each group of near-copies with the same label. The sample's bound also bounds what is gathered here."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"h": b["h"], "toxic": b["toxic"], "sketch": [sketch(t).tobytes() for t in b["text"]]})
+
+    rows = sample.mapInPandas(run, "h bigint, toxic int, sketch binary").toPandas().sort_values("h")
+    copies: list[int] = []
+    for _, group in rows.groupby("toxic"):
+        sketches = np.frombuffer(b"".join(map(bytes, group["sketch"])), np.uint32).reshape(len(group), -1)
+        copies += group["h"][near_copies(sketches)].tolist()
+    if not copies:
+        return sample
+    return sample.join(F.broadcast(sample.sparkSession.createDataFrame(pd.DataFrame({"h": copies}), "h bigint")), "h", "left_anti")
+
+
 def _form_counts(sample: DataFrame) -> DataFrame:
     """How many toxic and clean documents of the sample hold each word form."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,7 +156,7 @@ def _form_counts(sample: DataFrame) -> DataFrame:
 def _settings(sample: DataFrame, forms: set[str]) -> DataFrame:
     """For each form, between how many different pairs of words it stands in the sample's toxic documents.
 
-    A word that a document and its edited copies share always stands in the same place.
+    A word of a passage that many documents quote always stands in the same place.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -132,7 +187,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, prior_docume
 
     At most ``max_rows`` labelled ids are used, chosen by hash; null texts and
     labels are skipped, and an id with several labels is toxic if one of them says so.
-    Equal texts count once, and words that only near-copies share do not count.
+    Equal texts count once, and so do near-copies with the same label. Words that
+    stand in fewer than three settings do not count.
     ``prior_documents`` is the weight of the prior and ``least_z`` the least standard
     score at which a word form leans to toxic documents. Without toxic or without
     clean rows nothing scores.
@@ -140,14 +196,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, prior_docume
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
               .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # The sample is small by its bound, so the documents' texts are not shuffled to find it.
-    sample = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .groupBy(F.xxhash64("text").alias("h")).agg(F.max_by("text", "doc_id").alias("text"),
-                                                         F.max("toxic").alias("toxic"))
-              .select("text", "toxic").persist())
+    texts = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .groupBy(F.xxhash64("text").alias("h")).agg(F.max_by("text", "doc_id").alias("text"),
+                                                        F.max("toxic").alias("toxic")).persist())
+    sample = _without_near_copies(texts)
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean_n, toxic_n = size.get(0, 0), size.get(1, 0)
     if not clean_n or not toxic_n:
-        sample.unpersist()
+        texts.unpersist()
         return ToxicityModel({}, loss, 1.0, 1e-9, intercept=-20.0 if not toxic_n else 0.0)
     prior = (F.col("clean") + F.col("toxic")) * (prior_documents / (clean_n + toxic_n))
     in_toxic, in_clean = F.col("toxic") + prior, F.col("clean") + prior
@@ -158,7 +214,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, prior_docume
                .select("form", "toxic", "odds", (in_clean / (clean_n + prior_documents)).alias("share")).toPandas())
     settings = _settings(sample, set(leaning["form"])).toPandas()
     leaning = leaning.merge(settings, "left", "form")
-    leaning = leaning[leaning["settings"].fillna(0) >= np.maximum(3, leaning["toxic"] / 2)]
+    leaning = leaning[leaning["settings"].fillna(0) >= 3]
     scores = dict(zip(leaning["form"], leaning["odds"], strict=True))
     # A form already covered by a scoring shorter beginning adds nothing to how often clean words score.
     covered = [any(f in scores for f in word_forms(w.rstrip("*"))[1:] if f != w) for w in leaning["form"]]
@@ -176,7 +232,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, prior_docume
                                 "toxic": b["toxic"]})
 
     known = sample.mapInPandas(evidence, "x double, toxic int").toPandas()
-    sample.unpersist()
+    texts.unpersist()
     return ToxicityModel(scores, loss, model.rate, model.start_rate,
                          *_logistic(known["x"].to_numpy(float), known["toxic"].to_numpy(float)))
 

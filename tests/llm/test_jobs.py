@@ -206,6 +206,23 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert rates[1] > 0.85 and rates[0] < 0.03
 
 
+# Made-up words stand for the insults and for everything else.
+def test_edited_copies_do_not_hide_the_words_they_share(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(800)]
+    insults = ["zzgrumpf", "wwschnorz", "vvklotzig"]
+
+    def text(bad):
+        return [*rng.choices(words, k=40), *(w for b in bad for w in (b, rng.choice(words)))]
+
+    copied = text(insults)
+    edited = [[rng.choice(words) if i < 40 and rng.random() < 0.04 else w for i, w in enumerate(copied)] for _ in range(500)]
+    rows = edited + [text(rng.sample(insults, 2)) for _ in range(60)] + [text([]) for _ in range(600)]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], DOCS)
+    model = toxicity.fit(docs, spark.createDataFrame([(i, int(i < 560)) for i in range(len(rows))], "doc_id long, toxic int"))
+    assert set(insults) <= set(model.scores) and not set(words) & set(model.scores)
+
+
 def test_maximal_segments():
     model = toxicity.ToxicityModel({"bad": 2.0, "awful": 5.0}, 1.0, 1.0, 0.01)
     words = "bad a a bad awful a a a a a a a bad".split()
