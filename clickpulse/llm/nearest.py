@@ -75,8 +75,9 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int =
             middle = q @ centres[at].T
             reach = np.linalg.norm(q, axis=1)[:, None] * radius * (1 + 1e-9) + 1e-3
             order = np.argsort(-(middle - reach), axis=1)
-            # The best scores are at least those of the cells with the highest lower bounds that hold k others.
-            enough = (np.cumsum(size[order], axis=1) >= k + 1)
+            # The best scores are at least those of the cells with the highest lower bounds that hold k others,
+            # even if all rows with the query's id are among theirs.
+            enough = (np.cumsum(size[order], axis=1) >= k + b["own"].to_numpy()[:, None])
             last = np.where(enough.any(1), enough.argmax(1), len(at) - 1)
             rows = np.arange(len(b))
             floor = np.where(enough.any(1), (middle - reach)[rows, order[rows, last]], -np.inf)
@@ -108,7 +109,8 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int =
     candidates = cells.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()),
                                                            block_of[F.col("cell")]).cast("int").alias("block"),
                               F.explode(F.sequence(F.lit(1), F.lit(max(1, query_groups)))).alias("queries"))
-    queries = cells.where("is_query").groupBy("vec_id").agg(F.min("v").alias("v")).mapInPandas(
+    queries = cells.groupBy("vec_id").agg(F.min(F.when(F.col("is_query"), F.col("v"))).alias("v"), F.count("*").alias("own")).where(
+        "v is not null").mapInPandas(
         send, "query_id bigint, v array<double>, cell int, block int").withColumn(
         "queries", (F.pmod(F.xxhash64("query_id"), F.lit(max(1, query_groups))) + 1).cast("int"))
     task = ("cell", "block", "queries")

@@ -143,6 +143,13 @@ def test_best_matches_equal_brute_force(spark):
     assert len(got) == 15 and nearest.best_matches(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_rows_with_the_id_of_a_query_do_not_bound_its_matches(spark):
+    rows = [(0, [1.0, 0.0])] * 6 + [(i, [0.5 - i / 100, 0.1 * i]) for i in range(1, 8)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.best_matches(frame, F.col("vec_id") == 0, pivots=13).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
 PAGE = """<html><head><title>t</title></head><body><nav><a href="/x">Menu</a></nav><div class="cookie-notice">Accept</div>
 <div class="post {i}"><h1>Head &amp; tail</h1><p>First <b>bold</b>ly<br>next<p>Second &eacute;<script>no("</p>")</script>
 <div class="comments">nice</div></div><footer>foot</footer></body></html>"""
