@@ -16,6 +16,7 @@ from clickpulse.llm import langid, toxicity
 from clickpulse.llm.common import is_held_out, read_table
 from clickpulse.llm.credentials import find_credentials
 from clickpulse.llm.decontamination import find_passages
+from clickpulse.llm.infilling import MIDDLE, PREFIX, fill_in_middle, part, restored
 from clickpulse.llm.nearest import best_matches
 from clickpulse.llm.packing import pack, token_pieces
 from clickpulse.llm.pages import extract_pages
@@ -99,3 +100,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = (F.col("n_bytes") - F.octet_length("kept")).cast("bigint")
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example: its form, the lengths of its parts, and digests of the example and of the text read back from it."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    output, form = F.col("output"), F.col("form")
+    lengths = [F.when(form != "plain", F.char_length(part(output, mark)).cast("bigint")).alias(name)
+               for mark, name in ((PREFIX, "prefix_chars"), (MIDDLE, "middle_chars"))]
+    return examples.select("doc_id", "n", "form", *lengths, F.sha2(output, 256).alias("output_sha256"),
+                           F.sha2(restored(output, form), 256).alias("restored_sha256"))
