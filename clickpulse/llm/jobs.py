@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm import langid, toxicity
 from clickpulse.llm.common import is_held_out, read_table
 from clickpulse.llm.credentials import find_credentials
+from clickpulse.llm.curve import pack_along_curve
 from clickpulse.llm.decontamination import find_passages
 from clickpulse.llm.infilling import MIDDLE, PREFIX, fill_in_middle, part, restored
 from clickpulse.llm.nearest import best_matches
@@ -110,3 +111,8 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
                for mark, name in ((PREFIX, "prefix_chars"), (MIDDLE, "middle_chars"))]
     return examples.select("doc_id", "n", "form", *lengths, F.sha2(output, 256).alias("output_sha256"),
                            F.sha2(restored(output, form), 256).alias("restored_sha256"))
+
+
+def related_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in sequences of up to 4096 tokens that hold related documents."""
+    return pack_along_curve(read_table(spark, data_dir, "documents", "doc_id", "text"), tokenizer_file())
