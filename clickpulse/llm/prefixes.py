@@ -83,8 +83,8 @@ def prefix_tree(conversations: DataFrame) -> DataFrame:
     paths = cut_lineage(paths)
     sequences = cut_lineage(paths.groupBy("sequence").agg(
         F.count("*").alias("n"), F.min("conv_id").alias("conv_id"), F.first("path").alias("path")))
-    steps = sequences.select("sequence", "n", "conv_id", F.element_at("path", -1)["words"].alias("total"), F.posexplode("path").alias("depth", "node"),
-                             F.col("path").alias("path"))
+    steps = sequences.select("sequence", "n", "conv_id", "path", F.element_at("path", -1)["words"].alias("total"),
+                             F.posexplode("path").alias("depth", "node"))
     before = F.get("path", F.greatest(F.col("depth") - 1, F.lit(0)))["words"]
     steps = steps.select("sequence", "n", "conv_id", "depth", F.col("node.key").alias("key"),
                          (F.col("total") - before).alias("following"), (F.col("node.words") - before).alias("words"))
@@ -96,10 +96,12 @@ def prefix_tree(conversations: DataFrame) -> DataFrame:
                                        F.sum(F.col("n") * F.col("following")).alias("spoken"))
     owners = leaf_steps.groupBy("key").agg(F.min("leaf").alias("owner"), F.count("*").alias("n_leaves"))
 
+    # Written out, so that the join below can split the way of a beginning that most conversations share.
+    shared = cut_lineage(weights.join(owners, "key"))
     # Counting a node only on the way to its first leaf counts it once.
     way = Window.partitionBy("leaf").orderBy("depth")
     owned = F.col("owner") == F.col("leaf")
-    ways = (leaf_steps.join(weights.join(owners, "key"), "key").select(
+    ways = (leaf_steps.join(shared, "key").select(
         "key", "depth", "conv_id", "n_convs", "n_leaves", "spoken", F.lag("conv_id").over(way).alias("parent_conv_id"),
         F.coalesce(F.lead(owned.cast("int")).over(way), F.lit(0)).alias("child"),
         F.sum(F.when(owned, F.col("words")).otherwise(0)).over(way.rowsBetween(0, Window.unboundedFollowing)).alias("distinct_words")))
