@@ -1,47 +1,67 @@
-"""JSON helpers: tolerant number fields and object detection.
-
-Message fields are parsed as strings so that both JSON numbers and quoted
-numbers arrive as text; strict patterns then decide what counts as a number.
-"""
+"""JSON helpers: one strict parse per message, and typed fields read from it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # An integer: optional minus sign and decimal digits, nothing else.
 INTEGER = r"^-?[0-9]+\z"
+# A whole number, also written with zeros after the point.
+WHOLE = r"^-?[0-9]+(?:\.0*)?\z"
 # A decimal number in JSON syntax, also accepted inside a string.
 NUMBER = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
 
 
-def parse_object(text: Column, fields: list[str]) -> Column:
-    """The named fields of a JSON object as strings; null unless the whole text is one object.
+def with_object(df: DataFrame, text: Column, fields: list[str], name: str = "json") -> DataFrame:
+    """Add column ``name``: the named fields of each text's JSON object as variants; null unless the whole text is one object.
 
-    The text is read as the only element of an array, where anything after the
-    object is a syntax error. Single quotes are not JSON.
+    The text is read as the first element of an array whose second one marks the
+    end, so anything after the object, a bracket too, makes it invalid. The parse
+    is the output of a generator: however many fields are read from it and how
+    often, each text is parsed once. Every row stays.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    return F.when(F.size(array) == 1, F.get(array, F.lit(0)))
+    schema = "array<struct<{}, _end boolean>>".format(", ".join(f"`{f}` variant" for f in fields))
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), schema,
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = df.select("*", F.explode(F.array(array)).alias(name))
+    closed = (F.size(name) == 2) & F.get(name, F.lit(1))["_end"]
+    element = F.get(name, F.lit(0))
+    return parsed.withColumn(name, F.when(closed & element.isNotNull(), F.struct(*[element[f].alias(f) for f in fields])))
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when the parsed text was a JSON object (not null, truncated, an array or a scalar)."""
-    return parsed.isNotNull()
+def _text(field: Column) -> Column:
+    return F.try_variant_get(field, "$", "string")
 
 
-def as_long(s: Column) -> Column:
-    """A whole JSON number, also written like ``1.5e3`` or ``7.0``, or a string holding one, as BIGINT.
+def _is_string(field: Column) -> Column:
+    return F.schema_of_variant(field) == "STRING"
 
-    Null if it is out of range or not whole. Fields are parsed as text, so a
-    number and a quoted number look the same here.
-    """
-    exact = F.when(s.rlike(NUMBER), s.try_cast("decimal(38,6)"))
-    return F.when(s.rlike(INTEGER), s.try_cast("bigint")).when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+def as_string(field: Column) -> Column:
+    """A JSON string; null for numbers, objects and anything else."""
+    return F.when(_is_string(field), _text(field))
+
+
+def long_value(text: Column) -> Column:
+    """Text holding a whole number, also written like ``1.5e3`` or ``7.0``, as BIGINT; null if it is out of range or not whole."""
+    double = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return (F.when(text.rlike(WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+            .when(text.rlike("[eE]") & (double == F.rint(double)), double.try_cast("bigint")))
+
+
+def as_long(field: Column) -> Column:
+    """A whole JSON number, or a string holding one, as BIGINT."""
+    return long_value(_text(field))
+
+
+def as_double(field: Column) -> Column:
+    """A JSON number, or a string holding one, as DOUBLE; null if it is too large."""
+    number = F.when(_text(field).rlike(NUMBER), _text(field).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def as_double(s: Column) -> Column:
-    """A JSON number or a string holding one, as DOUBLE."""
-    return F.when(s.rlike(NUMBER), s.try_cast("double"))
+def as_epoch(field: Column) -> Column:
+    """A whole JSON number, or a string of decimal digits, as BIGINT."""
+    return F.when(~_is_string(field) | _text(field).rlike(DIGITS), as_long(field))

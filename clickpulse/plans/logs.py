@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import base64_encode, decode_or_pass, looks_base64, printable_payload, utf8_text
-from clickpulse.functions.json import as_long, is_json_object, parse_object
+from clickpulse.functions.json import as_epoch, as_string, with_object
 from clickpulse.functions.time import calendar_ms, epoch_ms_to_day
 from clickpulse.functions.text import (ASCII_WHITESPACE, contains_flag as flag_expr, is_not_blank,
                                        split_nonempty, words)
@@ -231,10 +231,9 @@ def clean_clicks(raw: DataFrame, require: str = "all") -> DataFrame:
     ``'any'`` keeps records with either.
     """
     t = raw.select("partition", "offset", utf8_text(F.col("value")).alias("v")).where(prefilter(F.col("v")))
-    j = parse_object(F.col("v"), CLICK_FIELDS)
-    p = t.select("partition", "offset", j.alias("j")).where(is_json_object(F.col("j")))
-    p = p.select("partition", "offset", F.col("j.user_id").alias("user_id"), F.col("j.action").alias("action"),
-                 calendar_ms(as_long(F.col("j.timestamp"))).alias("ts_ms"))
+    p = with_object(t, F.col("v"), CLICK_FIELDS).where(F.col("json").isNotNull())
+    p = p.select("partition", "offset", as_string(F.col("json.user_id")).alias("user_id"),
+                 as_string(F.col("json.action")).alias("action"), as_epoch(F.col("json.timestamp")).alias("ts_ms"))
     u_ok = F.coalesce(F.col("user_id") != "", F.lit(False))
     a_ok = F.coalesce(F.col("action") != "", F.lit(False))
     p = p.where(u_ok & a_ok if require == "all" else u_ok | a_ok)
@@ -266,11 +265,10 @@ def click_log_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def bounded_lateness_audit(spark: SparkSession, data_dir: str, delay_ms: int = 30_000) -> DataFrame:
     """Click records that a 30-second bounded-disorder watermark per topic partition would call late."""
     raw = read_table(spark, data_dir, "click_messages", ["partition", "offset", "value"])
-    j = parse_object(utf8_text(F.col("value")), CLICK_FIELDS)
-    r = raw.select("partition", "offset", j.alias("j")).where(is_json_object(F.col("j")))
-    r = r.select("partition", "offset", calendar_ms(as_long(F.col("j.timestamp"))).alias("event_ms")) \
+    r = with_object(raw, utf8_text(F.col("value")), CLICK_FIELDS)
+    r = r.select("partition", "offset", as_epoch(F.col("json.timestamp")).alias("event_ms")) \
         .where(F.col("event_ms").isNotNull()).dropDuplicates(["partition", "offset"])
-    out = bounded_lateness(cut_lineage(r), ["partition"], ["offset"], "event_ms", delay_ms,
+    out = bounded_lateness(r, ["partition"], ["offset"], "event_ms", delay_ms,
                            F.floor(F.col("offset") / (1 << 16)))
     return out.select("partition", "offset", "event_ms", "watermark_ms", "is_late")
 
@@ -281,7 +279,7 @@ def late_click_report(spark: SparkSession, data_dir: str, delay_ms: int = 30_000
     Lateness is how far a late record's time lies below the watermark; the
     figures show how large a watermark delay would keep every record.
     """
-    audit = bounded_lateness_audit(spark, data_dir, delay_ms)
+    audit = bounded_lateness_audit(spark, data_dir, delay_ms).where(calendar_ms(F.col("event_ms")).isNotNull())
     behind = F.when(F.col("is_late"), F.col("watermark_ms") - F.col("event_ms"))
     return audit.groupBy("partition", epoch_ms_to_day(F.col("event_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if("is_late").alias("late"),

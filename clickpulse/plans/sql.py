@@ -35,7 +35,7 @@ def shop_views(spark: SparkSession, data_dir: str, streaming: bool = False) -> d
     behavior = ub.select("user_id", "item_id", "category_id", "behavior",
                          F.timestamp_seconds("ts_s").alias("ts"))
     click_rows = clicks(click_raw) if not streaming else clicks(click_raw.dropDuplicates(["partition", "offset"]))
-    order_rows = orders(order_raw, ("user_id", "price", "ts_ms"))
+    order_rows = orders(order_raw, ("user_id", "price", "ts_ms"), dated=True)
     return {
         "behavior_events": behavior,
         "click_events": click_rows.select("user_id", "action", F.timestamp_millis("ts_ms").alias("ts")),

@@ -8,13 +8,12 @@ keeps the shuffle to the few typed columns a job needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import utf8_text
-from clickpulse.functions.json import as_double, as_long, is_json_object, parse_object
+from clickpulse.functions.json import as_double, as_epoch, as_long, as_string, with_object
 from clickpulse.functions.time import calendar_ms
-from clickpulse.session import cut_lineage
 from clickpulse.sources.tables import read_table
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -45,24 +44,25 @@ def drop_redeliveries(records: DataFrame, id_cols: list[str] | None = None) -> D
 def click_json(records: DataFrame) -> DataFrame:
     """Click records decoded from JSON values, with ``is_object`` telling objects from other text.
 
-    Columns: partition, offset, ts, is_object, user_id (raw string), action,
-    ts_ms (``timestamp`` as a JSON integer or a string of digits).
+    Columns: partition, offset, ts, is_object, user_id and action (JSON strings
+    only), ts_ms (``timestamp`` as a JSON number or a string of digits).
     """
-    j = parse_object(utf8_text(F.col("value")), CLICK_FIELDS)
-    return records.select(
-        "partition", "offset", "ts",
-        F.coalesce(is_json_object(j), F.lit(False)).alias("is_object"),
-        j["user_id"].alias("user_id"),
-        j["action"].alias("action"),
-        calendar_ms(as_long(j["timestamp"])).alias("ts_ms"),
-    )
+    parsed = with_object(records.select("partition", "offset", "ts", "value"), utf8_text(F.col("value")), CLICK_FIELDS)
+    return parsed.select(
+        "partition", "offset", "ts", F.col("json").isNotNull().alias("is_object"),
+        as_string(F.col("json.user_id")).alias("user_id"), as_string(F.col("json.action")).alias("action"),
+        as_epoch(F.col("json.timestamp")).alias("ts_ms"))
+
+
+def dated_clicks(records: DataFrame) -> DataFrame:
+    """Click records whose value is a JSON object with a timestamp that a date can show; redeliveries included."""
+    usable = F.col("is_object") & calendar_ms(F.col("ts_ms")).isNotNull()
+    return click_json(records).where(usable).drop("is_object")
 
 
 def clicks(records: DataFrame) -> DataFrame:
-    """Distinct click records whose value is a JSON object with a usable timestamp."""
-    return drop_redeliveries(
-        click_json(records).where(F.col("is_object") & F.col("ts_ms").isNotNull()).drop("is_object"),
-        ["partition", "offset"])
+    """Distinct click records whose value is a JSON object with a timestamp that a date can show."""
+    return drop_redeliveries(dated_clicks(records), ["partition", "offset"])
 
 
 def order_json(records: DataFrame) -> DataFrame:
@@ -71,40 +71,31 @@ def order_json(records: DataFrame) -> DataFrame:
     ``error`` is 'null' for a null value, 'json' when the value is not a JSON
     object, else null. Number fields accept JSON numbers and quoted numbers.
     """
-    text = utf8_text(F.col("value"))
-    j = parse_object(text, ORDER_FIELDS)
-    ok = F.coalesce(is_json_object(j), F.lit(False))
-    err = F.when(F.col("value").isNull(), F.lit("null")).when(~ok, F.lit("json"))
-
-    def field(c: Column) -> Column:
-        return F.when(ok, c)
-
-    return records.select(
+    parsed = with_object(records.select("partition", "offset", "ts", "value"), utf8_text(F.col("value")), ORDER_FIELDS)
+    return parsed.select(
         "partition", "offset", "ts",
-        field(as_long(j["userId"])).alias("user_id"),
-        field(as_long(j["itemId"])).alias("item_id"),
-        field(j["citeName"]).alias("city"),
-        field(as_double(j["price"])).alias("price"),
-        field(calendar_ms(as_long(j["timeStamp"]))).alias("ts_ms"),
-        err.alias("error"),
-    )
+        as_long(F.col("json.userId")).alias("user_id"),
+        as_long(F.col("json.itemId")).alias("item_id"),
+        as_string(F.col("json.citeName")).alias("city"),
+        as_double(F.col("json.price")).alias("price"),
+        as_long(F.col("json.timeStamp")).alias("ts_ms"),
+        F.when(F.col("value").isNull(), "null").when(F.col("json").isNull(), "json").alias("error"))
 
 
-def orders(records: DataFrame, require: tuple[str, ...] = ("user_id", "price", "ts_ms")) -> DataFrame:
-    """Distinct, decodable orders that carry every field in ``require``."""
+def orders(records: DataFrame, require: tuple[str, ...] = ("user_id", "price", "ts_ms"), dated: bool = False) -> DataFrame:
+    """Distinct, decodable orders that carry every field in ``require``; with ``dated``, also a time that a date can show."""
     cond = F.col("error").isNull()
     for c in require:
         cond = cond & F.col(c).isNotNull()
+    if dated:
+        cond = cond & calendar_ms(F.col("ts_ms")).isNotNull()
     return drop_redeliveries(order_json(records).where(cond).drop("error"), ["partition", "offset"])
 
 
-def read_orders(spark: SparkSession, data_dir: str, require: tuple[str, ...], reused: bool = False) -> DataFrame:
-    """Distinct decodable orders from the ``order_messages`` table that carry every field in ``require``.
-
-    With ``reused`` the decoded rows are checkpointed, for plans that read them in several branches.
-    """
-    o = orders(read_table(spark, data_dir, "order_messages", ["topic", "partition", "offset", "value", "ts"]), require)
-    return cut_lineage(o.drop("ts")) if reused else o
+def read_orders(spark: SparkSession, data_dir: str, require: tuple[str, ...], dated: bool = False) -> DataFrame:
+    """Distinct decodable orders from the ``order_messages`` table that carry every field in ``require``."""
+    records = read_table(spark, data_dir, "order_messages", ["topic", "partition", "offset", "value", "ts"])
+    return orders(records, require, dated).drop("ts")
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickpulse.functions.money import exact_sum
 from clickpulse.functions.time import format_epoch_ms
 from clickpulse.operators.ranking import top_n
 from clickpulse.sinks.stores import hash_set
@@ -72,20 +73,20 @@ def windowed_spend(order_records: DataFrame, size: str = "600 seconds", slide: s
     o = order_records.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
     o = o.dropDuplicates(["partition", "offset", "event_time"])
     return (o.groupBy(F.window("event_time", size, slide), "user_id")
-            .agg(F.sum(F.col("price").cast("decimal(24,6)")).alias("total")))
+            .agg(exact_sum(F.col("price")).alias("total")))
 
 
 def rank_spenders(closed: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` users of each closed window, by total then user id."""
     ranked = top_n(closed.select(F.col("window.end").alias("window_end"), "user_id", "total"),
                    ["window_end"], [F.col("total").desc(), F.col("user_id").asc()], n)
-    return ranked.select("window_end", "user_id", F.col("total").cast("double").alias("total"), "rn")
+    return ranked.select("window_end", "user_id", "total", "rn")
 
 
 def start_top_spenders(records: DataFrame, store_url: str, checkpoint: str, trigger: str | None = None,
                        n: int = 10) -> StreamingQuery:
     """Rank closed windows and HSET ``top_spenders:<window end, epoch ms>`` field ``rn`` to ``user_id:total``."""
-    decoded = orders(records.select("topic", "partition", "offset", "value", "ts"), ("user_id", "price", "ts_ms"))
+    decoded = orders(records.select("topic", "partition", "offset", "value", "ts"), ("user_id", "price", "ts_ms"), dated=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ranked = rank_spenders(batch, n)

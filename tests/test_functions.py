@@ -8,10 +8,11 @@ import re
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from clickpulse.functions.json import as_double, as_long, parse_object
+from clickpulse.functions.json import as_double, as_epoch, as_long, as_string, with_object
+from clickpulse.functions.money import exact_sum
 from clickpulse.functions.text import contains_flag, is_not_blank
 from clickpulse.functions.time import epoch_ms_to_day, format_epoch_ms, reformat_datetime_text
-from clickpulse.plans import logs
+from clickpulse.plans import leaderboards, logs
 from clickpulse.plans import sql as sql_plans
 from clickpulse.sources.lines import fields, parse_delimited, parse_view_lines
 
@@ -122,19 +123,36 @@ def test_view_line_errors(spark):
     assert got == {1: None, 2: "fields", 3: "number", 4: "number", 5: "number", 6: "number", 7: None, 8: "fields"}
 
 
-def test_json_numbers(spark):
-    df = spark.createDataFrame([("12",), (" 12",), ("1.5",), ("-3",), ("1e3",), ("x",), (None,), ("7.0",)], "s string")
-    got = [(r[0], r[1]) for r in df.select(as_long(F.col("s")), as_double(F.col("s"))).collect()]
-    assert got == [(12, 12.0), (None, None), (None, 1.5), (-3, -3.0), (1000, 1000.0), (None, None), (None, None), (7, 7.0)]
+# Made-up fields, as numbers, as text and as something else.
+def test_json_fields_keep_their_types(spark):
+    expected = {"12": (None, 12, 12.0, 12), '"12"': ("12", 12, 12.0, 12), '" 12"': (" 12", None, None, None), "1.5": (None, None, 1.5, None),
+              '"-3"': ("-3", -3, -3.0, None), "-3": (None, -3, -3.0, -3), "1e3": (None, 1000, 1000.0, 1000), '"1.7e3"': ("1.7e3", 1700, 1700.0, None),
+              "7.0": (None, 7, 7.0, 7), "1.00000001": (None, None, 1.00000001, None), '"x"': ("x", None, None, None), '""': ("", None, None, None),
+              "null": (None,) * 4, "true": (None,) * 4, '{"a": 1}': (None,) * 4, "[1]": (None,) * 4, "1e400": (None,) * 4,
+              "9007199254740993": (None, 9007199254740993, 9007199254740992.0, 9007199254740993), '"99999999999999999999"': ("99999999999999999999", None, 1e20, None)}
+    df = with_object(spark.createDataFrame([(f'{{"f": {t}}}',) for t in expected], "t string"), F.col("t"), ["f"])
+    read = df.select("t", *[f(F.col("json.f")) for f in (as_string, as_long, as_double, as_epoch)])
+    assert {r[0][6:-1]: tuple(r)[1:] for r in read.collect()} == expected
 
 
 # Made-up records, most of them deliberately malformed.
 def test_only_whole_json_objects_are_parsed(spark):
-    texts = ['{"a": "x", "b": 1}', "{'a': 'x'}", '{"a": "x"} y', '{"a": "x"}{}', '{"a": "x"}, {"a": "y"}', '{"a": "x"', "[1]", "5", "", None,
-             ' {"b": {"c": 1}} ', "{}"]
-    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_object(F.col("t"), ["a", "b"]).alias("p"))
-    got = [tuple(r["p"]) if r["p"] else None for r in parsed.collect()]
-    assert got == [("x", "1"), *[None] * 9, (None, '{"c":1}'), (None, None)]
+    texts = ['{"a": "x", "b": 1}', "{'a': 'x'}", '{"a": "x"} y', '{"a": "x"}{}', '{"a": "x"}, {"a": "y"}', '{"a": "x"', "[1]", "5", "null", "", None,
+             '{"a": "x"}]', '{"a": "x"}], [{"a": "y"}', '{"a": NaN}', '{"a": "x",}', ' {"b": "y"} ', "{}"]
+    parsed = with_object(spark.createDataFrame([(t,) for t in texts], "t string"), F.col("t"), ["a", "b"])
+    got = parsed.select(F.col("json").isNotNull(), as_string(F.col("json.a")), as_string(F.col("json.b"))).collect()
+    assert [tuple(r) for r in got] == [(True, "x", None), *[(False, None, None)] * 14, (True, None, "y"), (True, None, None)]
+
+
+def test_each_order_message_is_parsed_once(spark, small_dir):
+    plan = leaderboards.top_spenders(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_sums_are_exact_and_take_any_amount(spark):
+    rows = [(1, 0.1), (1, 0.2), (1, 0.3), (2, 0.6), (3, 1e20), (3, 1e20), (4, 0.0000004), (4, 0.0000001), (5, 1e-30), (5, 2.5), (6, -7.25)]
+    sums = spark.createDataFrame(rows, "k int, price double").groupBy("k").agg(exact_sum(F.col("price")).alias("total"))
+    assert dict(map(tuple, sums.collect())) == {1: 0.6, 2: 0.6, 3: 2e20, 4: 0.0000005, 5: 2.5, 6: -7.25}
 
 
 def test_parse_delimited_types_and_errors(spark):
