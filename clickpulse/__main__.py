@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from clickpulse.plans import behavior, events, leaderboards, logs, orders, sql, traffic
+from clickpulse.plans import behavior, customers, events, leaderboards, logs, orders, sql, traffic
 
 # Every batch job, by name.
 JOBS = {
@@ -37,11 +37,13 @@ JOBS = {
         logs.word_upper_store, logs.encode_payloads, logs.decode_payloads, logs.extract_printable_payloads,
         logs.view_line_parsing, logs.product_view_counts, logs.ascending_time_audit, logs.marker_lateness_audit,
         logs.message_envelope_decode, logs.click_prefilter, logs.click_log_cleaning, logs.bounded_lateness_audit,
-        logs.late_click_report,
+        logs.late_click_report, logs.topic_loss_report,
         events.epoch_to_day, events.format_event_time, events.login_json_encode, events.login_first_in_window,
         events.login_failure_alerts, events.unpaid_orders, events.frequent_transactions,
         events.frequent_transaction_matches, events.count_window_average, events.first_sighting_flags,
-        events.login_pairs_join, events.repeated_item_views,
+        events.login_pairs_join, events.repeated_item_views, events.risky_payments,
+        customers.order_attribution, customers.visitor_sessions, customers.customer_rfm, customers.visitor_retention,
+        customers.category_affinity,
         sql.sql_over_views, sql.sql_functions,
     ]
 }

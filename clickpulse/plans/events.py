@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import epoch_ms_to_day, format_epoch_ms
-from clickpulse.operators.joins import interval_join
+from clickpulse.operators.joins import interval_join, latest_within
+from clickpulse.operators.running import adjacent
 from clickpulse.operators.sequences import (adjacent_pairs, dense_run_matches, dense_runs, expiring_pairs,
                                             next_event_status, restart_runs)
+from clickpulse.session import cut_lineage
 from clickpulse.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -68,6 +70,29 @@ def login_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_pairs(logins(spark, data_dir))
 
 
+def risky_logins(l: DataFrame, within_ms: int = 5000) -> DataFrame:
+    """Successful logins right after two failed ones less than ``within_ms`` apart; nothing else of the user lies between."""
+    order = ["ts_ms", "event_id"]
+    l = adjacent(l, ["user_id"], order, ["outcome", "ts_ms"], ms_bucket(), "prev", "before")
+    second = (F.col("outcome") == "fail") & (F.col("before.outcome") == "fail") & (F.col("ts_ms") - F.col("before.ts_ms") < within_ms)
+    l = adjacent(l.withColumn("second", F.coalesce(second, F.lit(False))), ["user_id"], order, ["second"], ms_bucket(), "prev", "attempt")
+    return l.where((F.col("outcome") == "success") & F.col("attempt.second")).select("user_id", "event_id", "ts_ms")
+
+
+def risky_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments in the 24 hours after a login that succeeded right after rapid failed attempts, with the latest such login."""
+    risky = risky_logins(logins(spark, data_dir)).select(
+        "user_id", F.col("event_id").alias("login_event_id"), F.col("ts_ms").alias("login_ts_ms"))
+    payments = read_table(spark, data_dir, "pay_events").where(F.col("action") == "pay")
+    # Few logins are risky, so few users' payments need to be put in order.
+    risky = cut_lineage(risky)
+    payments = payments.join(risky.select("user_id").distinct(), "user_id", "left_semi")
+    found = latest_within(payments, risky, ["user_id"], ["event_id"], "ts_ms", "login_ts_ms", DAY_MS, HOUR_MS, ["login_event_id"])
+    return found.where("matches > 0").select(
+        F.col("event_id").alias("payment_event_id"), "user_id", F.col("ts_ms").alias("payment_ts_ms"),
+        F.col("latest.login_event_id").alias("login_event_id"), F.col("latest.login_ts_ms").alias("login_ts_ms"))
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """One printable alert per match: id and message."""
     msg = F.format_string("user %d failed to log in twice within %d ms (events %d, %d)", F.col("user_id"),
@@ -247,3 +272,13 @@ FROM (SELECT *, lead(ts_s) OVER w AS n_ts, lead(item_id) OVER w AS n_item, lead(
                    behavior NULLS FIRST))
 WHERE behavior = 'pv' AND item_id = 880001 AND n_beh = 'pv' AND n_item = 880001 AND n_ts - ts_s < 600
 """
+
+RISKY_PAYMENTS_SQL = """
+WITH l AS (SELECT *, lag(outcome, 1) OVER w AS o1, lag(outcome, 2) OVER w AS o2, lag(ts_ms, 1) OVER w AS t1, lag(ts_ms, 2) OVER w AS t2
+           FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, event_id)),
+r AS (SELECT * FROM l WHERE outcome = 'success' AND o1 = 'fail' AND o2 = 'fail' AND t1 - t2 < 5000)
+SELECT p.event_id AS payment_event_id, p.user_id, p.ts_ms AS payment_ts_ms,
+       last(r.event_id ORDER BY r.ts_ms, r.event_id) AS login_event_id, max(r.ts_ms) AS login_ts_ms
+FROM pay_events p JOIN r ON r.user_id = p.user_id AND p.ts_ms - r.ts_ms BETWEEN 0 AND 86399999
+WHERE p.action = 'pay' GROUP BY 1, 2, 3
+"""

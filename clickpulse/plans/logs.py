@@ -12,6 +12,7 @@ from clickpulse.functions.text import (ASCII_WHITESPACE, contains_flag as flag_e
                                        split_nonempty, words)
 from clickpulse.operators.audits import ascending_violations, bounded_lateness, marker_progress
 from clickpulse.operators.joins import prefix_with_list
+from clickpulse.operators.islands import offset_runs
 from clickpulse.operators.metrics import observe_counts, observe_named
 from clickpulse.operators.running import running
 from clickpulse.operators.windows import count, sliding_window_agg
@@ -211,6 +212,14 @@ def message_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_envelope(both)
 
 
+def topic_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of offsets per topic partition, with the offsets lost before each and the records delivered again."""
+    both = [read_table(spark, data_dir, t, ["topic", "partition", "offset"]) for t in ("click_messages", "order_messages")]
+    runs = offset_runs(both[0].unionByName(both[1]), ["topic", "partition"], "offset")
+    return runs.select("topic", "partition", F.col("first").alias("first_offset"), F.col("last").alias("last_offset"),
+                       "missing_before", F.col("repeats").alias("redeliveries"))
+
+
 def prefilter(value_text: F.Column) -> F.Column:
     """Cheap test before JSON parsing: contains 'CLICK', starts with '{', ends with '}'."""
     return F.coalesce(value_text.contains("CLICK") & value_text.startswith("{") & value_text.endswith("}"),
@@ -418,3 +427,16 @@ LATE_CLICK_REPORT_SQL = BOUNDED_LATENESS_AUDIT_SQL.replace(
        count(*) AS records, count(*) FILTER (WHERE event_ms < watermark_ms) AS late,
        max(CASE WHEN event_ms < watermark_ms THEN watermark_ms - event_ms END) AS max_late_ms
 FROM w GROUP BY 1, 2""")
+
+TOPIC_LOSS_REPORT_SQL = """
+WITH m AS (SELECT topic, "partition", "offset" AS o, count(*) AS n
+           FROM (SELECT topic, "partition", "offset" FROM click_messages UNION ALL SELECT topic, "partition", "offset" FROM order_messages)
+           GROUP BY 1, 2, 3),
+i AS (SELECT *, o - row_number() OVER (PARTITION BY topic, "partition" ORDER BY o) AS island FROM m),
+r AS (SELECT topic, "partition", min(o) AS first_offset, max(o) AS last_offset, sum(n) - count(*) AS redeliveries FROM i
+      GROUP BY topic, "partition", island)
+SELECT topic, "partition", first_offset, last_offset,
+       coalesce(first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1, 0) AS missing_before,
+       CAST(redeliveries AS BIGINT) AS redeliveries
+FROM r
+"""
