@@ -52,28 +52,29 @@ def bloom_size(capacity: int, fpp: float) -> tuple[int, int]:
     return bits, hashes
 
 
-def bloom_first_sightings(df: DataFrame, keys: list[str], value: str, order: Column,
-                          capacity: int = 10_000_000, fpp: float = 0.03) -> DataFrame:
-    """Count values a per-key Bloom filter had not seen, processing rows in ``order``.
-
-    A row is new exactly when it is the first, in ``order``, to set at least
-    one of its filter bits. So each row's bit positions are exploded, the
-    earliest row per ``(key, bit)`` is found, and rows that are earliest for
-    some bit are counted. ``order`` must identify the value (rows with equal
-    order are one sighting), as a user id does. Bits spread a hot key across tasks, and the result
-    equals a sequential filter's. It can only undercount: a value whose bits
-    were all set by earlier values is missed.
+def bloom_first_sightings(df: DataFrame, keys: list[str], value: str, capacity: int = 10_000_000, fpp: float = 0.03,
+                          block_bits: int = 4096) -> DataFrame:
+    """Count the values that a per-key Bloom filter had not seen, fed in ascending order (column ``n``).
+
+    The filter is blocked: a value's bits all lie in one block, chosen by its hash.
+    So each different value is shuffled once, to its block, and the blocks of a hot
+    key are filled by many tasks. A value is new exactly when it is the first to set
+    at least one of its bits, so the earliest value per bit is found and the
+    different ones among these are counted, as a sequential filter would. It can
+    only undercount: a value whose bits were all set by earlier ones is missed.
     """
     bits, hashes = bloom_size(capacity, fpp)
-    # Double hashing, kept below the bit count so that no step can overflow; a plain array of k
-    # expressions stays inside whole-stage code generation.
-    h1 = F.pmod(F.xxhash64(F.col(value)), F.lit(bits))
-    h2 = F.pmod(F.xxhash64(F.col(value), F.lit("bloom-second-hash")), F.lit(bits))
-    positions = F.array(*[F.pmod(h1 + F.lit(i) * h2, F.lit(bits)) for i in range(hashes)])
-    rows = df.select(*keys, order.alias("_order"), positions.alias("_bits")).dropDuplicates([*keys, "_order"])
-    exploded = rows.select(*keys, "_order", F.explode(F.array_distinct("_bits")).alias("_bit"))
-    first = exploded.groupBy(*keys, "_bit").agg(F.min("_order").alias("_order"))
-    return first.groupBy(*keys).agg(F.count_distinct("_order").alias("n"))
+    block = F.pmod(F.xxhash64(F.col(value)), F.lit(-(-bits // block_bits)))
+    values = (df.where(F.col(value).isNotNull()).groupBy(*keys, block.alias("_block"))
+              .agg(F.collect_set(value).alias("_values")).select(*keys, "_block", F.explode("_values").alias("_value")))
+    # Double hashing within the block; a second step that is odd reaches every bit.
+    h = F.xxhash64("_value", F.lit("bits"))
+    start, step = F.pmod(h, F.lit(block_bits)), F.pmod(F.shiftright(h, 20), F.lit(block_bits // 2)) * 2 + 1
+    positions = F.array(*[F.pmod(start + i * step, F.lit(block_bits)) for i in range(hashes)])
+    first = values.select(*keys, "_block", "_value", F.explode(positions).alias("_bit")).groupBy(*keys, "_block", "_bit").agg(
+        F.min("_value").alias("_value"))
+    new = first.groupBy(*keys, "_block", "_value").agg(F.lit(1).alias("_new"))
+    return new.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_n")).groupBy(*keys).agg(F.sum("_n").alias("n"))
 
 
 def bucketed_distinct(df: DataFrame, keys: list[str], ids: Column, buckets: int = 1024) -> DataFrame:

@@ -50,7 +50,7 @@ def distinct_item_users_hll(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_category_users_bloom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per category counted through a Bloom filter for 10 million values at 3%."""
     ub = behavior(spark, data_dir, ["user_id", "category_id"]).where(F.col("category_id").isNotNull())
-    return bloom_first_sightings(ub, ["category_id"], "user_id", F.col("user_id"))
+    return bloom_first_sightings(ub, ["category_id"], "user_id")
 
 
 def daily_uv_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,11 +39,23 @@ def test_bloom_never_overcounts(spark, small_dir, odd_dir):
 
 def test_tiny_bloom_filter_undercounts(spark):
     df = spark.createDataFrame([(1, i) for i in range(200)], "k int, v long")
-    got = bloom_first_sightings(df, ["k"], "v", F.col("v"), capacity=10, fpp=0.5).collect()[0]["n"]
+    got = bloom_first_sightings(df, ["k"], "v", capacity=10, fpp=0.5, block_bits=64).collect()[0]["n"]
     assert 0 < got < 200
     assert bloom_size(10_000_000, 0.03) == (72984408, 5)
 
 
+def test_full_bloom_filter_keeps_its_error_bound(spark):
+    df = spark.range(60_000).selectExpr("id % 2 AS k", "id div 3 AS v")
+    got = {r["k"]: r["n"] for r in bloom_first_sightings(df, ["k"], "v", capacity=20_000, fpp=0.03).collect()}
+    assert all(0.97 * 20_000 <= n < 20_000 for n in got.values()) and len(got) == 2
+
+
+def test_bloom_count_shuffles_each_value_once(spark):
+    df = spark.range(10).selectExpr("id % 2 AS k", "id AS v")
+    plan = bloom_first_sightings(df, ["k"], "v")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_bitmaps_merge_exactly(spark):
     ids = [-70000, -5, 0, 1, 32768, 32769, 10**12, 10**12, 5, 5]
     df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(ids)], "part int, v long")

@@ -127,4 +127,4 @@ def test_operators_accept_empty_input(spark):
     assert top_n(empty, ["k"], [F.col("v").desc()], 3).count() == 0
     assert exact_distinct_bitmap(empty, ["k"], "v").count() == 0
     assert hll_estimate(hll_sketches(empty, ["k"], "v"), ["k"]).count() == 0
-    assert bloom_first_sightings(empty, ["k"], "v", F.col("v")).count() == 0
+    assert bloom_first_sightings(empty, ["k"], "v").count() == 0
