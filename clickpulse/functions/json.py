@@ -14,8 +14,18 @@ NUMBER = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 DIGITS = r"^[0-9]+\z"
 
 
+def select_once(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """``df.select(*columns)``, where no expression is computed again for a filter or another use of its column.
+
+    The columns are the output of a generator, which the optimizer doesn't copy expressions out of.
+    """
+    return df.select(F.explode(F.array(F.struct(*columns))).alias("_row")).select("_row.*")
+
+
 def with_object(df: DataFrame, text: Column, fields: list[str], name: str = "json") -> DataFrame:
-    """Add column ``name``: the named fields of each text's JSON object as variants; null unless the whole text is one object.
+    """Add column ``name``: the named fields of each text's JSON object, as text and whether it was quoted.
+
+    The column is null unless the whole text is one object.
 
     The text is read as the first element of an array whose second one marks the
     end, so anything after the object, a bracket too, makes it invalid. The parse
@@ -28,20 +38,15 @@ def with_object(df: DataFrame, text: Column, fields: list[str], name: str = "jso
     parsed = df.select("*", F.explode(F.array(array)).alias(name))
     closed = (F.size(name) == 2) & F.get(name, F.lit(1))["_end"]
     element = F.get(name, F.lit(0))
-    return parsed.withColumn(name, F.when(closed & element.isNotNull(), F.struct(*[element[f].alias(f) for f in fields])))
-
-
-def _text(field: Column) -> Column:
-    return F.try_variant_get(field, "$", "string")
-
-
-def _is_string(field: Column) -> Column:
-    return F.schema_of_variant(field) == "STRING"
+    read = [F.struct(F.try_variant_get(element[f], "$", "string").alias("text"),
+                     (F.schema_of_variant(element[f]) == "STRING").alias("quoted")).alias(f) for f in fields]
+    value = F.when(closed & element.isNotNull(), F.struct(*read))
+    return parsed.select(*df.columns, F.explode(F.array(value)).alias(name))
 
 
 def as_string(field: Column) -> Column:
     """A JSON string; null for numbers, objects and anything else."""
-    return F.when(_is_string(field), _text(field))
+    return F.when(field["quoted"], field["text"])
 
 
 def long_value(text: Column) -> Column:
@@ -53,15 +58,15 @@ def long_value(text: Column) -> Column:
 
 def as_long(field: Column) -> Column:
     """A whole JSON number, or a string holding one, as BIGINT."""
-    return long_value(_text(field))
+    return long_value(field["text"])
 
 
 def as_double(field: Column) -> Column:
     """A JSON number, or a string holding one, as DOUBLE; null if it is too large."""
-    number = F.when(_text(field).rlike(NUMBER), _text(field).try_cast("double"))
+    number = F.when(field["text"].rlike(NUMBER), field["text"].try_cast("double"))
     return F.when(F.abs(number) < float("inf"), number)
 
 
 def as_epoch(field: Column) -> Column:
     """A whole JSON number, or a string of decimal digits, as BIGINT."""
-    return F.when(~_is_string(field) | _text(field).rlike(DIGITS), as_long(field))
+    return F.when(~field["quoted"] | field["text"].rlike(DIGITS), as_long(field))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.codec import utf8_text
-from clickpulse.functions.json import as_double, as_epoch, as_long, as_string, with_object
+from clickpulse.functions.json import as_double, as_epoch, as_long, as_string, select_once, with_object
 from clickpulse.functions.time import calendar_ms
 from clickpulse.sources.tables import read_table
 
@@ -48,8 +48,8 @@ def click_json(records: DataFrame) -> DataFrame:
     only), ts_ms (``timestamp`` as a JSON number or a string of digits).
     """
     parsed = with_object(records.select("partition", "offset", "ts", "value"), utf8_text(F.col("value")), CLICK_FIELDS)
-    return parsed.select(
-        "partition", "offset", "ts", F.col("json").isNotNull().alias("is_object"),
+    return select_once(
+        parsed, "partition", "offset", "ts", F.col("json").isNotNull().alias("is_object"),
         as_string(F.col("json.user_id")).alias("user_id"), as_string(F.col("json.action")).alias("action"),
         as_epoch(F.col("json.timestamp")).alias("ts_ms"))
 
@@ -72,8 +72,8 @@ def order_json(records: DataFrame) -> DataFrame:
     object, else null. Number fields accept JSON numbers and quoted numbers.
     """
     parsed = with_object(records.select("partition", "offset", "ts", "value"), utf8_text(F.col("value")), ORDER_FIELDS)
-    return parsed.select(
-        "partition", "offset", "ts",
+    return select_once(
+        parsed, "partition", "offset", "ts",
         as_long(F.col("json.userId")).alias("user_id"),
         as_long(F.col("json.itemId")).alias("item_id"),
         as_string(F.col("json.citeName")).alias("city"),

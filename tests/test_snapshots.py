@@ -45,12 +45,25 @@ def test_snapshots_match_simulation(spark):
         ts = rnd.choice([rnd.randint(0, 180_000), 60_000 + rnd.randint(0, 2_000)])
         rows.append((key, ts, i, rnd.choice([None, "u1", "u2", str(rnd.randint(0, 50))])))
     df = spark.createDataFrame(rows, "key string, ts_ms long, tie long, user string")
-    got = sorted(tuple(r) for r in
-                 count_or_time_snapshots(df, "key", "ts_ms", "tie", "user", 60_000, count=25, wait_ms=10_000).collect())
-    assert got == simulate(rows, 60_000, 25, 10_000)
+    for block_rows in (16_384, 30, 25):
+        got = sorted(tuple(r) for r in count_or_time_snapshots(
+            df, "key", "ts_ms", "tie", "user", 60_000, count=25, wait_ms=10_000, block_rows=block_rows).collect())
+        assert got == simulate(rows, 60_000, 25, 10_000)
     assert {r[4] for r in got} == {"count", "time", "end"}
 
 
+# Made-up clicks of one action in one minute, some of them sparse, so that either trigger may fire across a block's border.
+def test_one_busy_minute_in_many_blocks_equals_the_simulation(spark):
+    rnd = random.Random(11)
+    times = sorted(rnd.choice([rnd.randint(0, 59_999), rnd.randint(20_000, 21_000)]) for _ in range(1500))
+    rows = [("CLICK", t, i, str(rnd.randint(0, 300))) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "key string, ts_ms long, tie long, user string")
+    for count, wait_ms in ((7, 150), (3, 20), (40, 2_000)):
+        got = sorted(tuple(r) for r in count_or_time_snapshots(
+            df, "key", "ts_ms", "tie", "user", 60_000, count, wait_ms, block_rows=50).collect())
+        assert got == simulate(rows, 60_000, count, wait_ms)
+
+
 def test_snapshot_job_ends_every_window_with_its_totals(spark, small_dir):
     snaps = traffic.count_or_time_snapshots(spark, small_dir)
     ends = snaps.where("reason = 'end'")
