@@ -282,6 +282,19 @@ def test_keys_are_found_among_many_slugs(spark):
     assert sum(i < 300 for i in ids) >= 298 and sum(i >= 300 for i in ids) <= 3
 
 
+# The keys are generated for the test.
+def test_keys_of_every_alphabet_are_found_but_not_words_run_together():
+    rng = random.Random(9)
+    small, figures = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for letters in (small, small.upper(), small + small.upper()):
+        for symbols in (letters, letters + figures):
+            for length in (20, 32, 64):
+                keys = ["".join(rng.choices(symbols, k=length)) for _ in range(200)]
+                assert sum(bool(credentials._find(f"see {key} here")) for key in keys) >= 188
+    words = "how to make the best bread at home with seven simple recipes from our readers kitchen garden summer".split()
+    assert sum(bool(credentials._find("".join(rng.choices(words, k=8)))) for _ in range(1000)) <= 20
+
+
 def test_edited_passages_are_found_and_clean_texts_left_alone(spark, small_dir):
     rng = random.Random(6)
     items = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).select("item_id", "text")
