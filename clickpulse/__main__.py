@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from clickpulse.plans import behavior, customers, events, leaderboards, logs, orders, sql, traffic
+from clickpulse.plans import behavior, customers, events, leaderboards, logs, orders, sales, sql, traffic
 
 # Every batch job, by name.
 JOBS = {
@@ -44,6 +44,8 @@ JOBS = {
         events.login_pairs_join, events.repeated_item_views, events.risky_payments,
         customers.order_attribution, customers.visitor_sessions, customers.customer_rfm, customers.visitor_retention,
         customers.category_affinity,
+        sales.abandoned_carts, sales.next_item_suggestions, sales.price_outliers, sales.daily_sales_report,
+        sales.customer_city_history, sales.customer_profile,
         sql.sql_over_views, sql.sql_functions,
     ]
 }

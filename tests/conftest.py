@@ -6,6 +6,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from clickpulse.session import build_session, checkpoint_root
+from clickpulse.sources.tables import ddl
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,23 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def shop(spark, tmp_path):
+    """A function that writes tables given as rows and returns their folder."""
+    def write(**tables):
+        for name, rows in tables.items():
+            spark.createDataFrame(rows, ddl(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+        return str(tmp_path)
+    return write
+
+
+def result(df):
+    """A result's rows in a fixed order."""
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def order(offset, text, partition=0):
+    """A record of the order topic whose value is ``text``."""
+    return ("order_detail", partition, offset, None, None if text is None else bytearray(text.encode()), None)

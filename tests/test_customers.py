@@ -1,32 +1,12 @@
 """Customer jobs and their operators on small made-up tables with hand-written results."""
 
-import pytest
-
 from clickpulse.operators import islands, joins, pairs, ranking
 from clickpulse.plans import customers, events, logs
-from clickpulse.sources.tables import ddl
+from tests.conftest import order, result
 
 DAY = 86_400
 
 
-@pytest.fixture
-def shop(spark, tmp_path):
-    """A function that writes tables given as rows and returns their folder."""
-    def write(**tables):
-        for name, rows in tables.items():
-            spark.createDataFrame(rows, ddl(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
-        return str(tmp_path)
-    return write
-
-
-def result(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
-
-
-def order(offset, text, partition=0):
-    return ("order_detail", partition, offset, None, None if text is None else bytearray(text.encode()), None)
-
-
 def test_orders_are_credited_to_the_latest_view_of_the_day_before(spark, shop):
     views = [(1, 5, 9, "pv", 1000), (1, 5, 9, "pv", 2000), (1, 5, 9, "pv", 2000), (1, 5, 9, "PV", 2500), (1, 5, 9, "buy", 2600), (1, 6, 9, "pv", 2700),
              (2, 5, 9, "pv", 2800), (1, 5, 9, "pv", 200_000), (7, 7, 1, "pv", 2**60)]

@@ -9,8 +9,8 @@ from clickpulse.__main__ import JOBS
 
 PYTHON_NODES = ["ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]
 PAIR_NODES = ["CartesianProduct", "BroadcastNestedLoopJoin"]
-# Jobs whose result is one row folded from already-aggregated rows, or one value shipped to every task.
-SINGLE_ROW = {"category_totals", "province_list_prefix"}
+# Jobs that fold already-aggregated rows into one row, or into one value that is shipped to every task.
+SINGLE_ROW = {"category_totals", "province_list_prefix", "customer_rfm", "category_affinity", "abandoned_carts"}
 # The one job whose trigger is a sequential replay inside a pandas function.
 PANDAS = {"count_or_time_snapshots"}
 
