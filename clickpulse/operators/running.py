@@ -105,27 +105,22 @@ def run_ids(df: DataFrame, keys: list[str], order: list[str | Column], starts: C
     return running(df, keys, order, {name: ("sum", starts.cast("bigint"))}, bucket, split=split)
 
 
-def range_count_ahead(df: DataFrame, keys: list[str], ts: str, tie: str, span: int,
-                      bucket_size: int, split: bool = True) -> DataFrame:
+def range_count_ahead(df: DataFrame, keys: list[str], ts: str, tie: str, span: int, bucket_size: int) -> DataFrame:
     """Per row, how many of the key's rows from it onward (``ts, tie`` order) lie less than ``span`` after it.
 
-    Rows are split into buckets of ``bucket_size >= span`` on ``ts``; each
-    bucket also receives a copy of the next bucket's rows as look-ahead, so
-    every range lies inside one ``(key, bucket)`` partition. Adds ``ahead``,
-    and the partition-local ``_pos`` and ``_bucket`` used by ``nth_ahead``.
+    Adds ``ahead`` and ``_pos``, the row's place within its key from 1. ``tie`` must
+    differ between a key's rows. Each row also asks, at the end of its span, how many
+    rows came before; both numbers are running counts, split into buckets of
+    ``bucket_size``, so neither a key nor one span of it has to fit a task.
     """
-    if bucket_size < span:
-        raise ValueError("bucket_size must be at least span")
-    if split:
-        b = F.floor(F.col(ts) / F.lit(bucket_size))
-        own = df.withColumn(_B, b).withColumn("_own", F.lit(True))
-        look = df.withColumn(_B, b - 1).withColumn("_own", F.lit(False))
-        u = own.unionByName(look)
-    else:
-        u = df.withColumn(_B, F.lit(0).cast("bigint")).withColumn("_own", F.lit(True))
-    w = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(tie))
-    u = u.withColumn("_pos", F.row_number().over(w))
-    # Positions grow with time, so the last one within the span is the largest so far: the frame only ever grows.
-    wr = Window.partitionBy(*keys, _B).orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, span - 1)
-    u = u.withColumn("_last", F.max("_pos").over(wr))
-    return u.withColumn("ahead", (F.col("_last") - F.col("_pos") + 1).cast("bigint"))
+    end = F.coalesce(F.try_add(F.col(ts), F.lit(span).cast("bigint")), F.lit(2**63 - 1))
+    asked = df.select(*keys, F.col(tie).alias("_tie"), F.struct(*df.columns).alias("_row"), F.explode(F.array(
+        F.struct(F.col(ts).alias("_t"), F.lit(1).alias("_is_row")), F.struct(end.alias("_t"), F.lit(0).alias("_is_row")))).alias("_a"))
+    asked = asked.select(*keys, "_tie", "_a.*", F.when(F.col("_a._is_row") == 1, F.col("_row")).alias("_row"))
+    # An end comes before the rows of its own time.
+    counted = running(asked, keys, ["_t", "_is_row", "_tie"], {"_n": ("sum", F.col("_is_row").cast("bigint"))},
+                      F.floor(F.col("_t") / F.lit(bucket_size)))
+    is_row = F.col("_is_row") == 1
+    both = counted.groupBy(*keys, "_tie").agg(F.first("_row", ignorenulls=True).alias("_row"), F.max(F.when(is_row, F.col("_n"))).alias("_pos"),
+                                              F.max(F.when(~is_row, F.col("_n"))).alias("_upto"))
+    return both.select("_row.*", "_pos", (F.col("_upto") - F.col("_pos") + 1).alias("ahead"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.operators.running import adjacent, range_count_ahead, running
+from clickpulse.session import cut_lineage
 
 
 def adjacent_pairs(df: DataFrame, keys: list[str], order: list[str], cols: list[str], bucket: Column,
@@ -44,33 +45,32 @@ def next_event_status(df: DataFrame, keys: list[str], order: list[str], cols: li
     return d.withColumn("status", status).withColumn("nx", F.when(in_time, F.col("nx")))
 
 
-def dense_runs(df: DataFrame, keys: list[str], ts: str, tie: str, span: int, min_len: int,
-               split: bool = True) -> DataFrame:
+def dense_runs(df: DataFrame, keys: list[str], ts: str, tie: str, span: int, min_len: int, buckets: int = 24) -> DataFrame:
     """Rows that start at least ``min_len`` rows (in ``ts, tie`` order) lying less than ``span`` after them.
 
     Adds ``length``, the number of the key's rows from the start onward within
-    ``span``, and keeps starts with ``length >= min_len``.
+    ``span``, and keeps starts with ``length >= min_len``. A span is scanned in
+    ``buckets`` parts.
     """
-    u = range_count_ahead(df, keys, ts, tie, span, span, split)
-    return u.where(F.col("_own") & (F.col("ahead") >= min_len)).withColumnRenamed("ahead", "length")
+    counted = range_count_ahead(df, keys, ts, tie, span, max(1, span // buckets))
+    return counted.where(F.col("ahead") >= min_len).withColumnRenamed("ahead", "length")
 
 
-def dense_run_matches(df: DataFrame, keys: list[str], ts: str, tie: str, span: int, min_len: int,
-                      end_cols: list[str], split: bool = True) -> DataFrame:
+def dense_run_matches(df: DataFrame, keys: list[str], ts: str, tie: str, span: int, min_len: int, end_cols: list[str],
+                      buckets: int = 24) -> DataFrame:
     """Every match: a start row and the k-th row from it, k >= ``min_len``, all within ``span``.
 
     Adds ``length`` (k) and the end row's ``end_cols`` prefixed with ``last_``.
     The number of matches grows with the square of a run's length, as the
-    pattern asks; the end rows are found by an equi-join on position.
+    pattern asks; the end rows are found by an equi-join on position, which
+    deals a key's rows over all tasks.
     """
-    u = range_count_ahead(df, keys, ts, tie, span, span, split)
-    starts = u.where(F.col("_own") & (F.col("ahead") >= min_len))
-    m = starts.withColumn("length", F.explode(F.sequence(F.lit(min_len).cast("bigint"), F.col("ahead"))))
-    m = m.withColumn("_end", F.col("_pos") + F.col("length") - 1)
-    ends = u.select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("_bucket").alias("_e_b"),
-                    F.col("_pos").alias("_e_pos"), *[F.col(c).alias(f"last_{c}") for c in end_cols])
-    cond = [m[k] == ends[f"_e_{k}"] for k in keys] + [m["_bucket"] == ends["_e_b"], m["_end"] == ends["_e_pos"]]
-    return m.join(ends, cond, "inner")
+    counted = cut_lineage(range_count_ahead(df, keys, ts, tie, span, max(1, span // buckets)))
+    m = counted.where(F.col("ahead") >= min_len).withColumn(
+        "length", F.explode(F.sequence(F.lit(min_len).cast("bigint"), F.col("ahead"))))
+    m = m.withColumn("_pos", F.col("_pos") + F.col("length") - 1)
+    ends = counted.select(*keys, "_pos", *[F.col(c).alias(f"last_{c}") for c in end_cols])
+    return m.join(ends, [*keys, "_pos"])
 
 
 def restart_runs(df: DataFrame, keys: list[str], order: list[str], ts: str, gap: int, bucket: Column,

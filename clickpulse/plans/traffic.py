@@ -96,8 +96,10 @@ def hourly_pv_uv_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["ts_s", "user_id", "item_id", "category_id", "behavior"]
     ub = read_table(spark, data_dir, "user_behavior")
     g = ub.groupBy(*order).agg(F.count(F.lit(1)).alias("m")).withColumn("h", F.floor(F.col("ts_s") / 3600))
-    first_seen = Window.partitionBy("h", "user_id").orderBy(*order)
-    g = cut_lineage(g.withColumn("f", (F.row_number().over(first_seen) == 1).cast("bigint")))
+    # Each user's first row of the hour is marked by adding it once more, without a count.
+    first = g.groupBy("h", "user_id").agg(F.min(F.struct(*order)).alias("row")).select("h", "row.*", F.lit(0).alias("m"), F.lit(1).alias("f"))
+    g = cut_lineage(g.withColumn("f", F.lit(0)).unionByName(first).groupBy("h", *order).agg(
+        F.sum("m").alias("m"), F.max("f").cast("bigint").alias("f")))
     r = running(g, ["h"], order, {"c": ("sum", F.col("m")), "u": ("sum", F.col("f"))},
                 F.floor(F.col("ts_s") / 60))
     k = r.select("h", "c", "u", "f", "m", F.explode(F.sequence(F.col("c") - F.col("m") + 1, F.col("c"))).alias("k"))

@@ -58,12 +58,12 @@ def test_adjacent_matches_model(spark, rows, bucket, direction, split):
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=rows_strategy, span=st.integers(1, 12), split=st.booleans())
-def test_dense_runs_match_model(spark, rows, span, split):
+@given(rows=rows_strategy, span=st.integers(1, 12), buckets=st.integers(1, 5))
+def test_dense_runs_match_model(spark, rows, span, buckets):
     df = frame(spark, rows)
-    got = {r["id"]: r["length"] for r in dense_runs(df, ["k"], "t", "id", span, 3, split).collect()}
+    got = {r["id"]: r["length"] for r in dense_runs(df, ["k"], "t", "id", span, 3, buckets).collect()}
     matches = sorted((r["id"], r["last_id"], r["length"])
-                     for r in dense_run_matches(df, ["k"], "t", "id", span, 3, ["id"], split).collect())
+                     for r in dense_run_matches(df, ["k"], "t", "id", span, 3, ["id"], buckets).collect())
     want, want_m = {}, []
     for k in {r[0] for r in rows}:
         seq = sorted((t, i) for i, (kk, t, _) in enumerate(rows) if kk == k)
@@ -101,13 +101,10 @@ def test_restart_runs_and_pairs_match_model(spark, rows, gap, bucket, split):
     assert pairs == sorted(want_pairs)
 
 
-def test_range_count_needs_wide_buckets(spark):
-    df = frame(spark, [(0, 1, 1)])
-    try:
-        range_count_ahead(df, ["k"], "t", "id", 10, 5, split=True)
-    except ValueError:
-        return
-    raise AssertionError("a bucket narrower than the span must be refused")
+def test_range_count_spans_many_buckets(spark):
+    df = frame(spark, [(0, t, 1) for t in (0, 4, 9, 10, 10, 25)])
+    got = {r["id"]: (r["_pos"], r["ahead"]) for r in range_count_ahead(df, ["k"], "t", "id", 10, 2).collect()}
+    assert got == {0: (1, 3), 1: (2, 4), 2: (3, 3), 3: (4, 2), 4: (5, 1), 5: (6, 1)}
 
 
 def test_running_on_one_hot_key_spreads_over_buckets(spark):
