@@ -30,11 +30,14 @@ MARKS = frozenset("""ad ads adbox advert advertisement advertising banner sponso
     cookies consent notice alert popup modal overlay newsletter subscribe signup paywall sidebar menu navbar navigation
     nav breadcrumb breadcrumbs footer masthead pagination pager comments comment commentlist disqus replies respond
     related recommended share sharing social toolbar login search widget skip""".split())
+# Marks that no wrapper of a page's text is named after.
+NEVER_TEXT = frozenset("""sidebar cookie cookies consent newsletter advertisement advertising breadcrumb breadcrumbs
+    pagination pager navbar""".split())
 COMMENTS = frozenset("comments comment commentlist disqus replies respond".split())
 # Words that say where or how a marked element stands. Any other word makes a name speak of something else, as in ``has-sidebar``.
 PLACES = frozenset("""a site page global top bottom left right upper lower primary secondary list item items box bar area
     section block slot unit wrap wrapper container inner outer holder zone panel button buttons link links form text icons
-    post posts article articles entry header title content google""".split())
+    post posts article articles entry header title content google user users reader readers visitor story stories news more""".split())
 CONTAINERS = frozenset("article main section div td body".split())
 # Elements that keep the surrounding line of text together.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
@@ -55,26 +58,23 @@ def _marked(names: str) -> frozenset[str]:
 
 
 def _left_out(marked: list[tuple[int, bool]], letters: list[int], landmarks: list[int]) -> list[bool]:
-    """Which marked elements, given as (enclosing one, whether for comments), are no part of the page's text.
+    """Which marked elements, given as (enclosing one, whether it is never text), are no part of the page's text.
 
     ``letters`` are each one's own letters outside links, and ``landmarks`` the marked elements around
     each article or main element; element 0 is the page. A name can also stand on a wrapper of the whole text: an
-    element with most of the letters stays unless the page's article lies elsewhere. Comments
-    stay only where there is no other text.
+    element with most of the letters stays unless the page's article lies elsewhere. Reader comments, sidebars and notices never stay.
     """
-    comments = [False] * len(marked)
+    never = [False] * len(marked)
     for i in range(1, len(marked)):
-        comments[i] = comments[marked[i][0]] or marked[i][1]
-    if not any(n for n, c in zip(letters, comments, strict=True) if not c):
-        comments = [False] * len(marked)
-    held = [0 if c else n for n, c in zip(letters, comments, strict=True)]
+        never[i] = never[marked[i][0]] or marked[i][1]
+    held = [0 if c else n for n, c in zip(letters, never, strict=True)]
     for i in range(len(marked) - 1, 0, -1):
         held[marked[i][0]] += held[i]
     # Several articles in a row are teasers; one alone, outside all marked elements, is the page's text.
     elsewhere = landmarks.count(0) == 1
     out = [False] * len(marked)
     for i in range(1, len(marked)):
-        out[i] = out[marked[i][0]] or comments[i] or elsewhere or 2 * held[i] <= held[0]
+        out[i] = out[marked[i][0]] or never[i] or elsewhere or 2 * held[i] <= held[0]
     return out
 
 
@@ -127,19 +127,21 @@ def _parse(page: str) -> tuple[list[str], list[tuple[int, int, int]], list[tuple
             at = end.end() if end else len(page)
         elif name not in VOID and not m.group(3).endswith("/"):
             _, inside, out, link, mark = stack[-1]
-            marks = " ".join("".join(a[1:]) or a[0] for a in ATTRIBUTES.findall(m.group(3))).lower() if m.group(3) else ""
+            attributes = ATTRIBUTES.findall(m.group(3)) if m.group(3) else []
+            marks = " ".join("".join(a[1:]) for a in attributes).lower()
             if name in CONTAINERS:
                 words = sorted({w for w in WORD_MARKS.findall(marks) if len(w) > 1})
                 containers.append((inside, ".".join([name, *words])))
                 inside = len(containers) - 1
-            out = out or name in LEFT_OUT or (name == "header" and not any(s[0] == "article" for s in stack))
+            out = (out or name in LEFT_OUT or (name == "header" and not any(s[0] in ("article", "main") for s in stack))
+                   or (name not in ("html", "body") and any(a[0].lower() == "hidden" for a in attributes)))
             if name in ("article", "main"):
                 if not out and not any(s[0] in ("article", "main") for s in stack):
                     landmarks.append(mark)
             elif name not in ("html", "body") and not out:
                 found = _marked(marks) if marks else frozenset()
                 if found or name in WRAPPERS:
-                    marked.append((mark, not COMMENTS.isdisjoint(found)))
+                    marked.append((mark, not found.isdisjoint(COMMENTS | NEVER_TEXT)))
                     letters.append(0)
                     mark = len(marked) - 1
             # A new paragraph or list item ends an open one.
