@@ -192,6 +192,14 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .mapInPandas(run, f"doc_id bigint, spans {SPANS}"))
 
 
+def credential_spans(text: Column, most_lost: float = 0.001, most_wordy_lost: float = 0.02) -> Column:
+    """The ``spans`` of ``find_credentials`` for a text column, row by row; without spans for null texts."""
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([_find(t or "", most_lost, most_wordy_lost) for t in texts], dtype=object)
+
+    return F.pandas_udf(run, SPANS)(text)
+
+
 def redacted(text: str, spans: str, mark: str = "[REDACTED]") -> Column:
     """The text column with every span of the ``spans`` column replaced by ``mark``; overlapping spans become one."""
     def add(done: Column, span: Column) -> Column:

@@ -311,16 +311,59 @@ def test_edited_passages_are_found_and_clean_texts_left_alone(spark, small_dir):
     assert decontamination.find_passages(spark.createDataFrame(rows, DOCS), items.limit(0)).count() == 0
 
 
-def test_edits_equal_the_full_table():
-    rng = random.Random(3)
-    for _ in range(200):
-        item = "".join(rng.choices("ab", k=12))
-        region = "".join(rng.choices("ab", k=rng.randint(8, 20)))
-        row = [0] * (len(region) + 1)
-        for i, c in enumerate(item, 1):
-            new = [i]
-            for j, d in enumerate(region, 1):
-                new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
-            row = new
-        found = decontamination.edits_within(item, region, 4)
-        assert found == (min(row) if min(row) <= 4 else None)
+def fewest_edits_of_any_part(item, text):
+    """The full table of edits between an item and every part of a text."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        new = [i]
+        for j, d in enumerate(text, 1):
+            new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+@pytest.mark.parametrize("letters", ["abc ", "abcdefgh "])
+def test_passages_equal_the_full_table(monkeypatch, letters):
+    """Random items, each with up to nine edits in a random text, counted in small stretches and aligned in small parts."""
+    monkeypatch.setattr(decontamination, "COUNTED_ENTRIES", 200)
+    monkeypatch.setattr(decontamination, "ALIGNED_CELLS", 64)
+    for seed in range(60):
+        rng = random.Random(seed)
+
+        def some(least, most, rng=rng):
+            return "".join(rng.choices(letters, k=rng.randint(least, most)))
+
+        index = decontamination.PassageIndex([(i, some(20, 60)) for i in range(8)], 5, 0.15)
+        text = some(0, 80)
+        for _, passage in rng.sample(index.items, 3):
+            for _ in range(rng.randint(0, 9)):
+                at = rng.randrange(len(passage))
+                passage = passage[:at] + some(0, 2) + passage[at + rng.randint(0, 1):]
+            text += passage + some(0, 50)
+        text = decontamination.normalize(text)
+        edits = {i: fewest_edits_of_any_part(item, text) for i, item in index.items}
+        expected = {i: edits[i] for (i, _), most in zip(index.items, index.edits, strict=True) if edits[i] <= most}
+        assert {i: e for i, e, _ in index.find(text)} == expected
+
+
+def test_a_phrase_shared_by_many_items_is_no_passage():
+    rng = random.Random(8)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(3, 9))) for _ in range(2000)]
+
+    def some(n):
+        return " ".join(rng.choices(words, k=n))
+
+    phrase = "which of the following statements best describes the"
+    items = [(i, f"{some(5)} {phrase} {some(7)}") for i in range(3000)]
+    index = decontamination.PassageIndex(items, 10, 0.08)
+    text = f"{some(50)} {phrase} {some(50)} {phrase} {some(9)} "
+    assert index.find(text) == []
+    assert [i for i, _, _ in index.find(text + items[77][1] + some(40))] == [77]
+
+
+def test_long_texts_hold_passages_anywhere():
+    passage = "the seven lamps in the harbour were lit on that evening by an old sailor"
+    index = decontamination.PassageIndex([(1, passage)], 10, 0.08)
+    filler = "nothing to see here " * 100_000
+    assert index.find(filler + passage.replace("old", "odd") + " " + filler)[0][:2] == (1, 1)
+    assert index.find(filler) == []
