@@ -1,11 +1,10 @@
 """Near-duplicate groups by SimHash fingerprints.
 
 Two fingerprints of eight bytes that differ in at most ``d`` bits agree on at
-least ``8 - d`` byte positions. An inverted index over byte positions therefore
-finds every such pair: its posting lists are keyed by the value of each choice
-of ``8 - d`` positions, so two fingerprints meet exactly when their tally of
-shared positional bytes reaches the guaranteed minimum, and only those that
-meet are verified bit by bit.
+least ``8 - d`` byte positions, and on at least ``4 - d`` of the four pairs of
+neighbouring positions. The posting lists of an inverted index are keyed by the bytes of so
+many pairs, so two such fingerprints meet in a list. There the byte positions that
+each pair of fingerprints shares are tallied; those that reach the guaranteed minimum are verified bit by bit.
 """
 
 from __future__ import annotations
@@ -64,9 +63,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def _verified_links(values: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between the fingerprints of one posting list that keep its groups within the distance connected.
 
-    Each value is compared with all others one at a time; a value already in the
-    group of the current one needs no further link, so there are fewer links
-    than values.
+    Each value is compared with all others one at a time: the positional bytes they
+    share are counted, and only values that share enough are compared by bits. A value already
+    in the group of the current one needs no further link, so there are fewer links than values.
     """
     left = np.ones(len(values), bool)
     a, b = [], []
@@ -78,7 +77,9 @@ def _verified_links(values: np.ndarray, max_distance: int) -> tuple[np.ndarray,
         while reached:
             i = reached.pop()
             rest = np.flatnonzero(left)
-            near = rest[np.bitwise_count(values[rest] ^ values[i]) <= max_distance]
+            apart = values[rest] ^ values[i]
+            enough = np.count_nonzero(apart.view(np.uint8).reshape(-1, 8), axis=1) <= max_distance
+            near = rest[enough][np.bitwise_count(apart[enough]) <= max_distance]
             left[near] = False
             reached.extend(near.tolist())
             a.extend([i] * len(near))
@@ -86,20 +87,31 @@ def _verified_links(values: np.ndarray, max_distance: int) -> tuple[np.ndarray,
     return values[a], values[b]
 
 
-def similar_fingerprints(fps: DataFrame, max_distance: int = 2) -> DataFrame:
+def _postings(fps: DataFrame, parts: int, free: int) -> DataFrame:
+    """Rows (``fp``, ``choice``, ``key``): each fingerprint under every choice of all but ``free`` of its equal ``parts``."""
+    bits = 64 // parts
+    masks = [sum((1 << bits) - 1 << bits * i for i in range(parts) if i not in left_out)
+             for left_out in combinations(range(parts), free)]
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    keys = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fp").bitwiseAND(F.lit(m)).alias("key"))
+                     for i, m in enumerate(signed)])
+    return fps.select("fp", F.explode(keys).alias("k")).select("fp", "k.choice", "k.key")
+
+
+def similar_fingerprints(fps: DataFrame, max_distance: int = 2, longest_list: int = 4096) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_distance`` bits of one another.
 
-    ``fps`` has one distinct fingerprint per row in ``fp``. A posting list fixes
-    all but ``max_distance`` bytes, so it holds at most ``256 ** max_distance``
-    fingerprints however many documents there are.
+    ``fps`` has one distinct fingerprint per row in ``fp``. Fingerprints of a posting
+    list with more than ``longest_list`` entries are listed by single bytes instead: such a list fixes all but
+    ``max_distance`` bytes, so it holds at most ``256 ** max_distance`` fingerprints however many documents there are.
     """
-    masks = [sum(255 << 8 * (7 - i) for i in range(8) if i not in free)
-             for free in combinations(range(8), max_distance)]
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    keys = F.array(*[F.struct(F.lit(i).cast("tinyint").alias("choice"), F.col("fp").bitwiseAND(F.lit(m)).alias("key"))
-                     for i, m in enumerate(signed)])
-    postings = (fps.select("fp", F.explode(keys).alias("k"))
-                .groupBy("k.choice", "k.key").agg(F.collect_list("fp").alias("fps"))
+    by_pairs = _postings(fps, 4, min(max_distance, 4))
+    long_lists = cut_lineage(by_pairs.groupBy("choice", "key").count().where(F.col("count") > longest_list)
+                             .select("choice", "key"))
+    crowded = by_pairs.join(long_lists, ["choice", "key"], "left_semi").select("fp").distinct()
+    by_bytes = _postings(crowded, 8, max_distance).withColumn("choice", -1 - F.col("choice"))
+    postings = (by_pairs.join(long_lists, ["choice", "key"], "left_anti").select("fp", "choice", "key").union(by_bytes)
+                .groupBy("choice", "key").agg(F.collect_list("fp").alias("fps"))
                 .where(F.size("fps") > 1).select("fps"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -44,6 +44,27 @@ def test_dense_posting_lists_stay_connected():
     assert len(a) == 16 and all((int(x) ^ int(y)).bit_count() == 1 for x, y in zip(a, b, strict=True))
 
 
+@pytest.mark.parametrize("most", [1, 2, 4])
+@pytest.mark.parametrize("longest_list", [3, 4096])
+def test_links_join_all_close_fingerprints_also_from_long_lists(spark, most, longest_list):
+    rng = random.Random(most)
+    roots = [rng.getrandbits(64) for _ in range(4)]
+    values = list({r ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for r in roots for _ in range(40)})
+    frame = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "fp long")
+    links = [(r["a"] % 2**64, r["b"] % 2**64) for r in simhash.similar_fingerprints(frame, most, longest_list).collect()]
+    assert all((a ^ b).bit_count() <= most for a, b in links)
+    group = {v: v for v in values}
+
+    def root(v):
+        while group[v] != v:
+            v = group[v]
+        return v
+
+    for a, b in links:
+        group[root(a)] = root(b)
+    assert all(root(a) == root(b) for a in values for b in values if (a ^ b).bit_count() <= most)
+
+
 # Short passages copied between texts, so that most strings of eight bytes repeat.
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(4)
