@@ -132,10 +132,12 @@ class PassageIndex:
         # Bands are two steps wide and start every step, so any run of ``edits`` diagonals lies within one.
         band = (np.repeat(at, times) - self.place[entry] + self.longest) // (self.edits[item] + 1) + 1
         keys, shared = np.unique(item << 40 | band, return_counts=True)
-        # A band counts its own step and the next one.
-        lower, place = np.unique(np.concatenate([keys, keys - 1]), return_inverse=True)
-        total = np.bincount(place, np.concatenate([shared, shared]), len(lower))
-        return lower[total >= self.bound[lower >> 40]]
+        # A band counts its own step and the next one, also where only the next one shares q-grams.
+        bound = self.bound[keys >> 40]
+        joined = np.diff(keys) == 1
+        alone = keys[(shared >= bound) & ~np.append(False, joined)] - 1
+        shared[:-1] += np.where(joined, shared[1:], 0)
+        return np.concatenate([keys[shared >= bound], alone])
 
     def find(self, text: str) -> list[tuple[int, int, str]]:
         """Items (item id, edits, region of the normalized text) with a passage in a text."""
@@ -147,15 +149,20 @@ class PassageIndex:
         times = np.searchsorted(self.hashes, hashes[at], "right") - first
         shared = times > 0
         keys = self._bands(at[shared], first[shared], times[shared])
-        if len(keys):
-            k = keys >> 40
-            most = self.edits[k]
-            starts = ((keys & (1 << 40) - 1) - 1) * (most + 1) - self.longest
-            edits = fewest_edits(code_points(text), starts, self.chars, self.begins[k], self.lengths[k], most)
+        k = keys >> 40
+        most = self.edits[k]
+        starts = ((keys & (1 << 40) - 1) - 1) * (most + 1) - self.longest
+        ends = starts + self.lengths[k] + 2 * (most + 1)
+        regions = [text[a:z] for a, z in zip(np.maximum(starts, 0).tolist(), np.maximum(ends, 0).tolist(), strict=True)]
+        found |= {i: (0, region) for i, region in zip(k.tolist(), regions, strict=True) if self.items[i][1] in region}
+        edited = np.flatnonzero([i not in found for i in k.tolist()])
+        if len(edited):
+            k, most = k[edited], most[edited]
+            edits = fewest_edits(code_points(text), starts[edited], self.chars, self.begins[k], self.lengths[k], most)
             for j in np.flatnonzero(edits <= most).tolist():
                 i, e = int(k[j]), int(edits[j])
                 if i not in found or e < found[i][0]:
-                    found[i] = (e, text[max(0, int(starts[j])):int(starts[j] + self.lengths[i] + 2 * (most[j] + 1))])
+                    found[i] = (e, regions[edited[j]])
         return [(self.items[k][0], *f) for k, f in found.items()]
 
 
