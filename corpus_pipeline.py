@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import jobs, toxicity
 from clickpulse.llm.common import read_table
-from clickpulse.llm.credentials import find_credentials, redacted
-from clickpulse.llm.decontamination import find_passages
+from clickpulse.llm.credentials import credential_spans, redacted
+from clickpulse.llm.decontamination import without_passages
 from clickpulse.llm.packing import pack, token_pieces
 from clickpulse.llm.simhash import near_duplicates
 from clickpulse.session import scratch_path, table_path
@@ -26,11 +26,6 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(score("text")["toxicity"] < 0.3)
 
 
-def _row_id(docs: DataFrame) -> DataFrame:
-    """Documents as one column ``doc`` beside an id taken from their id and text, so that repeated or missing ids are no matter."""
-    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_id"))
-
-
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
@@ -43,21 +38,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark passage."""
-    rows = _row_id(docs)
-    leaks = find_passages(rows.select(F.col("row_id").alias("doc_id"), "doc.text"),
-                          read_table(spark, data_dir, "benchmark", "item_id", "text"))
-    leaked = leaks.select(F.col("doc_id").alias("row_id")).distinct()
-    return rows.join(leaked, "row_id", "left_anti").select("doc.*")
+    return without_passages(docs, read_table(spark, data_dir, "benchmark", "item_id", "text"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in texts by a mark; every document stays."""
-    rows = _row_id(docs)
-    found = find_credentials(rows.select("row_id", "doc.text"), "row_id").where(F.size("spans") > 0)
-    found = found.withColumnRenamed("doc_id", "row_id").dropDuplicates(["row_id"])
-    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(redacted("doc.text", "spans"))
+    rows = docs.select(F.struct("*").alias("doc"), credential_spans(F.col("text")).alias("spans"))
+    text = F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(redacted("doc.text", "spans"))
     length = F.char_length("doc.text").cast(docs.schema["n_chars"].dataType)
-    return (rows.join(found, "row_id", "left").withColumn("doc", F.col("doc").withField("text", text))
+    return (rows.select(F.col("doc").withField("text", text).alias("doc"))
             .select(F.col("doc").withField("n_chars", length).alias("doc")).select("doc.*"))
 
 
