@@ -175,9 +175,13 @@ def repeated_item_views(spark: SparkSession, data_dir: str, item: int = 880001,
     """Users who view the item twice in a row within ten minutes; one row per pair of views."""
     ub = read_table(spark, data_dir, "user_behavior")
     hit = (F.col("behavior") == F.lit("pv")) & (F.col("item_id") == F.lit(item))
-    # Only these users' rows need to be put in order.
-    viewers = ub.where(hit).groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    p = adjacent_pairs(ub.join(viewers, "user_id", "left_semi"), ["user_id"], ["ts_s", "item_id", "category_id", "behavior"],
+    # Two such views lie in one cell of time or in two that touch. Only a user's rows in those cells need to be put in order.
+    cell = F.floor(F.col("ts_s") / within_s)
+    views = ub.where(hit).select("user_id", F.explode(F.array(cell - 1, cell)).alias("_cell"))
+    close = views.groupBy("user_id", "_cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    cells = close.select("user_id", F.explode(F.array(F.col("_cell"), F.col("_cell") + 1)).alias("_cell"))
+    near = ub.withColumn("_cell", cell).join(cells.hint("shuffle_hash"), ["user_id", "_cell"], "left_semi").drop("_cell")
+    p = adjacent_pairs(near, ["user_id"], ["ts_s", "item_id", "category_id", "behavior"],
                        ["ts_s", "item_id", "behavior"], F.floor(F.col("ts_s") / 3600), hit,
                        lambda nx: (nx["behavior"] == F.lit("pv")) & (nx["item_id"] == F.lit(item)),
                        (F.col("nx.ts_s") - F.col("ts_s")) < F.lit(within_s))
