@@ -65,16 +65,21 @@ def bloom_first_sightings(df: DataFrame, keys: list[str], value: str, capacity:
     """
     bits, hashes = bloom_size(capacity, fpp)
     block = F.pmod(F.xxhash64(F.col(value)), F.lit(-(-bits // block_bits)))
-    values = (df.where(F.col(value).isNotNull()).groupBy(*keys, block.alias("_block"))
-              .agg(F.collect_set(value).alias("_values")).select(*keys, "_block", F.explode("_values").alias("_value")))
-    # Double hashing within the block; a second step that is odd reaches every bit.
-    h = F.xxhash64("_value", F.lit("bits"))
-    start, step = F.pmod(h, F.lit(block_bits)), F.pmod(F.shiftright(h, 20), F.lit(block_bits // 2)) * 2 + 1
-    positions = F.array(*[F.pmod(start + i * step, F.lit(block_bits)) for i in range(hashes)])
-    first = values.select(*keys, "_block", "_value", F.explode(positions).alias("_bit")).groupBy(*keys, "_block", "_bit").agg(
-        F.min("_value").alias("_value"))
-    new = first.groupBy(*keys, "_block", "_value").agg(F.lit(1).alias("_new"))
-    return new.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_n")).groupBy(*keys).agg(F.sum("_n").alias("n"))
+    values = df.where(F.col(value).isNotNull()).groupBy(*keys, block.alias("_block")).agg(F.collect_set(value).alias("_values"))
+
+    def bits_of(v: Column) -> Column:
+        # Double hashing within the block; a second step that is odd reaches every bit.
+        h = F.xxhash64(v, F.lit("bits"))
+        start, step = F.pmod(h, F.lit(block_bits)), F.pmod(F.shiftright(h, 20), F.lit(block_bits // 2)) * 2 + 1
+        return F.array(*[F.struct(F.pmod(start + i * step, F.lit(block_bits)).alias("bit"), v.alias("value")) for i in range(hashes)])
+
+    def new(by_bit: Column) -> Column:
+        first = F.filter(by_bit, lambda x, i: (i == 0) | (F.get(by_bit, i - 1)["bit"] != x["bit"]))
+        return F.size(F.array_distinct(F.transform(first, lambda x: x["value"])))
+
+    # A block is small, so it is worked out in its own row; the array of one keeps the sorted bits from being made anew.
+    by_bit = F.array(F.array_sort(F.flatten(F.transform("_values", bits_of))))
+    return values.select(*keys, F.transform(by_bit, new)[0].cast("bigint").alias("_n")).groupBy(*keys).agg(F.sum("_n").alias("n"))
 
 
 def bucketed_distinct(df: DataFrame, keys: list[str], ids: Column, buckets: int = 1024) -> DataFrame:

@@ -71,3 +71,11 @@ def test_approx_daily_uv_bounds(spark, small_dir, odd_dir):
         assert set(got) == set(exact)
         for k, e in exact.items():
             assert abs(got[k] - e) <= max(2, 0.03 * e)
+
+
+def test_bloom_blocks_are_worked_out_without_a_row_per_bit(spark):
+    df = spark.range(5_000).selectExpr("id % 3 AS k", "id div 2 AS v")
+    counts = bloom_first_sightings(df, ["k"], "v")
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+    exact = {r["k"]: r["n"] for r in df.groupBy("k").agg(F.count_distinct("v").alias("n")).collect()}
+    assert all(0.97 * exact[r["k"]] <= r["n"] <= exact[r["k"]] for r in counts.collect())
