@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.windows import busiest_panes, count, pane_agg, sliding_window_agg
-from clickpulse.plans.leaderboards import rank_hot_items
+from clickpulse.plans.leaderboards import rank_hot_items, rank_spenders
 from tests.conftest import result
 
 VIEWS = {"view_count": count()}
@@ -27,3 +27,8 @@ def test_leaders_equal_those_of_all_windows(spark):
     want = top_n(counts, ["window_end_ms"], [F.col("view_count").desc(), F.col("item_id")], 3)
     want = want.select(F.timestamp_millis("window_end_ms"), "item_id", "view_count", "rn")
     assert result(rank_hot_items(views, 60_000, 5_000)) == result(want)
+
+
+def test_windows_are_merged_in_as_many_tasks_as_set(spark):
+    orders = spark.createDataFrame([(1, 2.5, 5)], "user_id long, price double, ts_ms long")
+    assert "REPARTITION_BY_NUM" in rank_spenders(orders)._jdf.queryExecution().executedPlan().toString()
