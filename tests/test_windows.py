@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.windows import busiest_panes, count, pane_agg, sliding_window_agg
-from clickpulse.plans.leaderboards import rank_hot_items, rank_spenders
+from clickpulse.plans.leaderboards import hot_items_report, rank_hot_items, rank_spenders
 from tests.conftest import result
 
 VIEWS = {"view_count": count()}
@@ -29,6 +29,14 @@ def test_leaders_equal_those_of_all_windows(spark):
     assert result(rank_hot_items(views, 60_000, 5_000)) == result(want)
 
 
+def test_report_sorts_no_windows_of_rare_items(spark, shop):
+    views = [(1, item, 7, "pv", 1_000_000 + 30 * i) for i in range(40) for item in (1, 2, 3, 100 + i)]
+    report = hot_items_report(spark, shop(user_behavior=views))
+    assert "_around" in report._jdf.queryExecution().optimizedPlan().toString()
+    texts = [r["text"].split("\n")[1:] for r in report.collect()]
+    assert all([line.split()[1] for line in t] == ["item=1", "item=2", "item=3"] for t in texts) and len(texts) == 16
+
+
 def test_windows_are_merged_in_as_many_tasks_as_set(spark):
     orders = spark.createDataFrame([(1, 2.5, 5)], "user_id long, price double, ts_ms long")
     assert "REPARTITION_BY_NUM" in rank_spenders(orders)._jdf.queryExecution().executedPlan().toString()
