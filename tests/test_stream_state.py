@@ -17,6 +17,11 @@ def most_rows(query):
     return max(op.numRowsTotal for p in query.recentProgress for op in p.stateOperators)
 
 
+def test_hot_items_keep_one_row_per_item_and_pane(spark, tmp_path):
+    views = replay(spark, tmp_path, "user_behavior", [[(1, item, 7, "pv", 1_000_000) for item in range(100)]])
+    assert most_rows(leaderboards.start_hot_items(views, str(tmp_path / "out"), str(tmp_path / "ckpt"))) == 100
+
+
 def test_exported_hot_items_keep_one_row_per_item_and_pane(spark, tmp_path):
     views = replay(spark, tmp_path, "user_behavior", [[(1, item, 7, "pv", 1_000_000) for item in range(100)]])
     assert most_rows(leaderboards.start_hot_items(views, str(tmp_path / "out"), str(tmp_path / "ckpt"), csv=True)) == 100
