@@ -3,6 +3,7 @@
 from clickpulse.sources.tables import ddl
 from clickpulse.streaming import leaderboards
 from clickpulse.streaming.common import run
+from tests.conftest import order
 
 
 def replay(spark, tmp_path, table, parts):
@@ -25,3 +26,9 @@ def test_hot_items_keep_one_row_per_item_and_pane(spark, tmp_path):
 def test_exported_hot_items_keep_one_row_per_item_and_pane(spark, tmp_path):
     views = replay(spark, tmp_path, "user_behavior", [[(1, item, 7, "pv", 1_000_000) for item in range(100)]])
     assert most_rows(leaderboards.start_hot_items(views, str(tmp_path / "out"), str(tmp_path / "ckpt"), csv=True)) == 100
+
+
+def test_top_spenders_keep_one_row_per_user_and_pane(spark, tmp_path):
+    text = '{"userId": %d, "price": 2.5, "timeStamp": 1000000}'
+    orders = replay(spark, tmp_path, "order_messages", [[order(i, text % i) for i in range(100)]])
+    assert most_rows(leaderboards.start_top_spenders(orders, str(tmp_path / "store"), str(tmp_path / "ckpt"))) == 100
