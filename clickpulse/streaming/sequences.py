@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from clickpulse.functions.text import is_not_blank, words
 from clickpulse.operators.metrics import observe_named
+from clickpulse.plans.events import failure_pairs
 from clickpulse.streaming.common import start, use_rocksdb_state, write_batch_folder
 
 EVENT = "event_id long, ts_ms long, tag string"
@@ -116,25 +117,6 @@ class UnpaidOrders(OrderedEvents):
         return [(key[0], waiting[0], waiting[1], None, None, "timeout")]
 
 
-class FailurePairs(OrderedEvents):
-    """Two failures in a row by one key less than ``wait_ms`` apart; only the last failure is kept."""
-
-    columns = ["user_id", "first_event_id", "second_event_id", "first_ts_ms", "second_ts_ms"]
-    dtypes = {c: "int64" for c in columns}
-    wait_ms = 5_000
-
-    def on_event(self, key, row):
-        out = []
-        prev = self.get_context()
-        if prev is not None and row[2] == "fail" and row[1] - prev[1] < self.wait_ms:
-            out.append((key[0], prev[0], row[0], prev[1], row[1]))
-        if row[2] == "fail":
-            self.context.update(row)
-        else:
-            self.context.clear()
-        return out
-
-
 UNPAID_DDL = ("user_id long, create_event_id long, create_ts_ms long, follow_event_id long, follow_ts_ms long, "
               "status string")
 ALERT_DDL = "user_id long, first_event_id long, second_event_id long, first_ts_ms long, second_ts_ms long"
@@ -163,18 +145,36 @@ def start_unpaid_orders(events: DataFrame, output: str, checkpoint: str, trigger
     return start(writer, events.sparkSession, trigger)
 
 
+def closed_events(events: DataFrame, tag: str, delay: str, pane_ms: int) -> DataFrame:
+    """The events in panes of ``pane_ms``, each pane's once the watermark passes its end."""
+    panes = _keyed_events(events, tag, delay).groupBy(F.window("event_time", f"{pane_ms} milliseconds"), "user_id").agg(
+        F.collect_list(F.struct("event_id", "ts_ms", F.col("tag").alias(tag))).alias("events"))
+    return panes.select("user_id", F.inline("events"))
+
+
 def start_failure_alerts(events: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
-                         delay: str = "5 seconds") -> StreamingQuery:
-    """Alert on two failed logins in a row under five seconds apart, allowing ``delay`` of disorder."""
-    use_rocksdb_state(events.sparkSession)
-    alerts = _keyed_events(events, "outcome", delay).groupBy("user_id").transformWithStateInPandas(
-        FailurePairs(), ALERT_DDL, "Append", "EventTime")
+                         delay: str = "5 seconds", within_ms: int = 5_000) -> StreamingQuery:
+    """Alert on two failed logins in a row under five seconds apart, allowing ``delay`` of disorder.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch, output, batch_id)
+    Events that the watermark has passed are kept in a table beside the checkpoint.
+    All of a micro-batch's are later than those of earlier batches, so it pairs
+    them up after reading only the last ``within_ms`` before them.
+    """
+    spark = events.sparkSession
+    use_rocksdb_state(spark)
 
-    writer = alerts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return start(writer, events.sparkSession, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{checkpoint}/events"
+        write_batch_folder(batch, path, batch_id)
+        kept = spark.read.schema("user_id bigint, event_id bigint, ts_ms bigint, outcome string, batch_id bigint").parquet(path)
+        first = kept.where(F.col("batch_id") == batch_id).agg(F.min("ts_ms")).first()[0]
+        recent = kept.where((F.col("batch_id") <= batch_id) & (F.col("ts_ms") > F.lit(first).cast("bigint") - within_ms))
+        pairs = failure_pairs(recent.drop("batch_id"), within_ms)
+        write_batch_folder(pairs.where(F.col("second_ts_ms") >= F.lit(first).cast("bigint")), output, batch_id)
+
+    writer = (closed_events(events, "outcome", delay, within_ms).writeStream.outputMode("append").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return start(writer, spark, trigger)
 
 
 class RunningCount(OrderedEvents):

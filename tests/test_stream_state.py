@@ -1,9 +1,10 @@
-"""Streams keep little state: one row per key and pane."""
+"""Streams keep little state: one row per key and pane, and no Python process per key."""
 
 from clickpulse.sources.tables import ddl
 from clickpulse.streaming import leaderboards
-from clickpulse.streaming.common import run
-from tests.conftest import order
+from clickpulse.streaming.common import read_batches, run
+from clickpulse.streaming.sequences import ALERT_DDL, start_failure_alerts
+from tests.conftest import order, result
 
 
 def replay(spark, tmp_path, table, parts):
@@ -32,3 +33,13 @@ def test_top_spenders_keep_one_row_per_user_and_pane(spark, tmp_path):
     text = '{"userId": %d, "price": 2.5, "timeStamp": 1000000}'
     orders = replay(spark, tmp_path, "order_messages", [[order(i, text % i) for i in range(100)]])
     assert most_rows(leaderboards.start_top_spenders(orders, str(tmp_path / "store"), str(tmp_path / "ckpt"))) == 100
+
+
+def test_failures_pair_up_across_batches_without_python(spark, tmp_path):
+    logins = replay(spark, tmp_path, "login_events", [
+        [(1, 1, "fail", 14_000), (2, 2, "fail", 14_000)], [(3, 9, "success", 21_000)],
+        [(4, 1, "fail", 16_000), (5, 2, "success", 15_500), (6, 2, "fail", 16_000), (7, 9, "success", 90_000)], [(8, 9, "success", 99_000)]])
+    query = start_failure_alerts(logins, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    run(query)
+    assert result(read_batches(spark, str(tmp_path / "out"), ALERT_DDL)) == [(1, 1, 4, 14_000, 16_000)]
+    assert not [op for p in query.recentProgress for op in p.stateOperators if "transformWithState" in op.operatorName]
