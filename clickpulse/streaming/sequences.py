@@ -5,8 +5,8 @@ its rows until the watermark passes them: a row at time ``t`` is final once
 the watermark exceeds ``t``, because any later row is at or above the
 watermark (rows below it are dropped as late). Final rows are then handed
 over in ``(ts, event_id)`` order, exactly as the batch form sees them, and
-only the little context the pattern needs is kept (the previous failure, or
-the creation awaiting its next event). State per key is therefore bounded by
+only the little context the pattern needs is kept (such as the creation
+awaiting its next event). State per key is therefore bounded by
 the watermark delay.
 """
 
