unpaid_orders_stream: use each user's state once per timer and pass rows, not pandas frames

Symptom: the stream spent nearly all its time in the Python tasks that keep each user's events; 2 MB of payment events took 1914 task seconds, 19 of them CPU time of the JVM tasks.
Evidence: every read or write of the state is a call from Python to the JVM, made several times for each event, and each user's few rows became a pandas frame of their own on the way in and out.
Fix: the awaiting creation is read and written once for all events that have become final, and rows are passed as they are; state, timers and results stay as before. The other streams built on the same processor gain the same way.
Effect: at 1 GB of input CPU 3517 -> 944 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 265 -> 71 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 18424 -> 5881 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 1349 -> 658 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 2486 -> 1254 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 223 -> 128 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -28,32 +27,32 @@ EVENT = "event_id long, ts_ms long, tag string"
 
 
 class OrderedEvents(StatefulProcessor):
-    """Buffer a key's events and process them in event-time order once the watermark passes them."""
+    """Buffer a key's events and process them in event-time order once the watermark passes them.
+
+    Every use of the state is a call from Python to the JVM. So the context is read and
+    written once for all events that have become final, and ``on_event`` works on ``waiting``.
+    """
 
     columns: list[str] = []
-    dtypes: dict[str, str] = {}
     # How long the context waits for the key's next event.
     wait_ms = 0
+    waiting: tuple | None = None
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.pending = handle.getListState("pending", EVENT)
         self.context = handle.getValueState("context", EVENT)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        for pdf in rows:
-            events = [(int(e), int(t), g) for e, t, g in pdf[["event_id", "ts_ms", "tag"]].itertuples(index=False)]
-            self.pending.appendList([(e, t, None if g is None or g != g else g) for e, t, g in events])
-            first = min((t for t in [first, *(t for _, t, _ in events)] if t is not None), default=None)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        events = [(r["event_id"], r["ts_ms"], r["tag"]) for r in rows]
+        self.pending.appendList(events)
         # One timer a batch is enough: when it fires, everything behind the watermark is processed.
-        if first is not None:
-            self.handle.registerTimer(first + 1)
+        self.handle.registerTimer(min(t for _, t, _ in events) + 1)
         return iter([])
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now = timerValues.getCurrentWatermarkInMs()
-        held = [tuple(r) for r in self.pending.get()] if self.pending.exists() else []
+        held = [tuple(r) for r in self.pending.get()]
         ready = sorted((r for r in held if r[1] < now), key=self.place)
         rest = [r for r in held if r[1] >= now]
         if rest:
@@ -62,25 +61,27 @@ class OrderedEvents(StatefulProcessor):
             self.pending.put(rest)
         elif ready:
             self.pending.clear()
+        before = self.context.get()
+        self.waiting = before = before and tuple(before)
         out: list[tuple] = []
         for r in ready:
             out.extend(self.on_event(key, r))
-        waiting = self.get_context()
-        if waiting is not None and now >= waiting[1] + self.wait_ms:
+        if self.waiting is not None and now >= self.waiting[1] + self.wait_ms:
+            expired, self.waiting = self.waiting, None
+            out.extend(self.on_expiry(key, expired))
+        elif self.waiting is not None:
+            self.handle.registerTimer(self.waiting[1] + self.wait_ms)
+        if self.waiting is None and before is not None:
             self.context.clear()
-            out.extend(self.on_expiry(key, waiting))
-        elif waiting is not None:
-            self.handle.registerTimer(waiting[1] + self.wait_ms)
-        if out:
-            yield pd.DataFrame(out, columns=self.columns).astype(self.dtypes)
+        elif self.waiting != before:
+            self.context.update(self.waiting)
+        named = Row(*self.columns)
+        return (named(*values) for values in out)
 
     def place(self, row) -> tuple:
         """What a key's events are ordered by: time, then event id."""
         return row[1], row[0]
 
-    def get_context(self):
-        return tuple(self.context.get()) if self.context.exists() else None
-
     def on_event(self, key, row) -> list[tuple]:
         raise NotImplementedError
 
@@ -95,22 +96,17 @@ class UnpaidOrders(OrderedEvents):
     """Each 'create' is classified by the key's next event: paid, interrupted or, at the deadline, timeout."""
 
     columns = ["user_id", "create_event_id", "create_ts_ms", "follow_event_id", "follow_ts_ms", "status"]
-    dtypes = {"user_id": "int64", "create_event_id": "int64", "create_ts_ms": "int64",
-              "follow_event_id": "Int64", "follow_ts_ms": "Int64", "status": "object"}
     wait_ms = 600_000
 
     def on_event(self, key, row):
         out = []
-        waiting = self.get_context()
-        if waiting is not None:
-            if row[1] - waiting[1] < self.wait_ms:
-                status = "paid" if row[2] == "pay" else "interrupted"
-                out.append((key[0], waiting[0], waiting[1], row[0], row[1], status))
+        if self.waiting is not None:
+            event_id, ts_ms, _ = self.waiting
+            if row[1] - ts_ms < self.wait_ms:
+                out.append((key[0], event_id, ts_ms, row[0], row[1], "paid" if row[2] == "pay" else "interrupted"))
             else:
-                out.append((key[0], waiting[0], waiting[1], None, None, "timeout"))
-            self.context.clear()
-        if row[2] == "create":
-            self.context.update(row)
+                out += self.on_expiry(key, self.waiting)
+        self.waiting = row if row[2] == "create" else None
         return out
 
     def on_expiry(self, key, waiting):
@@ -132,7 +128,7 @@ def start_unpaid_orders(events: DataFrame, output: str, checkpoint: str, trigger
                         delay: str = "10 minutes") -> StreamingQuery:
     """Classify creations as they become final: all to ``output/all``, timeouts also to ``output/timeouts``."""
     use_rocksdb_state(events.sparkSession)
-    classified = _keyed_events(events, "action", delay).groupBy("user_id").transformWithStateInPandas(
+    classified = _keyed_events(events, "action", delay).groupBy("user_id").transformWithState(
         UnpaidOrders(), UNPAID_DDL, "Append", "EventTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -181,7 +177,6 @@ class RunningCount(OrderedEvents):
     """Every occurrence of a key, in event-time order, with the key's count so far (kept as one number)."""
 
     columns = ["line_id", "pos", "word", "n"]
-    dtypes = {"line_id": "int64", "pos": "int32", "word": "object", "n": "int64"}
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
@@ -215,7 +210,7 @@ def start_running_word_count(lines: DataFrame, output: str, checkpoint: str, tri
     occ = toks.select(F.col("word").alias("user_id"), F.col("line_id").alias("event_id"), "ts_ms",
                       F.col("pos").cast("string").alias("tag"),
                       F.timestamp_millis("ts_ms").alias("event_time")).withWatermark("event_time", delay)
-    counted = occ.groupBy("user_id").transformWithStateInPandas(RunningCount(), WORD_COUNT_DDL, "Append", "EventTime")
+    counted = occ.groupBy("user_id").transformWithState(RunningCount(), WORD_COUNT_DDL, "Append", "EventTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_folder(batch, output, batch_id)
@@ -231,17 +226,15 @@ class ExpiringPairs(OrderedEvents):
     """
 
     columns = ["account", "first_event_id", "second_event_id", "mean_cents"]
-    dtypes = {"account": "object", "first_event_id": "int64", "second_event_id": "int64", "mean_cents": "int64"}
     wait_ms = 10_000
 
     def on_event(self, key, row):
-        waiting = self.get_context()
+        waiting, self.waiting = self.waiting, None
         if waiting is not None and row[1] - waiting[1] < self.wait_ms:
-            self.context.clear()
             total = int(waiting[2]) + int(row[2])
             mean = abs(total) // 2 * (1 if total >= 0 else -1)
             return [(key[0], waiting[0], row[0], mean)]
-        self.context.update(row)
+        self.waiting = row
         return []
 
 
@@ -252,13 +245,12 @@ class OccurrenceCounter(OrderedEvents):
     """
 
     columns = ["event_id", "user_id", "occurrence"]
-    dtypes = {c: "int64" for c in columns}
     wait_ms = 86_400_000
 
     def on_event(self, key, row):
-        prev = self.get_context()
+        prev = self.waiting
         occurrence = 1 if prev is None or row[1] - prev[1] >= self.wait_ms else int(prev[2]) + 1
-        self.context.update((row[0], row[1], str(occurrence)))
+        self.waiting = row[0], row[1], str(occurrence)
         return [(row[0], key[0], occurrence)]
 
 
@@ -271,7 +263,7 @@ def _start_keyed(events: DataFrame, key: str, tag: F.Column, processor: OrderedE
     use_rocksdb_state(events.sparkSession)
     e = events.select(key, "event_id", "ts_ms", tag.alias("tag"),
                       F.timestamp_millis("ts_ms").alias("event_time")).withWatermark("event_time", delay)
-    out = e.groupBy(key).transformWithStateInPandas(processor, ddl, "Append", "EventTime")
+    out = e.groupBy(key).transformWithState(processor, ddl, "Append", "EventTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_folder(batch, output, batch_id)
