hourly_pv_uv_changelog: shuffle only times and users

Symptom: the changelog shuffled 46 MB for a behaviour log of 3 MB, and grew with it.
Evidence: whole rows were exchanged three times to merge equal ones and mark each user's first row of the hour, then once more to be put in order; but item, category and behaviour decide nothing in the result.
Fix: rows carry their second and user only. A marker before each user's first row of the hour counts as a visitor, so all rows are exchanged once, still split by minute. What the next row retracts is written with the row itself; a broadcast table with one row per hour of the log tells where an hour ends.
Effect: at 1 GB of input CPU 1062 -> 660 s, shuffle 4.79 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.37 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 940 -> 739 MB; at 6 GB of input CPU 4770 -> 2659 s, shuffle 29.49 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 2.22 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 839 -> 739 MB; with hot keys, at 1 GB of input CPU 985 -> 640 s, shuffle 4.71 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.37 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 940 -> 739 MB.

@@ -88,30 +88,24 @@ def intraday_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_pv_uv_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retract changelog of hourly visits and distinct visitors, one add and one retraction per row.
 
-    Identical rows are grouped first (they are interchangeable), each hour's
-    rows are scanned in order with a running row count and a running count of
-    first-seen users, and the multiplicities are expanded back into changes.
-    The scan is split by minute inside each hour, so a busy hour is not one task.
+    Only the order of users within a second matters, so rows carry nothing else. Each
+    user's first second of an hour is marked by a row that comes before the user's own and
+    counts as a visitor, not as a visit. Each hour's rows are scanned in order with a running
+    count of both. The scan is split by minute inside each hour, so a busy hour is not one task.
     """
-    order = ["ts_s", "user_id", "item_id", "category_id", "behavior"]
     ub = read_table(spark, data_dir, "user_behavior")
-    g = ub.groupBy(*order).agg(F.count(F.lit(1)).alias("m")).withColumn("h", F.floor(F.col("ts_s") / 3600))
-    # Each user's first row of the hour is marked by adding it once more, without a count.
-    first = g.groupBy("h", "user_id").agg(F.min(F.struct(*order)).alias("row")).select("h", "row.*", F.lit(0).alias("m"), F.lit(1).alias("f"))
-    g = cut_lineage(g.withColumn("f", F.lit(0)).unionByName(first).groupBy("h", *order).agg(
-        F.sum("m").alias("m"), F.max("f").cast("bigint").alias("f")))
-    r = running(g, ["h"], order, {"c": ("sum", F.col("m")), "u": ("sum", F.col("f"))},
+    visits = ub.select(F.floor(F.col("ts_s") / 3600).alias("h"), "ts_s", "user_id", F.lit(1).alias("visit"))
+    first = visits.groupBy("h", "user_id").agg(F.min("ts_s").alias("ts_s"), F.lit(0).alias("visit"))
+    g = cut_lineage(visits.unionByName(first))
+    r = running(g, ["h"], ["ts_s", "user_id", "visit"], {"pv": ("sum", F.col("visit")), "uv": ("sum", 1 - F.col("visit"))},
                 F.floor(F.col("ts_s") / 60))
-    k = r.select("h", "c", "u", "f", "m", F.explode(F.sequence(F.col("c") - F.col("m") + 1, F.col("c"))).alias("k"))
-    prev_uv = F.when(F.col("k") == F.col("c") - F.col("m") + 1, F.col("u") - F.col("f")).otherwise(F.col("u"))
-    add = F.struct((2 * F.col("k") - 1).alias("seq"), F.lit(True).alias("is_add"), F.col("k").alias("pv"),
-                   F.col("u").alias("uv"))
-    retract = F.struct((2 * F.col("k") - 2).alias("seq"), F.lit(False).alias("is_add"), (F.col("k") - 1).alias("pv"),
-                       prev_uv.alias("uv"))
-    changes = F.when(F.col("k") == 1, F.array(add)).otherwise(F.array(retract, add))
-    out = k.select(hour_floor_text(F.col("h") * 3600).alias("visit_time"), F.explode(changes).alias("c"))
-    return out.select("visit_time", F.col("c.seq").cast("bigint").alias("seq"), F.col("c.is_add").alias("is_add"),
-                      F.col("c.pv").cast("bigint").alias("pv"), F.col("c.uv").cast("bigint").alias("uv"))
+    # One row per hour of the log, however many visits it has.
+    hours = g.groupBy("h").agg(F.sum("visit").alias("visits")).withColumn("visit_time", hour_floor_text(F.col("h") * 3600))
+    # The next row retracts what a row adds; nothing follows an hour's last row.
+    add = F.struct((2 * F.col("pv") - 1).alias("seq"), F.lit(True).alias("is_add"))
+    retract = F.struct((2 * F.col("pv")).alias("seq"), F.lit(False).alias("is_add"))
+    changes = F.when(F.col("pv") == F.col("visits"), F.array(add)).otherwise(F.array(add, retract))
+    return r.where("visit = 1").join(F.broadcast(hours), "h").select("visit_time", F.inline(changes), "pv", "uv")
 
 
 def upsert_daily_values(values: DataFrame, path: str, version: int) -> None:
