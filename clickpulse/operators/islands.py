visitor_sessions: shuffle rows without grouping them by item first

Symptom: splitting a behaviour log of 3 MB into visits shuffled 65 MB, and the amount grew with the log.
Evidence: all rows were grouped by shopper, half hour and item twice, once to find when visits start and once to count what they hold, and the item made neither step much smaller.
Fix: the start of visits comes from the first and last time of each shopper's half hours, and rows join it as they are; items are grouped once, to count the different ones. No key is kept in one task that was spread before, except that equal items within a half hour are no longer merged ahead of the join.
Effect: at 1 GB of input CPU 808 -> 693 s, shuffle 7.06 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.55 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 3768 -> 2683 s, shuffle 43.42 -> 30.80 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.31 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 766 -> 619 s, shuffle 6.98 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 705 -> 738 MB.

@@ -16,22 +16,22 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap: int, counts: dict[str
     ``gap`` above the one before. ``counts`` maps names to conditions that rows must
     meet, ``distinct`` one name to the column whose different values count.
 
-    Rows within one time bucket as wide as the gap always share a session, so they
-    are added up first. Only buckets are then put in order: a key has no more of
-    them than fit its time span, however many rows it has.
+    Rows within one time bucket as wide as the gap always share a session, so only
+    the first and last time of each bucket are put in order: a key has no more buckets
+    than fit its time span, however many rows it has. Each row then takes the start of
+    its bucket's session, and is grouped by its ``distinct`` value only once.
     """
     (name, column), = distinct.items()
-    bucket = F.floor(F.col(ts) / F.lit(gap)).alias("_bucket")
-    cells = df.groupBy(*keys, bucket, F.col(column).alias("_value")).agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), *[F.count_if(c).alias(n) for n, c in counts.items()])
-    buckets = cells.groupBy(*keys, "_bucket").agg(F.min("_first").alias("_from"), F.max("_last").alias("_to"))
+    rows = df.select(*keys, F.floor(F.col(ts) / F.lit(gap)).alias("_bucket"), F.col(column).alias("_value"), F.col(ts).alias("_at"),
+                     *[F.when(c, 1).otherwise(0).alias(n) for n, c in counts.items()])
+    buckets = rows.groupBy(*keys, "_bucket").agg(F.min("_at").alias("_from"), F.max("_at").alias("_to"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket")
     previous = F.lag("_to").over(earlier)
     starts = previous.isNull() | (F.col("_from") - previous >= gap)
     opened = buckets.withColumn("_start", F.when(starts, F.col("_from")))
     opened = opened.select(*keys, "_bucket", F.last("_start", ignorenulls=True).over(earlier).alias("start"))
-    return cells.join(opened, [*keys, "_bucket"]).groupBy(*keys, "start").agg(
-        F.max("_last").alias("end"), *[F.sum(n).alias(n) for n in counts], F.count_distinct("_value").alias(name))
+    return rows.join(opened, [*keys, "_bucket"]).groupBy(*keys, "start").agg(
+        F.max("_at").alias("end"), *[F.sum(n).alias(n) for n in counts], F.count_distinct("_value").alias(name))
 
 
 def offset_runs(df: DataFrame, keys: list[str], offset: str, block_bits: int = 16) -> DataFrame:

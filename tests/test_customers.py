@@ -37,6 +37,15 @@ def test_sessions_end_after_the_gap_and_cross_buckets(spark):
     assert got == [("a", -5, 3598, 4, 3, 2), ("a", 5398, 7198, 4, 2, 3), ("b", 0, 0, 1, 1, 1)]
 
 
+def test_sessions_shuffle_rows_once_before_they_are_added_up(spark):
+    rows = [("a", 0, 1), ("a", 0, 1), ("a", 5, None), ("a", 1800, 1), ("a", None, 1), (None, 0, 1), ("b", 7, None)]
+    df = spark.createDataFrame(rows, "k string, t long, i long")
+    found = islands.sessions(df, ["k"], "t", 1800, {"n": df["t"] >= 0, "ones": df["i"] == 1}, {"items": "i"})
+    # Two for the buckets, two for the join with the rows, two to count the different values.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 6
+    assert result(found) == [("a", 0, 1800, 4, 3, 1), ("b", 7, 7, 1, 0, 0)]
+
+
 def test_offset_runs_join_across_blocks(spark):
     offsets = [-3, -2, -1, 0, 1, 2, 3, 4, 4, 4, 7, 8, 12]
     df = spark.createDataFrame([("t", o) for o in offsets] + [("u", 5)], "k string, o long")
